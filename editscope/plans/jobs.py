@@ -311,3 +311,19 @@ def approx_distinct_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def causal_graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     h = load_history(spark, data_dir)
     return graph.causal_graph_stats(h.history, h.versions)
+
+
+# -- streaming ----------------------------------------------------------------------------------------
+def streaming_saves(spark: SparkSession, data_dir: str) -> DataFrame:
+    from editscope.streaming.saves import run_saves
+    return run_saves(spark, table_path(data_dir, "commit_log"), work_path(spark, "streaming-saves"))
+
+
+def streaming_session_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    from editscope.streaming.effort import run_session_effort
+    return run_session_effort(spark, table_path(data_dir, "commit_log"), work_path(spark, "streaming-effort"))
+
+
+def streaming_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from editscope.streaming.documents import run_document_ingest
+    return run_document_ingest(spark, table_path(data_dir, "blobs"), work_path(spark, "streaming-ingest"))
