@@ -310,7 +310,7 @@ def approx_distinct_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def causal_graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     h = load_history(spark, data_dir)
-    return graph.causal_graph_stats(h.history, h.versions)
+    return graph.causal_graph_stats(h.history, h.versions, h.catalog)
 
 
 # -- streaming ----------------------------------------------------------------------------------------

@@ -347,3 +347,21 @@ def test_diff_rows_reconcile(spark):
     for r in b.version_metrics().collect():
         assert per.get((r.version_id, "added"), 0) == r.triples_added
         assert per.get((r.version_id, "removed"), 0) == r.triples_removed
+
+
+def test_causal_graph_stats(spark):
+    from editscope.operators.graph import causal_graph_stats
+
+    rdf_type = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+    node = {k: f"{BASE}{M1}/{k}" for k in "abcde"}
+    doc = "".join(triple(node[k], rdf_type, f"<{EX}Class>") for k in "abcde")
+    rel = EX + "causes"
+    for s, d in [("a", "b"), ("b", "a"), ("b", "c"), ("c", "d"), ("d", "d")]:
+        doc += triple(node[s], rel, f"<{node[d]}>")
+    doc += triple(node["a"], rel, f"<{EX}outside>") + triple(node["a"], DC + "date", '"x"')
+    h = History()
+    h.save(M1, "2025-01-01T10:00:00Z", triple(node["a"], rdf_type, f"<{EX}Class>"))
+    h.save(M1, "2025-01-02T10:00:00Z", doc)
+    b = h.build(spark)
+    r = causal_graph_stats(b.history, b.versions).collect()[0]
+    assert (r.latest_ord, r.n_individuals, r.n_activities, r.n_edges, r.n_scc, r.longest_path) == (2, 5, 4, 5, 3, 2)
