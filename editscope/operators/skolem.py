@@ -58,10 +58,14 @@ def skolem_rewrite(statements: DataFrame, doc_key: str = "blob_oid") -> DataFram
 def skolemized_triples(statements: DataFrame, doc_key: str = "blob_oid") -> DataFrame:
     """All statements with blank subjects replaced, kept as a bag.
 
-    IRI-subject rows, the bulk of the data, bypass the rewrite.
+    One window over (document, subject kind, subject) computes the key parts, so
+    the statements are produced once; rows of a document already sit in one task
+    when the input is clustered by document, and then the window needs no exchange.
     """
-    plain = statements.where(~F.col("subj_is_bnode")).select(
-        doc_key, F.col("subj").alias("subject"), F.col("pred").alias("predicate"),
-        F.col("obj").alias("object"), "obj_is_literal",
+    node = Window.partitionBy(doc_key, "subj_is_bnode", "subj")
+    src, prop, tgt = (_key_part(p).over(node) for p in KEY_PREDICATES)
+    subject = F.when(F.col("subj_is_bnode"), skolem_id(src, prop, tgt)).otherwise(F.col("subj"))
+    return statements.select(
+        doc_key, subject.alias("subject"), F.col("pred").alias("predicate"), F.col("obj").alias("object"),
+        "obj_is_literal",
     )
-    return plain.unionByName(skolem_rewrite(statements, doc_key))

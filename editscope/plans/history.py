@@ -74,8 +74,12 @@ class EditHistory:
 
     @cached_property
     def statements(self) -> DataFrame:
-        """Per stored document: one row per statement occurrence (blob_oid, subj, ...)."""
-        return turtle.statement_rows(self.parsed)
+        """Per stored document: one row per statement occurrence (blob_oid, subj, ...).
+
+        Hash-partitioned on blob_oid, which serves the per-document skolem window and
+        the join to versions without further exchanges of the statement rows.
+        """
+        return turtle.statement_rows(self.parsed).repartition("blob_oid")
 
     @cached_property
     def rejected_documents(self) -> DataFrame:

@@ -17,12 +17,14 @@ DEFAULT_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "editscope") -> SparkSession:
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "editscope",
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session with the settings the library assumes (UTC session zone, AQE on, no UI)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 

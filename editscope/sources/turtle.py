@@ -6,12 +6,16 @@ The accepted subset: full IRIs in angle brackets, labelled blank nodes, the keyw
 (``@prefix``, prefixed names, a statement cut off, invalid UTF-8) rejects the whole
 document with a reason, so a parse problem is never mistaken for an edit.
 
-How it runs: one regular expression cuts a document into statements (a possessive
-run of terms, separators, white space and comments ending in ``.``); whatever the
-statements do not cover must be white space or comments.  Each statement is then
-tokenized, its token kinds are checked against the grammar, and every object
-occurrence becomes one struct.  All of it is built-in expressions over the row, so
-it needs no shuffle and no Python worker.
+How it runs: one regular expression encodes the grammar of a whole statement
+(subject, predicate-object lists, ``;`` and ``,`` separators, comments anywhere
+between terms, final ``.``).  A document is accepted when its grammatical
+statements, plus trailing white space and comments, cover every character; what
+is left over names the first problem.  Accepted documents are exploded into one
+row per statement, and each statement is tokenized on its own: the common
+``subject predicate object .`` form becomes a row with plain column expressions,
+and only statements with ``;`` or ``,`` lists walk their tokens with array
+functions.  All of it runs in the JVM on each row, with no shuffle and no Python
+worker.
 """
 
 from __future__ import annotations
@@ -28,14 +32,17 @@ IRI = r'<[^<>"{}|^`\\\x00-\x20]*+>'
 BNODE = r"_:[\p{L}\p{N}_](?:[\p{L}\p{N}_.\-]*[\p{L}\p{N}_\-])?"
 LITERAL = r'"(?:[^"\\\r\n]++|\\.)*+"(?:\^\^' + IRI + r"|@[A-Za-z]++(?:-[A-Za-z0-9]++)*+)?"
 KEYWORD_A = r'a(?=[\s<"_#])'
-COMMENT = r"#[^\r\n]*+"
-WHITE = r"\s++"
-
-STATEMENT = "(?:" + "|".join([WHITE, COMMENT, IRI, BNODE, LITERAL, KEYWORD_A, "[;,]"]) + r")*+\."
-TOKEN = "|".join([COMMENT, IRI, BNODE, LITERAL, KEYWORD_A, "[;,.]"])
 FILLER = r"(?:\s++|#[^\r\n]*+)"
-# Token kinds: I IRI, B blank node, L literal, A keyword a, then the separators.
-GRAMMAR = r"^[IB][IA][IBL](?:,[IBL])*+(?:;(?:[IA][IBL](?:,[IBL])*+)?)*+\.$"
+_W = FILLER + "*+"
+_SUBJ = f"(?:{IRI}|{BNODE})"
+_VERB = f"(?:{IRI}|{KEYWORD_A})"
+_OBJ = f"(?:{IRI}|{BNODE}|{LITERAL})"
+_OBJLIST = f"{_OBJ}(?:{_W},{_W}{_OBJ})*+"
+_POLIST = f"{_VERB}{_W}{_OBJLIST}(?:{_W};(?:{_W}{_VERB}{_W}{_OBJLIST})?+)*+"
+# A grammatical statement with the filler before it, or the filler that ends the document.
+STATEMENT = f"{_W}{_SUBJ}{_W}{_POLIST}{_W}\\.|{FILLER}++\\z"
+# One term or separator, with any comments before it (group 1 is the token).
+TOKEN = f"(?:#[^\\r\\n]*+\\s*+)*+({IRI}|{BNODE}|{LITERAL}|{KEYWORD_A}|[;,.])"
 
 _XSD_STRING_SUFFIX = "\\^\\^<" + XSD_STRING.replace(".", "\\.") + ">$"
 
@@ -65,84 +72,82 @@ def _object(tok: Column) -> Column:
     )
 
 
-def _statement_rows(stmt: Column) -> Column:
-    """Array of statement structs for one checked statement (tokens ``toks``, kinds ``k``)."""
-    toks = stmt["toks"]
-    k = stmt["k"]
+def _triple(subj: Column, pred: Column, obj: Column) -> Column:
+    return F.struct(
+        _subject(subj).alias("subj"),
+        subj.startswith("_:").alias("subj_is_bnode"),
+        _predicate(pred).alias("pred"),
+        _object(obj).alias("obj"),
+        obj.startswith('"').alias("obj_is_literal"),
+    )
+
+
+def _list_rows(toks: Column, preds: Column) -> Column:
+    """Rows of a statement with ``;`` or ``,`` lists, given its tokens and each token's predicate position.
+
+    The statement is already known to be grammatical.  ``preds`` is precomputed as a
+    column so the lambdas below only index arrays.
+    """
     n = F.size(toks)
+    positions = F.filter(
+        F.sequence(F.lit(3), F.greatest(n - 1, F.lit(3))),
+        lambda i: (i < n) & (F.element_at(preds, i) != i) & ~F.element_at(toks, i).isin(";", ",", "."),
+    )
+    subj = F.element_at(toks, 1)
+    return F.transform(positions, lambda i: _triple(subj, F.element_at(toks, F.element_at(preds, i)),
+                                                     F.element_at(toks, i)))
+
 
-    def pred_pos(i):
-        r = F.instr(F.reverse(F.substring(k, 1, i - 1)), ";")
+def _predicate_positions(toks: Column, kinds: Column) -> Column:
+    """For each token position i, the position of the predicate in force: right after the last ';' before i, or 2."""
+    def pos(i):
+        r = F.instr(F.reverse(F.substring(kinds, 1, i - 1)), ";")
         return F.when(r == 0, F.lit(2)).otherwise(i - r + 1)
 
-    def is_object(i):
-        kind = F.substring(k, i, 1)
-        return kind.isin("I", "B", "L") & (pred_pos(i) != i)
-
-    subj = F.try_element_at(toks, F.lit(1))
-    positions = F.filter(F.sequence(F.lit(3), F.greatest(n - 1, F.lit(3))), lambda i: (i < n) & is_object(i))
-    return F.transform(
-        positions,
-        lambda i: F.struct(
-            _subject(subj).alias("subj"),
-            subj.startswith("_:").alias("subj_is_bnode"),
-            _predicate(F.try_element_at(toks, pred_pos(i))).alias("pred"),
-            _object(F.try_element_at(toks, i)).alias("obj"),
-            F.try_element_at(toks, i).startswith('"').alias("obj_is_literal"),
-        ),
-    )
+    return F.transform(F.sequence(F.lit(1), F.size(toks)), pos)
 
 
 def parse_documents(docs: DataFrame, oid: str = "blob_oid", content: str = "content") -> DataFrame:
-    """Parse each document row.
+    """Check each document against the subset and cut it into statements.
 
-    Returns ``blob_oid, accepted, reason, statements`` where ``statements`` is an
-    array of (subj, subj_is_bnode, pred, obj, obj_is_literal) in document order,
-    duplicates kept, and NULL for a rejected document.
+    Returns ``blob_oid, accepted, reason, statements``: ``statements`` holds the
+    text of each statement in document order (NULL for a rejected document) and
+    ``reason`` names the first problem of a rejected one.
     """
-    text = F.col(content).cast("string")
-    utf8 = F.is_valid_utf8(text)
-    parsed = (
-        docs.select(F.col(oid).alias("blob_oid"), utf8.alias("_utf8"), text.alias("_text"))
-        .select(
-            "blob_oid", "_utf8",
-            F.when(F.col("_utf8"), F.regexp_replace(F.regexp_replace("_text", STATEMENT, ""), FILLER, "")).alias("_residual"),
-            F.when(F.col("_utf8"), F.transform(
-                F.regexp_extract_all("_text", F.lit(STATEMENT), 0),
-                lambda s: F.struct(F.filter(F.regexp_extract_all(s, F.lit(TOKEN), 0),
-                                            lambda t: ~t.startswith("#")).alias("toks")),
-            )).alias("_tok"),
-        )
-        .select(
-            "blob_oid", "_utf8", "_residual",
-            F.transform("_tok", lambda s: F.struct(
-                s["toks"].alias("toks"), F.array_join(F.transform(s["toks"], _kind), "").alias("k"))).alias("_st"),
-        )
-        .select(
-            "blob_oid", "_utf8", "_residual", "_st",
-            F.try_element_at(F.filter("_st", lambda s: ~s["k"].rlike(GRAMMAR)), F.lit(1)).alias("_bad"),
-        )
-    )
+    text = F.col("_text")
+    pieces = F.regexp_extract_all(text, F.lit(STATEMENT), 0)
+    base = docs.select(F.col(oid).alias("blob_oid"), F.col(content).cast("string").alias("_text"))
+    checked = base.select(
+        "blob_oid", "_text", F.is_valid_utf8(text).alias("_utf8"),
+    ).select("blob_oid", "_text", "_utf8", F.when(F.col("_utf8"), pieces).alias("_pieces"))
+    covered = F.length(F.array_join("_pieces", "")) == F.length(text)
+    residual = F.regexp_replace(text, STATEMENT, "")
     reason = (
         F.when(~F.col("_utf8"), F.lit("invalid UTF-8"))
-        .when(F.col("_residual") != "", F.concat(F.lit("text outside the long-form subset: "),
-                                                F.substring(F.trim("_residual"), 1, 60)))
-        .when(F.col("_bad").isNotNull(), F.concat(F.lit("malformed statement: "),
-                                                 F.substring(F.array_join(F.col("_bad")["toks"], " "), 1, 60)))
+        .when(~covered, F.concat(F.lit("not in the long-form subset: "), F.substring(F.trim(residual), 1, 60)))
     )
-    accepted = reason.isNull()
-    return parsed.select(
+    # The last piece may be the trailing filler; it never ends in a statement's '.'.
+    statements = F.filter("_pieces", lambda p: ~p.rlike(f"^{FILLER}++$"))
+    return checked.select(
         "blob_oid",
-        accepted.alias("accepted"),
+        reason.isNull().alias("accepted"),
         reason.alias("reason"),
-        F.when(accepted, F.flatten(F.transform("_st", _statement_rows))).cast(f"array<{STATEMENT_TYPE}>").alias(
-            "statements"),
+        F.when(reason.isNull(), statements).alias("statements"),
     )
 
 
 def statement_rows(parsed: DataFrame) -> DataFrame:
-    """One row per statement occurrence of each accepted document."""
-    return parsed.where("accepted").select("blob_oid", F.inline("statements"))
+    """One row per statement occurrence (object) of each accepted document, duplicates kept."""
+    stmts = parsed.where("accepted").select("blob_oid", F.explode("statements").alias("_s"))
+    toks = F.regexp_extract_all(F.col("_s"), F.lit(TOKEN), 1)
+    t = F.col("_t")
+    is_simple = F.size(t) == 4
+    with_toks = stmts.select("blob_oid", toks.alias("_t")).select(
+        "blob_oid", "_t", F.when(~is_simple, F.array_join(F.transform(t, _kind), "")).alias("_k"))
+    staged = with_toks.select("blob_oid", "_t", F.when(~is_simple, _predicate_positions(t, F.col("_k"))).alias("_p"))
+    simple = F.array(_triple(F.element_at(t, 1), F.element_at(t, 2), F.element_at(t, 3)))
+    rows = F.when(is_simple, simple).otherwise(_list_rows(t, F.col("_p")))
+    return staged.select("blob_oid", F.inline(rows))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
