@@ -37,7 +37,10 @@ def load_history(spark: SparkSession, data_dir: str, **kwargs) -> EditHistory:
 
 # -- commit log and saves -----------------------------------------------------------------------------
 def commit_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_history(spark, data_dir).changes
+    """Change rows of every distinct commit; records with a bad header go to a rejects table."""
+    h = load_history(spark, data_dir)
+    log_src.rejected_records(h.commits).write.mode("overwrite").parquet(work_path(spark, "commit-rejects"))
+    return h.changes
 
 
 def commit_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +72,11 @@ def blob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of saves whose document is not stored, written for a fetcher and read back."""
     h = load_history(spark, data_dir)
-    return timeline.missing_blobs(h.saves, h.blobs)
+    path = work_path(spark, "manifest")
+    sinks.write_manifest(timeline.missing_blobs(h.saves, h.blobs), path)
+    return spark.read.parquet(path)
 
 
 def available_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +93,10 @@ def rdf_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_history(spark, data_dir, checkpoint_parse=False).rejected_documents
+    """Stored documents outside the long-form subset, written to a quarantine table and read back."""
+    path = work_path(spark, "quarantine")
+    load_history(spark, data_dir, checkpoint_parse=False).rejected_documents.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def raw_triples_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,10 +207,16 @@ def model_rollup_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- catalog ------------------------------------------------------------------------------------------
 def catalog_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed catalog, kept as a Parquet copy (with a rejects table) until a refresh is forced."""
     return catalog_src.load_catalog(spark, table_path(data_dir, "catalog_entries"),
                                     copy_path=work_path(spark, "catalog"))
 
 
+def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries that are not JSON objects or have no id."""
+    return catalog_src.rejected_entries(catalog_src.read_catalog_entries(spark, table_path(data_dir, "catalog_entries")))
+
+
 def catalog_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     h = load_history(spark, data_dir)
     return cat.catalog_flag(h.versions, h.catalog)
@@ -238,10 +253,7 @@ def campaign_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_history(spark, data_dir).curation_metrics
-
-
-def export_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-model effort table, exported with the versions table as Parquet and read back."""
     h = load_history(spark, data_dir)
     return sinks.export_metrics(h.curation_metrics, h.version_metrics(), work_path(spark, "export"))
 

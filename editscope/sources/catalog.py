@@ -66,7 +66,8 @@ def load_catalog(spark: SparkSession, entries_path: str, copy_path: str | None =
     """The parsed catalog, kept as a Parquet copy at ``copy_path``.
 
     An existing copy is reused unless ``refresh`` is set; otherwise the entries are
-    parsed, written to the copy, and the copy is read.
+    parsed, written to the copy (rejected entries beside it, in ``<copy>_rejects``),
+    and the copy is read.
     """
     if copy_path is None:
         return parse_catalog(read_catalog_entries(spark, entries_path))
@@ -75,5 +76,7 @@ def load_catalog(spark: SparkSession, entries_path: str, copy_path: str | None =
             return spark.read.schema(CATALOG_SCHEMA).parquet(copy_path)
         except AnalysisException:
             pass
-    parse_catalog(read_catalog_entries(spark, entries_path)).write.mode("overwrite").parquet(copy_path)
+    entries = read_catalog_entries(spark, entries_path)
+    parse_catalog(entries).write.mode("overwrite").parquet(copy_path)
+    rejected_entries(entries).write.mode("overwrite").parquet(copy_path.rstrip("/") + "_rejects")
     return spark.read.schema(CATALOG_SCHEMA).parquet(copy_path)

@@ -22,6 +22,8 @@ REPORT_SCHEMA = (
 REPORT_VERSIONS_SCHEMA = ("model_id string, commit_time timestamp, triples_added bigint, triples_removed bigint, "
                           "n_triples bigint")
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# NULL is written as \N so that an empty string reads back as an empty string.
+_NULL = "\\N"
 ROWS_PER_FILE = 1_000_000
 
 
@@ -91,13 +93,14 @@ def _csv_write(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("header", True).option("compression", "gzip")
      .option("quoteAll", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("timestampFormat", _TS_FORMAT).csv(path))
+     .option("nullValue", _NULL).option("emptyValue", "").option("timestampFormat", _TS_FORMAT).csv(path))
 
 
 def _csv_read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("timestampFormat", _TS_FORMAT).option("mode", "FAILFAST").csv(path))
+            .option("nullValue", _NULL).option("emptyValue", "").option("timestampFormat", _TS_FORMAT)
+            .option("mode", "FAILFAST").csv(path))
 
 
 def publish_report(report: DataFrame, report_versions: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
