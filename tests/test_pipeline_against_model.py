@@ -20,7 +20,7 @@ from editscope.sources import catalog as catalog_src
 from editscope.sources import commit_log as log_src
 from tests import model as M
 
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
 
 def _rows(df):
