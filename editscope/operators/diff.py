@@ -41,6 +41,33 @@ def triple_presence(history: DataFrame, model: str = "model_id") -> DataFrame:
     )
 
 
+def presence_keys(history: DataFrame, model: str = "model_id") -> DataFrame:
+    """Presence keyed by a 128-bit fingerprint of the triple instead of its text.
+
+    For jobs that only count (sizes, additions, removals), the exchange then moves
+    two longs per row instead of three strings.  The fingerprint is two 64-bit
+    xxhash values over the triple in two different orders; two different triples of
+    one model collide in both only with negligible probability.
+    """
+    keyed = history.select(
+        model, "ord", "version_id",
+        F.xxhash64("subject", "predicate", "object").alias("k1"),
+        F.xxhash64("object", "predicate", "subject").alias("k2"),
+    )
+    key = [model, "k1", "k2"]
+    grouped = (
+        keyed.repartition(*[F.col(c) for c in key])
+        .groupBy(*key, "ord")
+        .agg(F.count(F.lit(1)).alias("copies"), F.max("version_id").alias("version_id"))
+    )
+    w = Window.partitionBy(*key).orderBy("ord")
+    return grouped.select(
+        *key, "ord", "version_id", "copies",
+        F.lag("ord").over(w).alias("prev_ord"),
+        F.lead("ord").over(w).alias("next_ord"),
+    )
+
+
 def _added():
     return F.col("prev_ord").isNull() | (F.col("prev_ord") < F.col("ord") - 1)
 

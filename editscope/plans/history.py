@@ -154,7 +154,8 @@ class EditHistory:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return diff.version_counts(self.presence)
+        """Per-version sizes and deltas, from presence keyed by triple fingerprints."""
+        return diff.version_counts(diff.presence_keys(self.history))
 
     def version_metrics(self, compat: bool = False) -> DataFrame:
         v = self.versions.join(self.model_index, "model_id").select(
