@@ -72,3 +72,37 @@ def dense_row_number(
     out = ranged.join(offsets, on=group, how="inner")
     pos = F.col(_OFFSET) + (F.col(_LOCAL) - F.col(_FIRST)) + F.lit(base)
     return out.withColumn(name, pos.cast("bigint")).drop(_PID, _LOCAL, _FIRST, _OFFSET)
+
+
+def running_total(
+    df: DataFrame,
+    order: Sequence[str | Column],
+    weight: str,
+    partition_by: Sequence[str] = (),
+    name: str = "running_total",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over the rows of the group up to and including this one.
+
+    Like :func:`dense_row_number`, rows are range-partitioned on (group, order) so a
+    large group is split across tasks: each task sums its slice with a window over
+    (task, group), and the totals of earlier tasks are added from a small table.
+    """
+    keys = [F.col(k).asc() for k in partition_by] + _sort_exprs(order)
+    n = _partitions(df, num_partitions)
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    group = [_PID, *partition_by]
+    local = Window.partitionBy(*group).orderBy(*_sort_exprs(order)).rowsBetween(Window.unboundedPreceding, 0)
+    with_local = ranged.withColumn(_LOCAL, F.sum(weight).over(local))
+    totals = ranged.groupBy(*group).agg(F.sum(weight).alias(_COUNT))
+    before = Window.partitionBy(*partition_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+    if not partition_by:
+        offsets = F.broadcast(offsets)
+    out = with_local.join(offsets, on=group, how="inner")
+    return out.withColumn(name, F.col(_OFFSET) + F.col(_LOCAL)).drop(_PID, _LOCAL, _OFFSET)

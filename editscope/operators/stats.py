@@ -1,18 +1,21 @@
 """Exact medians and means per group for several metrics at once.
 
 The metrics are unpivoted to (group, metric, value); values are counted, and a
-running sum over the distinct values of each (group, metric) locates the middle
-ranks.  Only distinct values are sorted, and the window spills, so a large cohort
-is never held in memory in one task.  Means are exact decimal sums.
+running total of the counts over the distinct values of each (group, metric)
+locates the middle ranks.  Only distinct values are sorted, and the running total
+is range-partitioned, so a metric with many distinct values in a large cohort is
+split across tasks.  Means are exact decimal sums.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editscope.operators.ranking import running_total
+
 
 def unpivot(df: DataFrame, group: str, metrics: Sequence[str]) -> DataFrame:
     """Long format (group, metric, value double), NULL values dropped."""
@@ -23,10 +26,9 @@ def unpivot(df: DataFrame, group: str, metrics: Sequence[str]) -> DataFrame:
 def median_and_mean(long: DataFrame, group: str) -> DataFrame:
     """Per (group, metric): n, exact interpolated median, and mean."""
     counts = long.groupBy(group, "metric", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(group, "metric").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(group, "metric")
-    ranked = counts.select(group, "metric", "value", "c", F.sum("c").over(w).alias("hi"),
-                           F.sum("c").over(whole).alias("n"))
+    cum = running_total(counts, ["value"], "c", [group, "metric"], name="hi")
+    sizes = counts.groupBy(group, "metric").agg(F.sum("c").alias("n"))
+    ranked = cum.join(sizes, [group, "metric"])
     lo = F.col("hi") - F.col("c") + 1
     r1 = F.floor((F.col("n") + 1) / 2)
     r2 = F.floor(F.col("n") / 2) + 1

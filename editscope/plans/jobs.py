@@ -180,6 +180,11 @@ def triple_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         "version_id", "model_id", "ord", "change", "subject", "predicate", "object", "obj_is_literal")
 
 
+def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves, unavailable and rejected saves, versions, models and raw statement rows of one build."""
+    return load_history(spark, data_dir).ingest_counts()
+
+
 def build_history_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.build_store(load_history(spark, data_dir), work_path(spark, "store"))
 

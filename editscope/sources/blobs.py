@@ -37,7 +37,8 @@ def blob_scan(blobs: DataFrame) -> DataFrame:
 def documents_for(blobs: DataFrame, oids: DataFrame) -> DataFrame:
     """Distinct stored documents whose id is among ``oids`` (each parsed once however many saves use it).
 
-    The semi-join and the removal of copies both cluster on blob_oid, so they share
-    one exchange.
+    Copies are removed first: the partial aggregate keeps one copy per object in
+    each task before the exchange, so many copies of one object never pile up in one
+    task.  The semi-join then meets one row per object, already clustered on blob_oid.
     """
-    return blobs.join(oids.select("blob_oid").distinct(), "blob_oid", "left_semi").dropDuplicates(["blob_oid"])
+    return distinct_blobs(blobs).join(oids.select("blob_oid").distinct(), "blob_oid", "left_semi")

@@ -365,3 +365,18 @@ def test_causal_graph_stats(spark):
     b = h.build(spark)
     r = causal_graph_stats(b.history, b.versions).collect()[0]
     assert (r.latest_ord, r.n_individuals, r.n_activities, r.n_edges, r.n_scc, r.longest_path) == (2, 5, 4, 5, 3, 2)
+
+
+def test_running_total_matches_window(spark):
+    from pyspark.sql import Window
+
+    from editscope.operators.ranking import running_total
+
+    df = spark.range(0, 5000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 1000).alias("v"),
+                                     (F.col("id") % 5 + 1).alias("w"))
+    df = df.union(spark.range(0, 4000).select(F.lit(9).cast("long").alias("g"), F.col("id").alias("v"),
+                                              F.lit(1).cast("long").alias("w")))
+    got = running_total(df, ["v"], "w", ["g"], name="rt").groupBy("g", "v").agg(F.max("rt").alias("rt"))
+    w = Window.partitionBy("g").orderBy("v").rangeBetween(Window.unboundedPreceding, 0)
+    exp = df.withColumn("rt", F.sum("w").over(w)).groupBy("g", "v").agg(F.max("rt").alias("rt"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
