@@ -27,6 +27,18 @@ def read_commit_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
+def read_commit_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """An exported log as text files, one commit per ``@``-headed record, as a table of ``record`` strings.
+
+    Records are cut at a line feed followed by ``@``, which keeps the files
+    splittable; the cut removes the ``@`` of every record but the first in each
+    file, so it is put back.  Blank records are dropped.
+    """
+    raw = spark.read.option("lineSep", "\n@").text(path)
+    rec = F.when(F.col("value").startswith("@"), F.col("value")).otherwise(F.concat(F.lit("@"), F.col("value")))
+    return raw.where(F.trim("value") != "").select(F.regexp_replace(rec, "\n+$", "").alias("record"))
+
+
 def _lines(record):
     # Split at LF and drop one trailing CR per line.
     return F.transform(F.split(record, "\n"), lambda line: F.regexp_replace(line, "\r$", ""))
