@@ -86,15 +86,27 @@ def git_blob_oid(content: str | Column) -> Column:
     return F.sha1(F.concat(header, data))
 
 
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
 def local_wall_clock(ts: str | Column, tz: str) -> Column:
-    """The wall-clock reading of an instant in zone tz, as a timestamp for local arithmetic."""
-    c = col(ts)
-    return c if tz == "UTC" else F.from_utc_timestamp(c, tz)
+    """The wall-clock reading of an instant in zone ``tz``, as a zone-free timestamp.
+
+    Built from the instant's microseconds, so neither the conversion nor later
+    dates and differences depend on the session time zone.
+    """
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(col(ts)), F.expr(_EPOCH_NTZ))
+    return utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+
+
+def wall_clock_micros(local: Column) -> Column:
+    """Microseconds of a zone-free timestamp since 1970-01-01 00:00, for gap arithmetic."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), local)
 
 
 def whole_days_between(first_local: Column, last_local: Column) -> Column:
     """Whole 24-hour periods between two wall-clock readings (not a date difference)."""
-    secs = F.unix_seconds(last_local) - F.unix_seconds(first_local)
+    secs = F.timestamp_diff("SECOND", first_local, last_local)
     return F.floor(secs / F.lit(86400)).cast("bigint")
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editscope.functions.expressions import local_wall_clock, round_tenths, whole_days_between
+from editscope.functions.expressions import local_wall_clock, round_tenths, wall_clock_micros, whole_days_between
 from editscope.operators.ranking import dense_row_number
 
 SESSION_GAPS_MIN = (30, 60)
@@ -47,7 +47,7 @@ def activity_rollup(saves: DataFrame, tz: str = "UTC") -> DataFrame:
 def save_gaps(saves: DataFrame, tz: str = "UTC") -> DataFrame:
     """Each save with ``gap_us``: microseconds since the model's previous save (NULL for the first)."""
     local = local_wall_clock("commit_time", tz)
-    cur = saves.select("model_id", "ord", "commit_time", F.unix_micros(local).alias("t_us"))
+    cur = saves.select("model_id", "ord", "commit_time", wall_clock_micros(local).alias("t_us"))
     prev = cur.select("model_id", (F.col("ord") + 1).alias("ord"), F.col("t_us").alias("prev_us"))
     return cur.join(prev, ["model_id", "ord"], "left").select(
         "model_id", "ord", "commit_time", "t_us", (F.col("t_us") - F.col("prev_us")).alias("gap_us"))

@@ -380,3 +380,28 @@ def test_running_total_matches_window(spark):
     w = Window.partitionBy("g").orderBy("v").rangeBetween(Window.unboundedPreceding, 0)
     exp = df.withColumn("rt", F.sum("w").over(w)).groupBy("g", "v").agg(F.max("rt").alias("rt"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
+
+
+def test_results_do_not_depend_on_the_session_zone(spark):
+    h = History()
+    for k, t in enumerate(["2025-03-01T23:30:00Z", "2025-03-02T00:10:00Z", "2025-03-09T06:59:00Z",
+                           "2025-03-20T12:00:00+02:00", "2025-04-30T23:59:59-07:00"]):
+        h.save(M1, t, triple(EX + "s", EX + "p", f'"{k}"'))
+    b = h.build(spark)
+
+    def run():
+        m = b.curation_metrics.collect()
+        d = effort.active_dates(b.versions).orderBy("day").collect()
+        return m, d
+
+    before = run()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.day for r in before[1]] == [r.day for r in after[1]]
+    assert [r.asDict() for r in before[0]][0]["n_active_days"] == after[0][0]["n_active_days"] == 5
+    keys = ["sessions_30m", "active_min_60m", "calendar_span_days", "campaigns_1d", "n_active_days"]
+    assert [before[0][0][k] for k in keys] == [after[0][0][k] for k in keys]
