@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscope.operators import annotations as ann
-from editscope.operators import catalog as cat
 from editscope.operators import diff, effort, report, skolem, timeline
 from editscope.sources import blobs as blob_src
 from editscope.sources import catalog as catalog_src

@@ -10,16 +10,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from editscope.operators import annotations as ann
-from editscope.operators import approx, catalog as cat, effort, graph, report, timeline
+from editscope.operators import approx, diff, effort, graph, report, timeline
+from editscope.operators import catalog as cat
 from editscope.plans.history import EditHistory
 from editscope.session import work_path
 from editscope.sources import blobs as blob_src
 from editscope.sources import catalog as catalog_src
 from editscope.sources import commit_log as log_src
 from editscope.sources import sinks
+from editscope.streaming.documents import run_document_ingest
+from editscope.streaming.effort import run_session_effort
+from editscope.streaming.saves import run_saves
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -145,7 +147,6 @@ def triple_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    from editscope.operators import diff
     h = load_history(spark, data_dir)
     return diff.version_size(h.versions, h.counts)
 
@@ -159,7 +160,6 @@ def triples_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def successor_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    from editscope.operators import diff
     h = load_history(spark, data_dir)
     return diff.successor_rows(h.presence, h.versions).select(
         "version_id", "prev_version_id", "subject", "predicate", "object")
@@ -174,7 +174,6 @@ def version_metrics_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triple_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    from editscope.operators import diff
     h = load_history(spark, data_dir)
     return diff.triple_diff(h.presence, h.versions).select(
         "version_id", "model_id", "ord", "change", "subject", "predicate", "object", "obj_is_literal")
@@ -332,15 +331,12 @@ def causal_graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streaming ----------------------------------------------------------------------------------------
 def streaming_saves(spark: SparkSession, data_dir: str) -> DataFrame:
-    from editscope.streaming.saves import run_saves
     return run_saves(spark, table_path(data_dir, "commit_log"), work_path(spark, "streaming-saves"))
 
 
 def streaming_session_effort(spark: SparkSession, data_dir: str) -> DataFrame:
-    from editscope.streaming.effort import run_session_effort
     return run_session_effort(spark, table_path(data_dir, "commit_log"), work_path(spark, "streaming-effort"))
 
 
 def streaming_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from editscope.streaming.documents import run_document_ingest
     return run_document_ingest(spark, table_path(data_dir, "blobs"), work_path(spark, "streaming-ingest"))

@@ -14,10 +14,7 @@ import pytest
 
 from editscope.operators import diff, effort, report
 from editscope.plans import jobs
-from editscope.plans.history import EditHistory
 from editscope.sources import blobs as blob_src
-from editscope.sources import catalog as catalog_src
-from editscope.sources import commit_log as log_src
 from tests import model as M
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
