@@ -164,7 +164,17 @@ class EditHistory:
     # -- annotations and models ---------------------------------------------------------------------
     @cached_property
     def own_annotations(self) -> DataFrame:
-        return ann.own_annotations(self.history)
+        """Title and state triples of each model's own IRI.
+
+        Only statements that mention the title or state predicate are tokenized; both
+        are IRI-subject triples, so no skolem ids are needed.
+        """
+        preds = [f"<{ann.TITLE_PREDICATE}>", f"<{ann.STATE_PREDICATE}>"]
+        rows = turtle.statement_rows(self.parsed, mentioning=preds).where(~F.col("subj_is_bnode")).select(
+            "blob_oid", F.col("subj").alias("subject"), F.col("pred").alias("predicate"),
+            F.col("obj").alias("object"))
+        v = self.versions.select("version_id", "blob_oid", "model_id", "ord")
+        return ann.own_annotations(v.join(rows, "blob_oid"))
 
     @cached_property
     def latest_annotation(self) -> DataFrame:

@@ -136,9 +136,19 @@ def parse_documents(docs: DataFrame, oid: str = "blob_oid", content: str = "cont
     )
 
 
-def statement_rows(parsed: DataFrame) -> DataFrame:
-    """One row per statement occurrence (object) of each accepted document, duplicates kept."""
+def statement_rows(parsed: DataFrame, mentioning: list[str] | None = None) -> DataFrame:
+    """One row per statement occurrence (object) of each accepted document, duplicates kept.
+
+    With ``mentioning``, only statements whose text contains one of those strings are
+    tokenized: a cheap exact pre-filter when the caller wants rows with particular
+    IRIs, which always appear in full inside their statement.
+    """
     stmts = parsed.where("accepted").select("blob_oid", F.explode("statements").alias("_s"))
+    if mentioning:
+        hit = F.lit(False)
+        for text in mentioning:
+            hit = hit | (F.instr("_s", text) > 0)
+        stmts = stmts.where(hit)
     toks = F.regexp_extract_all(F.col("_s"), F.lit(TOKEN), 1)
     t = F.col("_t")
     is_simple = F.size(t) == 4
