@@ -222,3 +222,50 @@ class EditHistory:
         one = n_saves.join(n_unavail, "k").join(n_rej, "k").join(n_ver, "k").join(n_raw, "k")
         return one.select(*[F.col(c).cast("bigint").alias(c) for c in
                             ("n_saves", "n_unavailable", "n_rejected", "n_versions", "n_models", "n_raw_triples")])
+
+
+class StoredHistory(EditHistory):
+    """The same tables served from a store written by :func:`editscope.sources.sinks.build_store`.
+
+    Reports and effort metrics then read the persisted versions and triples instead
+    of parsing documents again.  Tables that only exist during a build (commits,
+    saves, parsed documents, bag-semantics metrics) are not available here.
+    """
+
+    def __init__(self, spark, root: str, catalog_entries: DataFrame | None = None, tz: str = "UTC",
+                 catalog: DataFrame | None = None):
+        from editscope.sources.sinks import open_store
+
+        self.store = open_store(spark, root)
+        super().__init__(None, None, catalog_entries, tz=tz, checkpoint_parse=False, catalog=catalog)
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        return self.store["versions"].select("version_id", "model_id", "sha", "commit_time", "blob_oid", "ord")
+
+    @cached_property
+    def model_index(self) -> DataFrame:
+        return self.store["versions"].select("model_id", "model_idx").distinct()
+
+    def version_metrics(self, compat: bool = False) -> DataFrame:
+        if compat:
+            raise ValueError("the store keeps set-semantics metrics only")
+        return self.store["versions"]
+
+    @cached_property
+    def triples(self) -> DataFrame:
+        return self.store["triples"]
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return self.store["raw"]
+
+    @cached_property
+    def history(self) -> DataFrame:
+        v = self.versions.select("version_id", "model_id", "ord", "commit_time")
+        return self.triples.join(v, "version_id").select(
+            "version_id", "model_id", "ord", "commit_time", "subject", "predicate", "object", "obj_is_literal")
+
+    @cached_property
+    def own_annotations(self) -> DataFrame:
+        return ann.own_annotations(self.history)

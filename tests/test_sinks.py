@@ -84,3 +84,17 @@ def test_build_store_counts_reconcile(spark, data_root):
         assert _rows(store["models"]) == _rows(h.model_rollup())
         assert spark.sql("select count(*) from triples").collect()[0][0] == h.triples.count()
         assert store["raw"].agg(F.min("version_id")).collect()[0][0] == 0
+
+
+def test_reports_from_the_store_match_the_build(spark, data_root):
+    from editscope.operators import report
+    from editscope.plans.history import StoredHistory
+
+    d = os.path.join(data_root, "sf0.001")
+    h = jobs.load_history(spark, d)
+    root = os.path.join(_scratch(), "store")
+    sinks.build_store(h, root)
+    stored = StoredHistory(spark, root, catalog=h.catalog)
+    assert _rows(stored.curation_metrics) == _rows(h.curation_metrics)
+    assert _rows(stored.model_rollup()) == _rows(h.model_rollup())
+    assert _rows(report.cohort_summary(stored.curation_metrics)) == _rows(report.cohort_summary(h.curation_metrics))
