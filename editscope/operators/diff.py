@@ -152,3 +152,16 @@ def triple_diff(presence: DataFrame, versions: DataFrame, model: str = "model_id
     removed = successor_rows(presence, versions, model).select(
         "version_id", model, "ord", F.lit("removed").alias("change"), *TRIPLE, "obj_is_literal")
     return added.unionByName(removed)
+
+
+def predicate_churn(changes: DataFrame) -> DataFrame:
+    """Per version and predicate: triples added and removed, from the triple diff rows.
+
+    Separates structural edits (relations between individuals) from annotation
+    edits (dates, contributors, evidence).  Per version the sums equal the version's
+    triples_added and triples_removed.
+    """
+    return changes.groupBy("version_id", "model_id", "ord", "predicate").agg(
+        F.count_if(F.col("change") == "added").cast("bigint").alias("triples_added"),
+        F.count_if(F.col("change") == "removed").cast("bigint").alias("triples_removed"),
+    )

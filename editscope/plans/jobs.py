@@ -184,6 +184,12 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_history(spark, data_dir).ingest_counts()
 
 
+def predicate_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples added and removed per version and predicate."""
+    h = load_history(spark, data_dir)
+    return diff.predicate_churn(diff.triple_diff(h.presence, h.versions))
+
+
 def build_history_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.build_store(load_history(spark, data_dir), work_path(spark, "store"))
 

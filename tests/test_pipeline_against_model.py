@@ -158,3 +158,14 @@ def test_blob_scan_ids(spark, data_root):
     rows = b.select("blob_oid", "n_bytes", "oid_ok").collect()
     assert len(rows) == len({r.blob_oid for r in rows})
     assert all(r.oid_ok for r in rows)
+
+
+def test_predicate_churn_reconciles(case):
+    d, h, m = case
+    churn = diff.predicate_churn(diff.triple_diff(h.presence, h.versions))
+    per = {}
+    for r in churn.collect():
+        a, b = per.get(r.version_id, (0, 0))
+        per[r.version_id] = (a + r.triples_added, b + r.triples_removed)
+    for vid, (n, added, removed) in m.metrics.items():
+        assert per.get(vid, (0, 0)) == (added, removed)
