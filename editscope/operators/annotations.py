@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editscope.functions.expressions import BASE_IRI, STATE_PREDICATE, TITLE_PREDICATE, strip_quotes
+from editscope.operators.ranking import dense_row_number
 
 
 def own_annotations(history: DataFrame, base_iri: str = BASE_IRI, title: str = TITLE_PREDICATE,
@@ -57,3 +58,21 @@ def model_rollup(metrics: DataFrame, annotations: DataFrame, compat: bool = Fals
         n = n * F.greatest(attrs, F.lit(1))
     return out.select("model_id", "title", "state", n.cast("bigint").alias("n_versions"), "first_seen",
                       "last_seen", F.col("max_triples").cast("bigint").alias("max_triples"))
+
+
+def state_transitions(own: DataFrame, versions: DataFrame, state: str = STATE_PREDICATE) -> DataFrame:
+    """Versions where a model's state differs from the state of its previous version that had one.
+
+    The first version with a state is a transition from NULL.  Several state values
+    in one version count as the greatest.  The previous state-bearing version comes
+    from a dense numbering of those versions and an equi-join, not a window over
+    the model.
+    """
+    states = (own.where(F.col("predicate") == state)
+              .groupBy("model_id", "ord").agg(F.max(strip_quotes("object")).alias("to_state")))
+    numbered = dense_row_number(states, ["ord"], ["model_id"], name="k")
+    prev = numbered.select("model_id", (F.col("k") + 1).alias("k"), F.col("to_state").alias("from_state"))
+    j = numbered.join(prev, ["model_id", "k"], "left").where(
+        F.col("from_state").isNull() | (F.col("from_state") != F.col("to_state")))
+    times = versions.select("model_id", "ord", "commit_time")
+    return j.join(times, ["model_id", "ord"]).select("model_id", "ord", "commit_time", "from_state", "to_state")

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from editscope.operators import annotations as ann
 from editscope.operators import approx, diff, effort, graph, report, timeline
 from editscope.operators import catalog as cat
 from editscope.plans.history import EditHistory
@@ -207,6 +208,12 @@ def model_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_history(spark, data_dir).model_annotations
 
 
+def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions where a model's state changes (for example development to production)."""
+    h = load_history(spark, data_dir)
+    return ann.state_transitions(h.own_annotations, h.versions)
+
+
 def model_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_history(spark, data_dir).model_rollup()
 

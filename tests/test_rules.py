@@ -405,3 +405,16 @@ def test_results_do_not_depend_on_the_session_zone(spark):
     assert [r.asDict() for r in before[0]][0]["n_active_days"] == after[0][0]["n_active_days"] == 5
     keys = ["sessions_30m", "active_min_60m", "calendar_span_days", "campaigns_1d", "n_active_days"]
     assert [before[0][0][k] for k in keys] == [after[0][0][k] for k in keys]
+
+
+def test_state_transitions(spark):
+    from editscope.operators.annotations import state_transitions
+
+    h = History()
+    for day, st in enumerate(["development", "development", "production", None, "production", "development"], 1):
+        doc = triple(BASE + M1, STATE, f'"{st}"') if st else triple(BASE + M1, TITLE, '"t"')
+        h.save(M1, f"2025-01-0{day}T10:00:00Z", doc)
+    b = h.build(spark)
+    got = [(r.ord, r.from_state, r.to_state) for r in state_transitions(b.own_annotations, b.versions)
+           .orderBy("ord").collect()]
+    assert got == [(1, None, "development"), (3, "development", "production"), (6, "production", "development")]
