@@ -43,7 +43,7 @@ def model_rollup(metrics: DataFrame, annotations: DataFrame, compat: bool = Fals
     """The models table: title, state, version count, first and last save, peak size.
 
     ``compat=True`` multiplies the version count by the number of attributes the
-    model has (at least one), as the original tool's join did.
+    model has (at least one), as a join of versions to one row per attribute does.
     """
     agg = metrics.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("n_versions"),

@@ -5,7 +5,7 @@ version with ordinal o.  The triples are shuffled once on (model, triple); in ea
 group the distinct versions holding the triple are counted and linked to the
 previous and next holder with lag and lead.  One aggregate over those links then
 gives, per version, the set size, the bag size, the additions and the removals,
-for both set semantics and the original tool's bag semantics.
+for both set semantics and bag semantics (``compat``: duplicate copies counted).
 """
 
 from __future__ import annotations
@@ -110,7 +110,7 @@ def version_metrics(versions: DataFrame, counts: DataFrame, compat: bool = False
 
     Default (set semantics): sizes are distinct triples and an empty version has
     size 0 and counts its removals, so n(o) = n(o-1) + added(o) - removed(o).
-    ``compat=True`` reproduces the original tool: the size is the bag size, every
+    ``compat=True`` counts as a bag-based build does: the size is the bag size, every
     duplicate copy in the previous version counts as a removal, and a version with
     no triple rows gets NULL in all three columns.
     """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the raw tables as views.
+"""SQL (DuckDB dialect) stating what some jobs return, over the raw tables as views.
 
 Used by the tests as an independent statement of the commit-log and store rules:
 each constant is named for the table it computes and is compared with the job of

@@ -1,4 +1,4 @@
-"""The commit-log and store jobs compared with their reference SQL, run in DuckDB over the same tables."""
+"""The commit-log and store jobs compared with SQL stating the same rules, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from editscope.plans import jobs
-from editscope.plans.reference_sql import BY_JOB
+from editscope.plans.duckdb_sql import BY_JOB
 
 
 def _norm(v):

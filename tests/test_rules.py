@@ -16,7 +16,7 @@ M1 = "0123456789abcdef"
 M2 = "fedcba9876543210"
 
 DOC_V1 = (
-    "# fixture document\n"
+    "# sample document\n"
     + triple(EX + "D", "http://www.w3.org/1999/02/22-rdf-syntax-ns#type", f"<{OWL}Ontology>")
     + triple(EX + "D/a", EX + "rel/partOf", f"<{EX}D/b>")
     + axiom("b1", EX + "D/a", EX + "rel/partOf", EX + "D/b", "2025-01-01")
@@ -35,7 +35,7 @@ def metrics_by_ord(h, compat=False):
 
 
 def test_one_document(spark):
-    doc = DOC_V1.replace("# fixture document\n", "") + triple(EX + "D", TITLE, f'"A title"{XSD_STRING}')
+    doc = DOC_V1.replace("# sample document\n", "") + triple(EX + "D", TITLE, f'"A title"{XSD_STRING}')
     df = spark.createDataFrame([("x", bytearray(doc.encode()))], "blob_oid string, content binary")
     rows = turtle.statement_rows(turtle.parse_documents(df)).collect()
     assert len(rows) == 8
@@ -99,7 +99,7 @@ def test_patterns(spark):
     assert all(r.expected == r.p for r in got)
 
 
-def test_duplicate_triples_q1(spark):
+def test_duplicate_triples(spark):
     a = triple(EX + "a", EX + "p", f"<{EX}o>")
     b = triple(EX + "b", EX + "p", f"<{EX}o>")
     h = History()
@@ -110,7 +110,7 @@ def test_duplicate_triples_q1(spark):
     assert metrics_by_ord(bld, compat=True) == [(1, 3, 2, 0), (2, 3, 0, 1)]
 
 
-def test_doubled_version_count_q2(spark):
+def test_doubled_version_count(spark):
     doc = triple(BASE + M1, TITLE, '"T"') + triple(BASE + M1, STATE, '"production"')
     h = History()
     for day in (1, 2, 3):
@@ -120,7 +120,7 @@ def test_doubled_version_count_q2(spark):
     assert bld.model_rollup(compat=True).collect()[0].n_versions == 6
 
 
-def test_local_time_q3(spark):
+def test_local_time(spark):
     saves = spark.createDataFrame(
         [("m", dt.datetime(2025, 1, 1, 23), 1), ("m", dt.datetime(2025, 1, 2, 1), 2)],
         "model_id string, commit_time timestamp, ord bigint")
@@ -133,7 +133,7 @@ def test_local_time_q3(spark):
     assert effort.activity_rollup(la).collect()[0].calendar_span_days == 43
 
 
-def test_rounding_q4(spark):
+def test_rounding_tenths(spark):
     df = spark.createDataFrame([(s,) for s in (3, 9, 15, 21)], "s bigint")
     got = [r[0] for r in df.select(round_tenths(F.col("s") / 60.0)).collect()]
     assert got == [0.1, 0.1, 0.2, 0.3]
@@ -150,7 +150,7 @@ def test_rounding_matches_python(spark):
     assert all(r.r == round(r.x, 1) for r in got)
 
 
-def test_empty_version_q5(spark):
+def test_empty_version(spark):
     a = triple(EX + "a", EX + "p", f"<{EX}o>")
     h = History()
     h.save(M1, "2025-01-01T10:00:00Z", a)
@@ -161,7 +161,7 @@ def test_empty_version_q5(spark):
     assert metrics_by_ord(bld, compat=True) == [(1, 1, 1, 0), (2, None, None, None), (3, 1, 1, 0)]
 
 
-def test_gap_boundary_q6(spark):
+def test_gap_boundary(spark):
     t0 = dt.datetime(2025, 1, 1, 10)
     saves = spark.createDataFrame(
         [("a", t0, 1), ("a", t0 + dt.timedelta(seconds=3600), 2),
@@ -171,7 +171,7 @@ def test_gap_boundary_q6(spark):
     assert got == {"a": 1, "b": 2}
 
 
-def test_fan_out_q7(spark):
+def test_fan_out(spark):
     ids = [f"{k:016x}" for k in range(1, 12)]
     recs = [
         record(sha_of(1), "2025-01-01T00:00:00Z", [("M", f"models/{m}.ttl", "a" * 40) for m in ids[:10]]),
@@ -188,7 +188,7 @@ def test_fan_out_q7(spark):
     assert got.get(sha_of(3), 0) == 10 and got.get(sha_of(4), 0) == 0
 
 
-def test_diffs_between_retained_versions_q8(spark):
+def test_diffs_between_retained_versions(spark):
     a = triple(EX + "a", EX + "p", f"<{EX}o>")
     b = triple(EX + "b", EX + "p", f"<{EX}o>")
     h = History()
@@ -200,14 +200,14 @@ def test_diffs_between_retained_versions_q8(spark):
     assert metrics_by_ord(h.build(spark)) == [(1, 2, 2, 0), (2, 1, 0, 1), (3, 2, 1, 0)]
 
 
-def test_tie_order_q9(spark):
+def test_tie_order(spark):
     t = dt.datetime(2025, 1, 1, 10)
     v = spark.createDataFrame([(5, "m", t), (4, "m", t)], "version_id bigint, model_id string, commit_time timestamp")
     got = {r.version_id: r.ord for r in timeline.version_ordinal(v).collect()}
     assert got == {4: 1, 5: 2}
 
 
-def test_keyless_blank_nodes_q10(spark):
+def test_keyless_blank_nodes(spark):
     doc = f'_:n1 <{DC}date> "x" .\n_:n2 <{DC}date> "y" .\n'
     h = History()
     h.save(M1, "2025-01-01T10:00:00Z", doc)
@@ -215,7 +215,7 @@ def test_keyless_blank_nodes_q10(spark):
     assert subjects == {"urn:skolem:axiom:7d010443693eec253a121e2aa2ba177c"}
 
 
-def test_literal_forms_q11(spark):
+def test_literal_forms(spark):
     doc = (triple(EX + "s", EX + "p", '"x"') + triple(EX + "s", EX + "p", f'"x"{XSD_STRING}')
            + triple(EX + "s", EX + "p", '"x"@en'))
     h = History()
@@ -223,7 +223,7 @@ def test_literal_forms_q11(spark):
     assert metrics_by_ord(h.build(spark)) == [(1, 2, 2, 0)]
 
 
-def test_title_kept_from_first_version_q12(spark):
+def test_title_kept_from_first_version(spark):
     h = History()
     h.save(M1, "2025-01-01T10:00:00Z", triple(BASE + M1, TITLE, '"Old \\"one\\""@en')
            + triple(BASE + M1, STATE, '"development"'))
@@ -233,7 +233,7 @@ def test_title_kept_from_first_version_q12(spark):
     assert r.title == 'Old \\"one\\""@en' and r.state == "production"
 
 
-def test_membership_is_the_catalog_q13(spark):
+def test_membership_is_the_catalog(spark):
     doc = triple(BASE + M1, STATE, '"production"')
     h = History()
     h.save(M1, "2025-01-01T10:00:00Z", doc)
@@ -247,7 +247,7 @@ def test_membership_is_the_catalog_q13(spark):
     assert flags == {M1: False, M2: True}
 
 
-def test_medians_q14(spark):
+def test_medians(spark):
     rows = [("a", 2, 1.0), ("b", 2, 2.0), ("c", 2, None)]
     df = spark.createDataFrame(rows, "model_id string, n_saves bigint, x double").withColumn("in_catalog", F.lit(True))
     out = {r.cohort: r for r in report.cohort_summary(df, metrics_list=("x",)).collect()}
@@ -255,7 +255,7 @@ def test_medians_q14(spark):
     assert out["substantial_>=5"].n_models == 0 and out["substantial_>=5"].x_median is None
 
 
-def test_histogram_a14(spark):
+def test_histogram_bins(spark):
     df = spark.createDataFrame([("a", 2, 10.0), ("b", 3, 240.0), ("c", 4, 900.0), ("d", 1, 5.0)],
                                "model_id string, n_saves bigint, adj_min_60m double")
     h = report.effort_histogram(df).orderBy("bin").collect()
@@ -279,7 +279,7 @@ def test_histogram_edges_are_exact(spark):
     assert [r.n for r in h] == expected
 
 
-def test_turtle_subset_s3(spark):
+def test_turtle_subset(spark):
     good = f'<{EX}s> <{EX}p> "a; b. c # d \\" e" .\n'
     bad = "@prefix ex: <http://example.org/> .\nex:s ex:p ex:o .\n"
     cut = f'<{EX}s> <{EX}p> <{EX}o> .\n<{EX}s> <{EX}p> "cut'
