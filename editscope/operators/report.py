@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from editscope.functions.expressions import first_chars, round_tenths, round_tenths_scaled
 from editscope.operators.stats import wide_summary
+from editscope.session import ensure_checkpoint_dir
 
 COHORTS = (("measurable_>=2saves", 2), ("substantial_>=5", 5), ("with_curation", None))
 REPORT_COHORTS = (("measurable (≥2 saves)", 2), ("substantial (≥5 saves)", 5), ("all with in-window curation", None))
@@ -48,11 +49,21 @@ def cohort_members(metrics: DataFrame, cohorts=COHORTS, members_only: bool = Tru
     return src.select(_cohort_labels(cohorts).alias("cohort"), "model_id")
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint a per-model table that several aggregates read, so its plan runs once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def cohort_summary(metrics: DataFrame, metrics_list=SUMMARY_METRICS, cohorts=COHORTS,
                    members_only: bool = True) -> DataFrame:
-    """Per cohort: member count, then exact median and mean of each metric, rounded as Python rounds."""
+    """Per cohort: member count, then exact median and mean of each metric, rounded as Python rounds.
+
+    The labelled members (one row per model and cohort) feed the medians, the means
+    and the counts, so they are checkpointed once.
+    """
     src = metrics.where("in_catalog") if members_only else metrics
-    labelled = src.select(_cohort_labels(cohorts).alias("cohort"), *metrics_list)
+    labelled = _materialized(src.select(_cohort_labels(cohorts).alias("cohort"), *metrics_list))
     stats = [(m, s) for m in metrics_list for s in ("median", "mean")]
     wide = wide_summary(labelled, "cohort", [c for c, _ in cohorts], metrics_list, stats, round_tenths)
     counts = labelled.groupBy("cohort").agg(F.count(F.lit(1)).cast("bigint").alias("n_models"))
@@ -77,8 +88,8 @@ def report_versions(version_metrics: DataFrame, report: DataFrame) -> DataFrame:
 
 def report_summary(report: DataFrame, cohorts=REPORT_COHORTS) -> DataFrame:
     """The report's cohort table: counts and medians, rounded as the report rounds (0.15 gives 0.2)."""
-    labelled = report.select(_cohort_labels(cohorts).alias("cohort"), "active_min_60m", "sessions_60m",
-                             "n_active_days", "calendar_span_days", "n_activities")
+    labelled = _materialized(report.select(_cohort_labels(cohorts).alias("cohort"), "active_min_60m",
+                                           "sessions_60m", "n_active_days", "calendar_span_days", "n_activities"))
     stats = [("active_min_60m", "median"), ("active_min_60m", "mean"), ("sessions_60m", "median"),
              ("n_active_days", "median"), ("calendar_span_days", "median"), ("n_activities", "median")]
     metrics = ["active_min_60m", "sessions_60m", "n_active_days", "calendar_span_days", "n_activities"]
