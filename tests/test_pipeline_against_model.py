@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import statistics
 
 import pyarrow.parquet as pq
 import pytest
@@ -169,3 +170,28 @@ def test_predicate_churn_reconciles(case):
         per[r.version_id] = (a + r.triples_added, b + r.triples_removed)
     for vid, (n, added, removed) in m.metrics.items():
         assert per.get(vid, (0, 0)) == (added, removed)
+
+
+def test_report_summary(case):
+    _, h, m = case
+    members = [r for r in m.curation().values() if r["in_catalog"]]
+    got = {r.cohort: r for r in report.report_summary(h.report).collect()}
+
+    def tenths(x):
+        return None if x is None else round(x * 10) / 10
+
+    def med(vals):
+        vals = [v for v in vals if v is not None]
+        return tenths(float(statistics.median(vals))) if vals else None
+
+    for name, k in report.REPORT_COHORTS:
+        rows = [r for r in members if k is None or r["n_saves"] >= k]
+        g = got[name]
+        assert g.models == len(rows)
+        act = [r["active_min_60m"] for r in rows]
+        assert g.active_min_median == med(act)
+        assert g.active_min_mean == (tenths(sum(act) / len(act)) if act else None)
+        assert g.sessions_median == med([r["sessions_60m"] for r in rows])
+        assert g.active_days_median == med([r["n_active_days"] for r in rows])
+        assert g.span_days_median == med([r["calendar_span_days"] for r in rows])
+        assert g.activities_median == med([r["n_activities"] for r in rows])
