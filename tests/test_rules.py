@@ -418,3 +418,21 @@ def test_state_transitions(spark):
     got = [(r.ord, r.from_state, r.to_state) for r in state_transitions(b.own_annotations, b.versions)
            .orderBy("ord").collect()]
     assert got == [(1, None, "development"), (3, "development", "production"), (6, "production", "development")]
+
+
+def test_explorer_search_and_page(spark):
+    cols = ("model_id string, title string, taxon string, pattern string, n_activities bigint, n_saves bigint, "
+            "active_min_60m double, total_churn bigint, calendar_span_days bigint")
+    rows = [(f"m{i:02d}", t, None, p, 1, s, 1.0, c, 0) for i, (t, p, s, c) in enumerate([
+        ("Ωmega Kinase", "blitz", 3, 50), ("kinase cascade", "slow_burn", 5, 50), ("", "blitz", 9, 99),
+        ("ÉCLAIR kinase", "revisit_burst", 1, 70), ("other", "blitz", 2, 10)])]
+    df = spark.createDataFrame(rows, cols)
+    hits = {r.model_id for r in report.explorer_filter(df, search="KINASE").collect()}
+    assert hits == {"m00", "m01"}
+    assert {r.model_id for r in report.explorer_filter(df, search="ωmega").collect()} == {"m00"}
+    assert {r.model_id for r in report.explorer_filter(df, search="").collect()} == {"m00", "m01", "m04"}
+    assert {r.model_id for r in report.explorer_filter(df, pattern="blitz").collect()} == {"m00", "m02", "m04"}
+    page = report.explorer_page(report.explorer_filter(df), page=1, page_size=2).orderBy("row_no").collect()
+    assert [(r.row_no, r.model_id) for r in page] == [(1, "m02"), (2, "m00")]
+    page2 = report.explorer_page(report.explorer_filter(df), page=2, page_size=2).orderBy("row_no").collect()
+    assert [(r.row_no, r.model_id) for r in page2] == [(3, "m01"), (4, "m04")]
