@@ -47,7 +47,7 @@ def with_chunks(documents: DataFrame, id_col: str, text_col: str, chunk_bytes: i
 
 def part_bounds(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each part begins in sorted keys; a part is an equal share of the key range."""
-    return np.searchsorted(keys >> _U64(32), -(-(np.arange(parts + 1, dtype=np.uint64) << _U64(32)) // _U64(parts)))
+    return np.searchsorted(keys >> _U64(32), (np.arange(parts + 1, dtype=np.uint64) << _U64(32)) // _U64(parts))
 
 
 def planes(values: np.ndarray) -> bytes:
