@@ -65,12 +65,29 @@ class Powers:
 _POWERS = Powers()
 
 
+class Rolling:
+    """Rabin-Karp hashes of any spans of a sequence of codes, from one running sum."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        up, self.down = _POWERS.upto(len(codes) + 1)
+        self.total = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * up[:-1], out=self.total[1:])
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+
+    def every(self, size: int) -> np.ndarray:
+        """The hash of ``codes[i:i + size]`` for every i."""
+        n = max(len(self.total) - size, 0)
+        return mix((self.total[size:] - self.total[:n]) * self.down[:n] + _U64(size))
+
+
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Rabin-Karp hash of ``codes[start:end]`` for every span, from one running sum."""
-    up, down = _POWERS.upto(len(codes) + 1)
-    total = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(codes * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return Rolling(codes).spans(starts, ends)
+
+
+def byte_hashes(block: Block, lower: bool = False) -> Rolling:
+    return Rolling(_BYTE_CODE[_LOWER[block.data] if lower else block.data])
 
 
 @dataclass
@@ -130,8 +147,7 @@ def words(block: Block, word_bytes: np.ndarray = NON_SPACE, lower: bool = False)
     breaks[block.offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | breaks))
-    codes = _BYTE_CODE[_LOWER[block.data] if lower else block.data]
-    return Words(starts, ends, np.searchsorted(starts, block.offsets), span_hashes(codes, starts, ends))
+    return Words(starts, ends, np.searchsorted(starts, block.offsets), byte_hashes(block, lower).spans(starts, ends))
 
 
 def window_starts(counts: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
