@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +95,7 @@ class TestSuffixes:
         self.items = item[by_window]
         self.item_bounds = np.searchsorted(place.ravel()[by_window], np.arange(len(distinct) + 1))
         self.lengths = sizes[self.items[self.item_bounds[:-1]]]
-        # Past the window's end, the largest key instead of the smallest.
+        # Past the window's end, the largest key instead of the smallest; no word has that number.
         self.high = self.low.copy()
         for k in range(self.low.shape[0] * _PER_KEY):
             rest = np.where(k < self.lengths, 0, (1 << _BITS) - 1).astype(np.uint64)
@@ -121,21 +122,10 @@ class TestSuffixes:
         order = np.lexsort(keys[::-1])
         suffixes = keys[:, order]
         first, last = _first_not_below(suffixes, self.low), _first_not_below(suffixes, self.high)
-        # The high key itself belongs to the range only if nothing follows the window.
-        last += (last < suffixes.shape[1]) & (suffixes[:, np.minimum(last, suffixes.shape[1] - 1)] == self.high).all(axis=0)
-        for _ in range(int((self.lengths == self.window).any())):
-            full = self.lengths == self.window
-            last[full] = _first_not_below(suffixes, self._next())[full]
         n = last - first
         which = np.repeat(np.arange(len(n)), n)
         return starts[order[np.arange(n.sum()) - (np.cumsum(n) - n)[which] + first[which]]], which
 
-    def _next(self) -> np.ndarray:
-        """The smallest key above each window's own."""
-        out = self.high.copy()
-        out[-1] += _U64(1)
-        return out
-
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int, block_words: int) -> Iterator[TestSuffixes]:
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("name"), F.col(text_col).alias("text")) \
@@ -173,7 +163,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     return out
 
 
-def _matcher(shared, text_col: str, carried: list[str]):
+def _matcher(shared: Broadcast[TestSuffixes], text_col: str, carried: list[str]):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes = shared.value
         for batch in batches:
