@@ -36,6 +36,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z lower-cased."""
+    return _LOWER[data]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit depends on all bits."""
     x = (x ^ (x >> _U64(30))) * _U64(0xBF58476D1CE4E5B9)
