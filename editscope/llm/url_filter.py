@@ -20,18 +20,20 @@ BLOCK, ALLOW = "block", "allow"
 #: Verdict and address part; the longest rule that fits a page decides.
 RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/"))
 
-#: Typical host names of unwanted pages (gambling, medicine spam, advertising, adult, fraud), made up as training examples.
+#: Typical host names of unwanted pages (gambling, medicine, advertising, adult, fraud, link farms), made up as training examples.
 UNWANTED_HOSTS = (
     "casino-royal", "best-casino", "win-casino", "online-casino-win", "casino-slots", "lucky-slots", "poker-win", "win-big", "jackpot-win",
     "free-bets", "bets-online", "sports-bets", "free-spins", "cheap-pills", "pills-online", "buy-cheap-pills", "cheap-meds", "diet-pills",
-    "ads-track", "track-clicks", "ads-server", "popup-ads", "click-track", "free-ads", "xxx-videos", "hot-singles", "adult-cams",
-    "cheap-loans", "fast-cash", "free-money", "replica-watches", "cheap-replica",
+    "ads-track", "track-clicks", "ads-server", "popup-ads", "click-track", "free-ads", "xxx-videos", "hot-singles", "adult-cams", "adult-xxx",
+    "cheap-loans", "fast-cash", "free-money", "replica-watches", "cheap-replica", "link-farm", "content-farm", "spam-links",
+    "spam-blog",
 )
 #: Host names of ordinary pages, made up as training examples.
 ORDINARY_HOSTS = (
     "library", "university", "citynews", "weather", "gardening", "thinking", "recipes", "history", "the-times", "mathematics", "physics",
     "parliament", "museum", "bicycle", "orchestra", "station", "nation", "traveller", "another", "together", "weathering", "literature",
     "north-shore", "open-data", "the-herald", "astronomy", "healthcare", "translation", "education", "theatre", "handwork", "winter",
+    "farming", "harbour", "linguistics", "adulthood",
 )
 _SITES = ("{}.example.com", "www.{}.example.net", "m.{}.example.org", "blog.{}.example.com")
 _PATHS = ("/en/1234", "/de/77.html", "/fr/905/", "/es/3")
