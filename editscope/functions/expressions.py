@@ -22,10 +22,11 @@ SKOLEM_PREFIX = "urn:skolem:axiom:"
 # Model IRIs, and the title and state predicates read from each model's own IRI.
 BASE_IRI = "http://models.example.org/"
 TITLE_PREDICATE = "http://purl.org/dc/elements/1.1/title"
+CONTRIBUTOR_PREDICATE = "http://purl.org/dc/elements/1.1/contributor"
 STATE_PREDICATE = "http://vocab.example.org/terms/modelstate"
 
-# Commit times are ISO-8601 with seconds, an optional fraction and an offset.
-ISO_OFFSET_FORMATS = ("yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+# ISO-8601 with seconds, an optional fraction of up to nine digits, and an offset with or without a colon.
+_ISO_TIME = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.(\d{1,9}))?(?:Z|([+-]\d\d)(?::?(\d\d))?)$"
 
 
 def col(c: str | Column) -> Column:
@@ -38,9 +39,11 @@ def java_quote(text: str) -> str:
 
 
 def parse_instant(text: str | Column) -> Column:
-    """ISO-8601 text with an offset to an instant; NULL when it does not parse."""
-    c = col(text)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in ISO_OFFSET_FORMATS])
+    """ISO-8601 text with an offset to an instant, cut to microseconds; NULL when it does not parse."""
+    time, fraction, hours, minutes = (F.regexp_extract(col(text), _ISO_TIME, k) for k in range(1, 5))
+    offset = F.when(hours == "", "Z").otherwise(F.concat(hours, F.lit(":"), F.rpad(minutes, 2, "0")))
+    plain = F.concat(time, F.lit("."), F.rpad(F.substring(fraction, 1, 6), 6, "0"), offset)
+    return F.try_to_timestamp(plain, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
 
 
 def skolem_id(src: str | Column, prop: str | Column, tgt: str | Column) -> Column:
@@ -52,11 +55,6 @@ def skolem_id(src: str | Column, prop: str | Column, tgt: str | Column) -> Colum
     return F.concat(F.lit(SKOLEM_PREFIX), F.md5(F.concat_ws("|", *parts)))
 
 
-def triple_key(subject: str | Column, predicate: str | Column, obj: str | Column) -> Column:
-    """64-bit fingerprint of a triple, for sketches and narrow sort keys."""
-    return F.xxhash64(col(subject), col(predicate), col(obj))
-
-
 def strip_quotes(text: str | Column) -> Column:
     """Remove one leading and one trailing double quote, nothing else."""
     return F.regexp_replace(F.regexp_replace(col(text), r'^"', ""), r'"$', "")
@@ -121,7 +119,3 @@ def round_tenths_scaled(x: str | Column) -> Column:
     """Nearest integer to x times 10 (ties to even), divided by 10: 0.15 gives 0.2."""
     c = col(x).cast("double")
     return F.when(c.isNull() | F.isnan(c), F.lit(None).cast("double")).otherwise(F.rint(c * 10) / 10)
-
-
-def zero_if_null(x: str | Column) -> Column:
-    return F.coalesce(col(x), F.lit(0))

@@ -1,11 +1,10 @@
-"""What each save changed: presence of every triple across a model's versions.
-
-For a model, S(o) is the set of distinct (subject, predicate, object) of its
-version with ordinal o.  The triples are shuffled once on (model, triple); in each
-group the distinct versions holding the triple are counted and linked to the
-previous and next holder with lag and lead.  One aggregate over those links then
-gives, per version, the set size, the bag size, the additions and the removals,
-for both set semantics and bag semantics (``compat``: duplicate copies counted).
+"""What each save changed: the triples of each version against the version before.
+
+For a model, S(o) is the set of distinct (subject, predicate, object) of its version with ordinal o.
+Every triple is counted at its own ordinal and, as the earlier state, at the next one.  Grouped by
+(model, triple, ordinal), the two counts say whether the save kept, added or removed the triple, for
+set semantics and for bag semantics (``compat``: duplicate copies counted).  No group grows with the
+number of versions, so a triple that a busy model never drops is spread like any other.
 """
 
 from __future__ import annotations
@@ -41,66 +40,45 @@ def triple_presence(history: DataFrame, model: str = "model_id") -> DataFrame:
     )
 
 
-def presence_keys(history: DataFrame, model: str = "model_id") -> DataFrame:
-    """Presence keyed by a 128-bit fingerprint of the triple instead of its text.
+def triple_steps(history: DataFrame, model: str = "model_id", fingerprint: bool = False) -> DataFrame:
+    """One row per model, triple and ordinal that holds the triple or follows one that does.
 
-    For jobs that only count (sizes, additions, removals), the exchange then moves
-    two longs per row instead of three strings.  The fingerprint is two 64-bit
-    xxhash values over the triple in two different orders; two different triples of
-    one model collide in both only with negligible probability.
+    ``copies`` counts the triple's rows at this ordinal, ``prev_copies`` those at the one before.
+    Steps past a model's last version are included; joins to the versions drop them.  With
+    ``fingerprint``, two 64-bit hashes stand for the triple: for jobs that only count, the exchange
+    then moves numbers instead of three strings, and two triples are mixed up only with negligible
+    probability.
     """
-    keyed = history.select(
-        model, "ord", "version_id",
-        F.xxhash64("subject", "predicate", "object").alias("k1"),
-        F.xxhash64("object", "predicate", "subject").alias("k2"),
-    )
-    key = [model, "k1", "k2"]
-    grouped = (
-        keyed.repartition(*[F.col(c) for c in key])
-        .groupBy(*key, "ord")
-        .agg(F.count(F.lit(1)).alias("copies"), F.max("version_id").alias("version_id"))
-    )
-    w = Window.partitionBy(*key).orderBy("ord")
-    return grouped.select(
-        *key, "ord", "version_id", "copies",
-        F.lag("ord").over(w).alias("prev_ord"),
-        F.lead("ord").over(w).alias("next_ord"),
-    )
-
-
-def _added():
-    return F.col("prev_ord").isNull() | (F.col("prev_ord") < F.col("ord") - 1)
-
-
-def _vanishes():
-    return F.col("next_ord").isNull() | (F.col("next_ord") > F.col("ord") + 1)
-
-
-def version_counts(presence: DataFrame, model: str = "model_id") -> DataFrame:
-    """Per (model, ord): set size, bag size, additions, removals, and the previous version's sizes.
-
-    Each presence row contributes to its own ordinal and, for removals and the
-    previous sizes, to the next ordinal.  Rows keyed past a model's last version
-    find no version later and fall away in the join.
-    """
-    here = F.struct(
-        F.col("ord").alias("at"), F.lit(1).alias("present"), F.col("copies").alias("rows"),
-        _added().cast("int").alias("added"), F.lit(0).alias("removed"),
-        F.lit(0).alias("prev_present"), F.lit(0).alias("prev_rows"),
-    )
-    nxt = F.struct(
-        (F.col("ord") + 1).alias("at"), F.lit(0).alias("present"), F.lit(0).cast("bigint").alias("rows"),
-        F.lit(0).alias("added"), _vanishes().cast("int").alias("removed"),
-        F.lit(1).alias("prev_present"), F.col("copies").alias("prev_rows"),
-    )
-    contrib = presence.select(model, F.explode(F.array(here, nxt)).alias("c")).select(model, "c.*")
-    return contrib.groupBy(model, F.col("at").alias("ord")).agg(
-        F.sum("present").cast("bigint").alias("n_set"),
-        F.sum("rows").cast("bigint").alias("n_rows"),
-        F.sum("added").cast("bigint").alias("n_added"),
-        F.sum("removed").cast("bigint").alias("n_removed"),
-        F.sum("prev_present").cast("bigint").alias("prev_set"),
-        F.sum("prev_rows").cast("bigint").alias("prev_rows"),
+    if fingerprint:
+        keys = [F.xxhash64(*TRIPLE).alias("k1"), F.xxhash64(*TRIPLE[::-1]).alias("k2")]
+        names, extra = ["k1", "k2"], []
+    else:
+        keys, names, extra = [F.col(c) for c in TRIPLE], TRIPLE, ["version_id", "obj_is_literal"]
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    both = F.array(F.struct(F.col("ord"), one.alias("here"), none.alias("before")),
+                   F.struct((F.col("ord") + 1).alias("ord"), none.alias("here"), one.alias("before")))
+    sides = history.select(model, *keys, *extra, F.explode(both).alias("s")).select(model, *names, *extra, "s.*")
+    sums = [F.sum("here").alias("copies"), F.sum("before").alias("prev_copies")]
+    if extra:
+        sums += [F.max(F.when(F.col("here") > 0, F.col("version_id"))).alias("version_id"),
+                 F.max(F.when(F.col("before") > 0, F.col("version_id"))).alias("prev_version_id"),
+                 F.max("obj_is_literal").alias("obj_is_literal")]
+    return sides.groupBy(model, *names, "ord").agg(*sums)
+
+
+_ADDED = "copies > 0 and prev_copies = 0"
+_REMOVED = "copies = 0 and prev_copies > 0"
+
+
+def version_counts(steps: DataFrame, model: str = "model_id") -> DataFrame:
+    """Per (model, ord): set size, bag size, additions, removals, and the previous version's sizes."""
+    return steps.groupBy(model, "ord").agg(
+        F.count_if(F.col("copies") > 0).alias("n_set"),
+        F.sum("copies").alias("n_rows"),
+        F.count_if(F.expr(_ADDED)).alias("n_added"),
+        F.count_if(F.expr(_REMOVED)).alias("n_removed"),
+        F.count_if(F.col("prev_copies") > 0).alias("prev_set"),
+        F.sum("prev_copies").alias("prev_rows"),
     )
 
 
@@ -136,20 +114,17 @@ def version_size(versions: DataFrame, counts: DataFrame, model: str = "model_id"
                     F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
 
 
-def successor_rows(presence: DataFrame, versions: DataFrame, model: str = "model_id") -> DataFrame:
+def successor_rows(steps: DataFrame, versions: DataFrame, model: str = "model_id") -> DataFrame:
     """One row per triple that vanishes, charged to the next version of its model."""
-    gone = presence.where(_vanishes()).select(
-        model, (F.col("ord") + 1).alias("ord"), F.col("version_id").alias("prev_version_id"), *TRIPLE,
-        "obj_is_literal")
-    nxt = versions.select(model, "ord", "version_id")
-    return gone.join(nxt, [model, "ord"])
+    gone = steps.where(_REMOVED).select(model, "ord", "prev_version_id", *TRIPLE, "obj_is_literal")
+    return gone.join(versions.select(model, "ord", "version_id"), [model, "ord"])
 
 
-def triple_diff(presence: DataFrame, versions: DataFrame, model: str = "model_id") -> DataFrame:
+def triple_diff(steps: DataFrame, versions: DataFrame, model: str = "model_id") -> DataFrame:
     """Triples each version added and removed, one row per change."""
-    added = presence.where(_added()).select(
+    added = steps.where(_ADDED).select(
         "version_id", model, "ord", F.lit("added").alias("change"), *TRIPLE, "obj_is_literal")
-    removed = successor_rows(presence, versions, model).select(
+    removed = successor_rows(steps, versions, model).select(
         "version_id", model, "ord", F.lit("removed").alias("change"), *TRIPLE, "obj_is_literal")
     return added.unionByName(removed)
 

@@ -11,10 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from editscope.functions.expressions import local_wall_clock, round_tenths, wall_clock_micros, whole_days_between
+from editscope.functions.expressions import (
+    BASE_IRI,
+    CONTRIBUTOR_PREDICATE,
+    local_wall_clock,
+    round_tenths,
+    strip_quotes,
+    wall_clock_micros,
+    whole_days_between,
+)
 from editscope.operators.ranking import dense_row_number
 
 SESSION_GAPS_MIN = (30, 60)
@@ -124,14 +132,33 @@ def effort_from_sessions(sessions: DataFrame, gaps_min: Sequence[int] = SESSION_
 
 def campaign_count(dates: DataFrame, gaps_days: Sequence[int] = CAMPAIGN_GAPS_DAYS) -> DataFrame:
     """Per model: 1 plus the number of consecutive active dates more than d days apart."""
-    ranked = dense_row_number(dates.select("model_id", "day"), ["day"], ["model_id"], name="k")
-    prev = ranked.select("model_id", (F.col("k") + 1).alias("k"), F.col("day").alias("prev_day"))
-    j = ranked.join(prev, ["model_id", "k"], "left").select(
-        "model_id", F.datediff("day", "prev_day").alias("diff"))
+    # A model has one row per calendar day at most, so its dates are few.
+    before = F.lag("day").over(Window.partitionBy("model_id").orderBy("day"))
+    j = dates.select("model_id", F.datediff("day", before).alias("diff"))
     return j.groupBy("model_id").agg(
         *[(F.lit(1) + F.count_if(F.col("diff") > d)).cast("bigint").alias(f"campaigns_{d}d") for d in gaps_days])
 
 
+def contributor_effort(steps: DataFrame, history: DataFrame) -> DataFrame:
+    """Per curator: models and saves touched, work sessions of 60 minutes' gap and active minutes.
+
+    A save touches a curator if it adds a triple to a subject that names them as contributor in that
+    version; the model's own IRI does not count.  Sessions run over all saves of a curator, so work
+    on two models at a time counts once.
+    """
+    own = F.concat(F.lit(BASE_IRI), F.col("model_id"))
+    named = history.where((F.col("predicate") == CONTRIBUTOR_PREDICATE) & (F.col("subject") != own)).select(
+        "version_id", "model_id", "commit_time", "subject", strip_quotes("object").alias("contributor"))
+    edited = steps.where("copies > 0 and prev_copies = 0").select("version_id", "subject").distinct()
+    touched = named.join(edited, ["version_id", "subject"], "left_semi") \
+        .select("contributor", "version_id", "model_id", "commit_time").distinct()
+    totals = touched.groupBy("contributor").agg(
+        F.count_distinct("model_id").alias("n_models"), F.count("version_id").alias("n_saves"))
+    ordered = dense_row_number(touched.drop("model_id"), ["commit_time", "version_id"], ["contributor"], name="ord")
+    minutes = session_effort(ordered.withColumnRenamed("contributor", "model_id"), gaps_min=(60,))
+    return totals.join(minutes.withColumnRenamed("model_id", "contributor"), "contributor")
+
+
 def churn_rollup(metrics: DataFrame) -> DataFrame:
     """Per model: peak size, total added, total removed and churn (their sum); NULL deltas count 0."""
     return metrics.groupBy("model_id").agg(

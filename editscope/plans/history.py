@@ -3,7 +3,7 @@
 commit log -> commits -> saves -> available -> versions (ids, ordinals)
 document store -> distinct used documents -> parsed (checkpointed once) -> statements
 statements -> skolemized per document -> joined to versions -> triple history
-triple history -> presence -> per-version counts -> version metrics -> models
+triple history -> steps between versions -> per-version counts -> version metrics -> models
 
 Each property is built on first use and reused, so a job that needs several tables
 plans them over shared inputs.  Documents are parsed and skolemized once per stored
@@ -43,6 +43,7 @@ class EditHistory:
         self.tz = tz
         self.checkpoint_parse = checkpoint_parse
         self._catalog = catalog
+        self._written_versions: DataFrame | None = None
 
     # -- commit log ---------------------------------------------------------------------------------
     @cached_property
@@ -110,25 +111,25 @@ class EditHistory:
     @cached_property
     def raw(self) -> DataFrame:
         """The statements of every version, duplicates kept."""
-        v = self.versions.select("version_id", "blob_oid")
+        v = self.version_ids.select("version_id", "blob_oid")
         return v.join(self.statements, "blob_oid").select(
             "version_id", "subj", "subj_is_bnode", "pred", "obj", "obj_is_literal")
 
     @cached_property
     def axiom_pivot(self) -> DataFrame:
-        v = self.versions.select("version_id", "blob_oid")
+        v = self.version_ids.select("version_id", "blob_oid")
         return v.join(skolem.axiom_pivot(self.statements), "blob_oid").select(
             "version_id", "bnode", "src", "prop", "tgt")
 
     @cached_property
     def skolem_map(self) -> DataFrame:
-        v = self.versions.select("version_id", "blob_oid")
+        v = self.version_ids.select("version_id", "blob_oid")
         m = skolem.skolem_map(skolem.axiom_pivot(self.statements))
         return v.join(m, "blob_oid").select("version_id", "bnode", "skolem")
 
     @cached_property
     def skolem_rewrite(self) -> DataFrame:
-        v = self.versions.select("version_id", "blob_oid")
+        v = self.version_ids.select("version_id", "blob_oid")
         return v.join(skolem.skolem_rewrite(self.statements), "blob_oid").select(
             "version_id", "subject", "predicate", "object", "obj_is_literal")
 
@@ -151,12 +152,25 @@ class EditHistory:
     def presence(self) -> DataFrame:
         return diff.triple_presence(self.history)
 
+    @cached_property
+    def steps(self) -> DataFrame:
+        """Which triples each save kept, added or removed."""
+        return diff.triple_steps(self.history)
+
     @cached_property
     def counts(self) -> DataFrame:
-        """Per-version sizes and deltas, from presence keyed by triple fingerprints."""
-        return diff.version_counts(diff.presence_keys(self.history))
+        """Per-version sizes and deltas, from fingerprints of the triples."""
+        return diff.version_counts(diff.triple_steps(self.history, fingerprint=True))
+
+    def write_versions(self, path: str) -> DataFrame:
+        """Write the versions table; tables built afterwards read it instead of comparing the versions again."""
+        self.version_metrics().write.mode("overwrite").parquet(path)
+        self._written_versions = self.versions.sparkSession.read.parquet(path)
+        return self._written_versions
 
     def version_metrics(self, compat: bool = False) -> DataFrame:
+        if self._written_versions is not None and not compat:
+            return self._written_versions
         v = self.versions.join(self.model_index, "model_id").select(
             "version_id", "model_id", "sha", "commit_time", "blob_oid", "ord", "model_idx")
         return diff.version_metrics(v, self.counts, compat=compat)

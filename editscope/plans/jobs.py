@@ -7,6 +7,7 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from editscope.operators import annotations as ann
 from editscope.operators import approx, diff, effort, graph, report, timeline
 from editscope.operators import catalog as cat
 from editscope.plans.history import EditHistory
-from editscope.session import work_path
+from editscope.session import ensure_checkpoint_dir, work_path
 from editscope.sources import blobs as blob_src
 from editscope.sources import catalog as catalog_src
 from editscope.sources import commit_log as log_src
@@ -162,7 +163,7 @@ def triples_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def successor_join(spark: SparkSession, data_dir: str) -> DataFrame:
     h = load_history(spark, data_dir)
-    return diff.successor_rows(h.presence, h.versions).select(
+    return diff.successor_rows(h.steps, h.versions).select(
         "version_id", "prev_version_id", "subject", "predicate", "object")
 
 
@@ -176,7 +177,7 @@ def version_metrics_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triple_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     h = load_history(spark, data_dir)
-    return diff.triple_diff(h.presence, h.versions).select(
+    return diff.triple_diff(h.steps, h.versions).select(
         "version_id", "model_id", "ord", "change", "subject", "predicate", "object", "obj_is_literal")
 
 
@@ -188,7 +189,7 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicate_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triples added and removed per version and predicate."""
     h = load_history(spark, data_dir)
-    return diff.predicate_churn(diff.triple_diff(h.presence, h.versions))
+    return diff.predicate_churn(diff.triple_diff(h.steps, h.versions))
 
 
 def build_history_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,8 +226,9 @@ def model_rollup_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- catalog ------------------------------------------------------------------------------------------
 def catalog_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed catalog, kept as a Parquet copy (with a rejects table) until a refresh is forced."""
-    return catalog_src.load_catalog(spark, table_path(data_dir, "catalog_entries"),
-                                    copy_path=work_path(spark, "catalog"))
+    source = table_path(data_dir, "catalog_entries")
+    copy = f"{ensure_checkpoint_dir(spark)}/catalog-{hashlib.md5(source.encode()).hexdigest()}"
+    return catalog_src.load_catalog(spark, source, copy_path=copy)
 
 
 def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,21 +238,21 @@ def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     h = load_history(spark, data_dir)
-    return cat.catalog_flag(h.versions, h.catalog)
+    return cat.catalog_flag(h.usable, h.catalog)
 
 
 def catalog_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     h = load_history(spark, data_dir)
-    return cat.catalog_enrich(h.versions, h.catalog)
+    return cat.catalog_enrich(h.usable, h.catalog)
 
 
 # -- effort -------------------------------------------------------------------------------------------
 def active_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return effort.active_dates(load_history(spark, data_dir).versions)
+    return effort.active_dates(load_history(spark, data_dir).usable)
 
 
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return effort.activity_rollup(load_history(spark, data_dir).versions)
+    return effort.activity_rollup(load_history(spark, data_dir).usable)
 
 
 def churn_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,8 +273,13 @@ def campaign_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-model effort table, exported with the versions table as Parquet and read back."""
+    return sinks.export_metrics(load_history(spark, data_dir), work_path(spark, "export"))
+
+
+def contributor_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who carries the editing effort: models, saves, sessions and active minutes per curator."""
     h = load_history(spark, data_dir)
-    return sinks.export_metrics(h.curation_metrics, h.version_metrics(), work_path(spark, "export"))
+    return effort.contributor_effort(h.steps, h.history)
 
 
 # -- reports ------------------------------------------------------------------------------------------
@@ -290,7 +297,9 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     h = load_history(spark, data_dir)
-    models, _ = sinks.publish_report(h.report, h.report_versions, work_path(spark, "report"))
+    root = work_path(spark, "report")
+    h.write_versions(f"{root}/versions")
+    models, _ = sinks.publish_report(h.report, h.report_versions, root)
     return models
 
 
@@ -306,12 +315,14 @@ def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.coverage_counts(load_history(spark, data_dir).report)
 
 
-def explorer_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.explorer_filter(load_history(spark, data_dir).report)
+def explorer_filter(spark: SparkSession, data_dir: str, **filters: int | str | None) -> DataFrame:
+    """Reported models; ``filters`` are min_saves, search (a title pattern) and pattern."""
+    return report.explorer_filter(load_history(spark, data_dir).report, **filters)
 
 
-def explorer_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.explorer_page(report.explorer_filter(load_history(spark, data_dir).report))
+def explorer_page(spark: SparkSession, data_dir: str, page: int = 1, **filters: int | str | None) -> DataFrame:
+    """One page of the filtered models; see :func:`explorer_filter`."""
+    return report.explorer_page(explorer_filter(spark, data_dir, **filters), page)
 
 
 def edit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

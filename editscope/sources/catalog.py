@@ -24,10 +24,10 @@ def read_catalog_entries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(entries: DataFrame) -> DataFrame:
+    # As the only element of an array, an entry cannot hide text after its object.
     e = F.col("entry")
-    is_object = F.coalesce(F.trim(e).startswith("{"), F.lit(False))
-    j = F.from_json(e, JSON_FIELDS, {"mode": "PERMISSIVE"})
-    return entries.select(e, is_object.alias("_obj"), j.alias("j"))
+    j = F.from_json(F.concat(F.lit("["), e, F.lit("]")), f"array<struct<{JSON_FIELDS}>>")
+    return entries.select(e, F.when(F.size(j) == 1, F.get(j, 0)).alias("j"))
 
 
 def parse_catalog(entries: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
@@ -36,7 +36,7 @@ def parse_catalog(entries: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
     Verbatim repeats count once; of different entries for one id, the greatest
     date_modified, then the greatest entry text, wins (a partial aggregate).
     """
-    p = _parsed(entries).where(F.col("_obj") & F.col("j").isNotNull() & F.col("j.id").isNotNull())
+    p = _parsed(entries).where("j.id is not null")
     prefix_rx = "^" + id_prefix.replace(".", "\\.")
     row = F.struct(
         F.col("j.date_modified").alias("date_modified"), F.col("entry"),
@@ -56,7 +56,7 @@ def parse_catalog(entries: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
 def rejected_entries(entries: DataFrame) -> DataFrame:
     """Entries that are not JSON objects or have no id, with the reason."""
     p = _parsed(entries)
-    reason = (F.when(~F.col("_obj") | F.col("j").isNull(), F.lit("not a JSON object"))
+    reason = (F.when(F.col("j").isNull(), F.lit("not a JSON object"))
               .when(F.col("j.id").isNull(), F.lit("no id")))
     return p.select("entry", reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -73,10 +73,10 @@ def load_catalog(spark: SparkSession, entries_path: str, copy_path: str | None =
         return parse_catalog(read_catalog_entries(spark, entries_path))
     if not refresh:
         try:
-            return spark.read.schema(CATALOG_SCHEMA).parquet(copy_path)
+            return spark.read.parquet(copy_path)
         except AnalysisException:
             pass
     entries = read_catalog_entries(spark, entries_path)
-    parse_catalog(entries).write.mode("overwrite").parquet(copy_path)
     rejected_entries(entries).write.mode("overwrite").parquet(copy_path.rstrip("/") + "_rejects")
+    parse_catalog(entries).write.mode("overwrite").parquet(copy_path)
     return spark.read.schema(CATALOG_SCHEMA).parquet(copy_path)

@@ -41,7 +41,7 @@ def read_commit_log_text(spark: SparkSession, path: str) -> DataFrame:
 
 def _lines(record):
     # Split at LF and drop one trailing CR per line.
-    return F.transform(F.split(record, "\n"), lambda line: F.regexp_replace(line, "\r$", ""))
+    return F.transform(F.split(record, "\n"), lambda line: F.regexp_replace(line, r"\r\z", ""))
 
 
 def parse_commits(records: DataFrame, distinct: bool = True) -> DataFrame:

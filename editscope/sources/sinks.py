@@ -7,8 +7,9 @@ uses a fixed schema, so a round trip returns the same rows and types.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 RAW_SCHEMA = ("version_id bigint, subj string, subj_is_bnode boolean, pred string, obj string, "
@@ -40,8 +41,11 @@ def write_counted(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE,
 
 
 def write_raw(raw: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Replace the raw statement dataset; files are sorted by version so row groups can be skipped."""
-    return write_counted(raw, path, rows_per_file, sort_by="version_id")
+    """Replace the raw statement dataset; files are sorted by version so row groups can be skipped.
+
+    Rows are first brought together by version, which merges small parts.
+    """
+    return write_counted(raw.repartition("version_id"), path, rows_per_file, sort_by="version_id")
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -51,20 +55,20 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 def build_store(history, root: str) -> DataFrame:
     """Write the raw statements and the versions, triples and models tables under ``root``.
 
-    Returns one row of ingest counts.  The written tables replace any earlier store
-    at the same place.
+    Documents that cannot be parsed go to the table ``rejected_documents``.  Returns one row of
+    ingest counts.  The written tables replace any earlier store at the same place.
     """
     spark = history.raw.sparkSession
     n_raw = write_raw(history.raw, os.path.join(root, "raw"))
-    history.version_metrics().write.mode("overwrite").parquet(os.path.join(root, "versions"))
+    versions = history.write_versions(os.path.join(root, "versions"))
+    history.rejected_documents.write.mode("overwrite").parquet(os.path.join(root, "rejected_documents"))
     write_counted(history.triples, os.path.join(root, "triples"), sort_by="version_id")
     history.model_rollup().write.mode("overwrite").parquet(os.path.join(root, "models"))
-    versions = spark.read.parquet(os.path.join(root, "versions"))
     k = F.lit(1).alias("k")
     n_saves = history.saves.agg(k, F.count(F.lit(1)).alias("n_saves"))
     from editscope.operators.timeline import missing_blobs
     n_unavail = missing_blobs(history.saves, history.blobs).agg(k, F.count(F.lit(1)).alias("n_unavailable"))
-    n_rej = history.rejected_documents.agg(k, F.coalesce(F.sum("n_saves"), F.lit(0)).alias("n_rejected"))
+    n_rej = spark.read.parquet(os.path.join(root, "rejected_documents")).agg(k, F.coalesce(F.sum("n_saves"), F.lit(0)).alias("n_rejected"))
     n_ver = versions.agg(k, F.count(F.lit(1)).alias("n_versions"), F.count_distinct("model_id").alias("n_models"))
     # Single-row aggregates joined on a constant key.
     one = n_saves.join(n_unavail, "k").join(n_rej, "k").join(n_ver, "k").withColumn("n_raw_triples", F.lit(n_raw))
@@ -82,25 +86,31 @@ def open_store(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tables
 
 
-def export_metrics(curation: DataFrame, versions: DataFrame, root: str) -> DataFrame:
-    """Write the per-model metrics and the versions table as Parquet; return the metrics read back."""
-    curation.write.mode("overwrite").parquet(os.path.join(root, "curation_metrics"))
-    versions.write.mode("overwrite").parquet(os.path.join(root, "versions"))
-    return curation.sparkSession.read.parquet(os.path.join(root, "curation_metrics"))
+def export_metrics(history, root: str) -> DataFrame:
+    """Write the versions table and, from it, the per-model metrics as Parquet; return the metrics read back."""
+    versions = history.write_versions(os.path.join(root, "versions"))
+    history.curation_metrics.write.mode("overwrite").parquet(os.path.join(root, "curation_metrics"))
+    return versions.sparkSession.read.parquet(os.path.join(root, "curation_metrics"))
+
+
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.withColumns({name: change(F.col(name)) for name, kind in df.dtypes if kind == "string"})
 
 
 def _csv_write(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("header", True).option("compression", "gzip")
+    # Text that begins with a backslash gets one more, so none can look like a NULL.
+    (_texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)).write.mode("overwrite").option("header", True).option("compression", "gzip")
      .option("quoteAll", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", _NULL).option("emptyValue", "").option("timestampFormat", _TS_FORMAT).csv(path))
 
 
 def _csv_read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", _NULL).option("emptyValue", "").option("timestampFormat", _TS_FORMAT)
-            .option("mode", "FAILFAST").csv(path))
+    raw = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("nullValue", _NULL).option("emptyValue", "").option("timestampFormat", _TS_FORMAT)
+           .option("mode", "FAILFAST").csv(path))
+    return _texts(raw, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 1 << 30)).otherwise(c))
 
 
 def publish_report(report: DataFrame, report_versions: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:

@@ -47,14 +47,6 @@ TOKEN = f"(?:#[^\\r\\n]*+\\s*+)*+({IRI}|{BNODE}|{LITERAL}|{KEYWORD_A}|[;,.])"
 _XSD_STRING_SUFFIX = "\\^\\^<" + XSD_STRING.replace(".", "\\.") + ">$"
 
 
-def _kind(tok: Column) -> Column:
-    first = F.substring(tok, 1, 1)
-    return (
-        F.when(first == "<", "I").when(first == "_", "B").when(first == '"', "L")
-        .when(tok == "a", "A").otherwise(tok)
-    )
-
-
 def _subject(tok: Column) -> Column:
     return F.when(tok.startswith("_:"), F.substring(tok, 3, 1 << 30)).otherwise(
         F.substring(tok, 2, F.length(tok) - 2))
@@ -82,29 +74,26 @@ def _triple(subj: Column, pred: Column, obj: Column) -> Column:
     )
 
 
-def _list_rows(toks: Column, preds: Column) -> Column:
-    """Rows of a statement with ``;`` or ``,`` lists, given its tokens and each token's predicate position.
+def _list_rows(toks: Column, ends: Column) -> Column:
+    """Rows of a statement with ``;`` or ``,`` lists, given its tokens and the positions that close its parts.
 
-    The statement is already known to be grammatical.  ``preds`` is precomputed as a
-    column so the lambdas below only index arrays.
+    The statement is already known to be grammatical.  Each part between two ends is a predicate
+    with its objects and is cut out once, so the work grows with the length of the statement.
     """
-    n = F.size(toks)
-    positions = F.filter(
-        F.sequence(F.lit(3), F.greatest(n - 1, F.lit(3))),
-        lambda i: (i < n) & (F.element_at(preds, i) != i) & ~F.element_at(toks, i).isin(";", ",", "."),
-    )
     subj = F.element_at(toks, 1)
-    return F.transform(positions, lambda i: _triple(subj, F.element_at(toks, F.element_at(preds, i)),
-                                                     F.element_at(toks, i)))
 
+    def part(begin: Column, k: Column) -> Column:
+        size = F.get(ends, k + 1) - begin - 1
+        objects = F.filter(F.slice(toks, begin + 2, F.greatest(size - 1, F.lit(0))), lambda t: t != ",")
+        return F.transform(objects, lambda o: _triple(subj, F.element_at(toks, begin + 1), o))
 
-def _predicate_positions(toks: Column, kinds: Column) -> Column:
-    """For each token position i, the position of the predicate in force: right after the last ';' before i, or 2."""
-    def pos(i):
-        r = F.instr(F.reverse(F.substring(kinds, 1, i - 1)), ";")
-        return F.when(r == 0, F.lit(2)).otherwise(i - r + 1)
+    return F.flatten(F.transform(F.slice(ends, 1, F.size(ends) - 1), part))
 
-    return F.transform(F.sequence(F.lit(1), F.size(toks)), pos)
+
+def _part_ends(toks: Column) -> Column:
+    """Positions of the subject, of each ``;`` and of the final ``.``."""
+    n = F.size(toks)
+    return F.concat(F.array(F.lit(1)), F.filter(F.sequence(F.lit(2), n), lambda i: F.element_at(toks, i) == ";"), F.array(n))
 
 
 def parse_documents(docs: DataFrame, oid: str = "blob_oid", content: str = "content") -> DataFrame:
@@ -152,9 +141,7 @@ def statement_rows(parsed: DataFrame, mentioning: list[str] | None = None) -> Da
     toks = F.regexp_extract_all(F.col("_s"), F.lit(TOKEN), 1)
     t = F.col("_t")
     is_simple = F.size(t) == 4
-    with_toks = stmts.select("blob_oid", toks.alias("_t")).select(
-        "blob_oid", "_t", F.when(~is_simple, F.array_join(F.transform(t, _kind), "")).alias("_k"))
-    staged = with_toks.select("blob_oid", "_t", F.when(~is_simple, _predicate_positions(t, F.col("_k"))).alias("_p"))
+    staged = stmts.select("blob_oid", toks.alias("_t")).select("blob_oid", "_t", F.when(~is_simple, _part_ends(t)).alias("_p"))
     simple = F.array(_triple(F.element_at(t, 1), F.element_at(t, 2), F.element_at(t, 3)))
     rows = F.when(is_simple, simple).otherwise(_list_rows(t, F.col("_p")))
     return staged.select("blob_oid", F.inline(rows))

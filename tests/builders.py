@@ -34,14 +34,12 @@ def record(sha: str, time: str, changes) -> str:
     return "\n".join(lines)
 
 
-def axiom(label: str, src: str, prop: str, tgt: str, date: str) -> str:
-    return (
-        f"_:{label} a <{OWL}Axiom> ;\n"
-        f"    <{OWL}annotatedSource> <{src}> ;\n"
-        f"    <{OWL}annotatedProperty> <{prop}> ;\n"
-        f"    <{OWL}annotatedTarget> <{tgt}> ;\n"
-        f'    <{DC}date> "{date}"{XSD_STRING} .\n'
-    )
+def annotated(label: str, relation: tuple[str, str, str], **notes: str) -> str:
+    """A blank node that annotates a relation; ``notes`` are Dublin Core values such as contributor."""
+    names = ("annotatedSource", "annotatedProperty", "annotatedTarget")
+    parts = [f"_:{label} a <{OWL}Axiom>", *(f"<{OWL}{name}> <{iri}>" for name, iri in zip(names, relation)),
+             *(f'<{DC}{name}> "{value}"' for name, value in notes.items())]
+    return " ;\n\t".join(parts) + " .\n"
 
 
 def triple(s: str, p: str, o: str) -> str:

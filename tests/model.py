@@ -325,20 +325,15 @@ class Model:
 
 
 def sessions(times, gap_min):
+    """Cut the ordered times wherever more than the gap lies between two of them."""
     ts = sorted(times)
-    out = []
-    start = prev = ts[0]
-    for t in ts[1:]:
-        if (t - prev).total_seconds() > gap_min * 60:
-            out.append((start, prev))
-            start = t
-        prev = t
-    out.append((start, prev))
-    return out
+    cuts = [k for k in range(1, len(ts)) if ts[k] - ts[k - 1] > dt.timedelta(minutes=gap_min)]
+    return [(ts[a], ts[b - 1]) for a, b in zip([0, *cuts], [*cuts, len(ts)])]
 
 
 def campaigns(days, gap):
-    return 1 + sum(1 for a, b in zip(days, days[1:]) if (b - a).days > gap)
+    """Days without another active day in the ``gap`` days before them."""
+    return sum(not any(0 < (day - other).days <= gap for other in days) for day in days)
 
 
 def pattern(r):

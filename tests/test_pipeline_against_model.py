@@ -108,10 +108,10 @@ def test_version_metrics_both_semantics(case):
 
 def test_diff_rows(case):
     _, h, m = case
-    d = diff.triple_diff(h.presence, h.versions).select(
+    d = diff.triple_diff(h.steps, h.versions).select(
         "version_id", "model_id", "ord", "change", "subject", "predicate", "object")
     same(_rows(d), m.diff_rows)
-    s = diff.successor_rows(h.presence, h.versions).select(
+    s = diff.successor_rows(h.steps, h.versions).select(
         "version_id", "prev_version_id", "subject", "predicate", "object")
     same(_rows(s), m.successor)
 
@@ -163,7 +163,7 @@ def test_blob_scan_ids(spark, data_root):
 
 def test_predicate_churn_reconciles(case):
     d, h, m = case
-    churn = diff.predicate_churn(diff.triple_diff(h.presence, h.versions))
+    churn = diff.predicate_churn(diff.triple_diff(h.steps, h.versions))
     per = {}
     for r in churn.collect():
         a, b = per.get(r.version_id, (0, 0))

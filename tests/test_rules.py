@@ -10,23 +10,15 @@ from editscope.functions.expressions import round_tenths, round_tenths_scaled
 from editscope.operators import diff, effort, report, timeline
 from editscope.sources import turtle
 from editscope.sources.commit_log import parse_commits
-from tests.builders import BASE, DC, EX, OWL, STATE, TITLE, XSD_STRING, History, axiom, record, sha_of, triple
+from tests.builders import BASE, DC, EX, OWL, STATE, TITLE, XSD_STRING, History, annotated, record, sha_of, triple
 
 M1 = "0123456789abcdef"
 M2 = "fedcba9876543210"
 
-DOC_V1 = (
-    "# sample document\n"
-    + triple(EX + "D", "http://www.w3.org/1999/02/22-rdf-syntax-ns#type", f"<{OWL}Ontology>")
-    + triple(EX + "D/a", EX + "rel/partOf", f"<{EX}D/b>")
-    + axiom("b1", EX + "D/a", EX + "rel/partOf", EX + "D/b", "2025-01-01")
-)
-DOC_V2 = (
-    triple(EX + "D", "http://www.w3.org/1999/02/22-rdf-syntax-ns#type", f"<{OWL}Ontology>")
-    + triple(EX + "D/a", EX + "rel/partOf", f"<{EX}D/b>")
-    + triple(EX + "D/b", EX + "rel/partOf", f"<{EX}D/c>")
-    + axiom("x7", EX + "D/a", EX + "rel/partOf", EX + "D/b", "2025-01-02")
-)
+RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
+KINASE, RECEPTOR, BINDING = (f"{BASE}{M1}/{name}" for name in ("kinase", "receptor", "binding"))
+ACTS_ON = EX + "vocab/acts_on"
+HEAD = "# exported model\n" + triple(BASE + M1, STATE, '"development"') + triple(KINASE, RDF_TYPE, f"<{EX}Protein>")
 
 
 def metrics_by_ord(h, compat=False):
@@ -34,50 +26,43 @@ def metrics_by_ord(h, compat=False):
     return [(r.ord, r.n_triples, r.triples_added, r.triples_removed) for r in rows]
 
 
-def test_one_document(spark):
-    doc = DOC_V1.replace("# sample document\n", "") + triple(EX + "D", TITLE, f'"A title"{XSD_STRING}')
+def test_statements_of_a_document(spark):
+    doc = HEAD + triple(KINASE, ACTS_ON, f"<{RECEPTOR}>") + annotated("n81", (KINASE, ACTS_ON, RECEPTOR), contributor="Ann")
     df = spark.createDataFrame([("x", bytearray(doc.encode()))], "blob_oid string, content binary")
-    rows = turtle.statement_rows(turtle.parse_documents(df)).collect()
-    assert len(rows) == 8
-    blank = [r for r in rows if r.subj_is_bnode]
-    assert len(blank) == 5 and all(not r.subj.startswith("_:") for r in blank)
-    title = [r for r in rows if r.pred == TITLE][0]
-    assert title.obj == '"A title"' and title.obj_is_literal
+    rows = {tuple(r)[1:] for r in turtle.statement_rows(turtle.parse_documents(df)).collect()}
+    assert rows == {
+        (BASE + M1, False, STATE, '"development"', True),
+        (KINASE, False, RDF_TYPE, EX + "Protein", False),
+        (KINASE, False, ACTS_ON, RECEPTOR, False),
+        ("n81", True, RDF_TYPE, OWL + "Axiom", False),
+        ("n81", True, OWL + "annotatedSource", KINASE, False),
+        ("n81", True, OWL + "annotatedProperty", ACTS_ON, False),
+        ("n81", True, OWL + "annotatedTarget", RECEPTOR, False),
+        ("n81", True, DC + "contributor", '"Ann"', True),
+    }
+
+
+def test_annotations_follow_their_relation(spark):
+    """Relabelling changes nothing, another contributor one triple each way, a moved relation its whole annotation."""
+    first = triple(KINASE, ACTS_ON, f"<{RECEPTOR}>")
+    h = History()
+    h.save(M1, "2025-03-01T08:00:00+01:00", HEAD + first + annotated("n1", (KINASE, ACTS_ON, RECEPTOR), contributor="Ann"))
+    h.save(M1, "2025-03-01T09:00:00+01:00", HEAD + first + annotated("q9", (KINASE, ACTS_ON, RECEPTOR), contributor="Ann"))
+    h.save(M1, "2025-03-01T10:00:00+01:00", HEAD + first + annotated("n1", (KINASE, ACTS_ON, RECEPTOR), contributor="Bob"))
+    h.save(M1, "2025-03-01T11:00:00+01:00", HEAD + triple(KINASE, ACTS_ON, f"<{BINDING}>")
+           + annotated("n1", (KINASE, ACTS_ON, BINDING), contributor="Bob"))
+    assert metrics_by_ord(h.build(spark)) == [(1, 8, 8, 0), (2, 8, 0, 0), (3, 8, 1, 1), (4, 8, 6, 6)]
 
 
-def test_two_versions(spark):
-    h = History()
-    h.save(M1, "2025-01-01T10:00:00-07:00", DOC_V1)
-    h.save(M1, "2025-01-02T10:00:00-07:00", DOC_V2)
-    b = h.build(spark)
-    assert metrics_by_ord(b) == [(1, 7, 7, 0), (2, 8, 2, 1)]
-    subjects = {r.subject for r in b.triples.collect() if r.subject.startswith("urn:")}
-    assert subjects == {"urn:skolem:axiom:8777f77b6f94fc8e56291bf4fff92f06"}
-
-
-def test_sessions_and_minutes(spark):
-    day = dt.datetime(2025, 1, 1)
-    cases = [([day.replace(hour=10), day.replace(hour=10, minute=25)], 60, 1, 25.0),
-             ([day.replace(hour=10), day.replace(hour=10, minute=25)], 20, 2, 0.0),
-             ([day.replace(hour=10)], 60, 1, 0.0)]
-    for k, (times, gap, n, minutes) in enumerate(cases):
-        saves = spark.createDataFrame([("m", t, i + 1) for i, t in enumerate(times)],
-                                      "model_id string, commit_time timestamp, ord bigint")
-        r = effort.session_effort(saves, gaps_min=(gap,)).collect()[0]
-        assert (r[f"sessions_{gap}m"], r[f"active_min_{gap}m"]) == (n, minutes), k
-        rows = effort.sessionize(saves, gaps_min=(gap,)).collect()
-        assert len(rows) == n
-
-
-def test_session_effort_adjusted(spark):
-    day = dt.datetime(2025, 1, 1)
-    saves = spark.createDataFrame([("m", day.replace(hour=10), 1), ("m", day.replace(hour=10, minute=25), 2)],
+def test_sessions_at_both_gaps(spark):
+    minutes = (0, 30, 61, 121, 200)
+    saves = spark.createDataFrame([("m", dt.datetime(2025, 5, 6, 7) + dt.timedelta(minutes=m), k + 1) for k, m in enumerate(minutes)],
                                   "model_id string, commit_time timestamp, ord bigint")
     r = effort.session_effort(saves).collect()[0]
-    assert (r.sessions_60m, r.active_min_60m, r.adj_min_60m) == (1, 25.0, 30.0)
-    assert (r.sessions_30m, r.active_min_30m, r.adj_min_30m) == (1, 25.0, 30.0)
-    r20 = effort.session_effort(saves, gaps_min=(20,)).collect()[0]
-    assert (r20.sessions_20m, r20.active_min_20m, r20.adj_min_20m) == (2, 0.0, 10.0)
+    assert (r.sessions_30m, r.active_min_30m, r.adj_min_30m) == (4, 30.0, 50.0)
+    assert (r.sessions_60m, r.active_min_60m, r.adj_min_60m) == (2, 121.0, 131.0)
+    rows = sorted((r.gap_min, r.session_no, r.n_saves, (r.end - r.start).seconds // 60) for r in effort.sessionize(saves).collect())
+    assert rows == [(30, 1, 2, 30), (30, 2, 1, 0), (30, 3, 1, 0), (30, 4, 1, 0), (60, 1, 4, 121), (60, 2, 1, 0)]
 
 
 def test_campaigns(spark):
@@ -89,14 +74,13 @@ def test_campaigns(spark):
     assert (r.campaigns_1d, r.campaigns_7d, r.campaigns_30d) == (3, 2, 1)
 
 
-def test_patterns(spark):
-    rows = [(1, 1, 1, 0, "stub"), (8, 1, 1, 50, "blitz"), (6, 5, 6, 40, "slow_burn"), (20, 4, 3, 99, "revisit_burst"),
-            (11, 4, 4, 0, "slow_burn"), (12, 4, 4, 0, "revisit_burst")]
-    df = spark.createDataFrame([(str(i), *r[:4], r[4]) for i, r in enumerate(rows)],
-                               "model_id string, n_saves bigint, sessions_60m bigint, campaigns_7d bigint, "
-                               "total_churn bigint, expected string")
-    got = df.select("expected", report.pattern_expr().alias("p")).collect()
-    assert all(r.expected == r.p for r in got)
+def test_pattern_limits(spark):
+    """The first rule that fits decides: one save, one session, then few saves in each of four or more campaigns."""
+    cases = {(1, 2, 9): "stub", (2, 1, 5): "blitz", (14, 2, 5): "slow_burn", (15, 2, 5): "revisit_burst", (4, 4, 3): "revisit_burst"}
+    df = spark.createDataFrame([(str(k), *case) for k, case in enumerate(cases)],
+                               "model_id string, n_saves bigint, sessions_60m bigint, campaigns_7d bigint")
+    got = {(r.n_saves, r.sessions_60m, r.campaigns_7d): r.p for r in df.select("*", report.pattern_expr().alias("p")).collect()}
+    assert got == cases
 
 
 def test_duplicate_triples(spark):
@@ -300,8 +284,8 @@ def test_size_law_and_relabelling(spark):
     h1, h2 = History(), History()
     for day in range(1, 9):
         stmts = [triple(EX + f"s{rng.randint(0, 5)}", EX + "p", f"<{EX}o{rng.randint(0, 3)}>") for _ in range(6)]
-        ax = axiom(f"b{day}", EX + "s1", EX + "p", EX + "o1", "d")
-        ax2 = axiom(f"z{day * 7}", EX + "s1", EX + "p", EX + "o1", "d")
+        ax = annotated(f"b{day}", (EX + "s1", EX + "p", EX + "o1"), date="d")
+        ax2 = annotated(f"z{day * 7}", (EX + "s1", EX + "p", EX + "o1"), date="d")
         h1.save(M1, f"2025-01-0{day}T10:00:00Z", "".join(stmts) + ax)
         h2.save(M1, f"2025-01-0{day}T10:00:00Z", "".join(stmts) + ax2)
     m1, m2 = metrics_by_ord(h1.build(spark)), metrics_by_ord(h2.build(spark))
@@ -342,7 +326,7 @@ def test_diff_rows_reconcile(spark):
         stmts = [triple(EX + f"s{rng.randint(0, 4)}", EX + "p", f"<{EX}o{rng.randint(0, 2)}>") for _ in range(5)]
         h.save(M1, f"2025-02-0{day}T10:00:00Z", "".join(stmts))
     b = h.build(spark)
-    d = diff.triple_diff(b.presence, b.versions)
+    d = diff.triple_diff(b.steps, b.versions)
     per = {(r.version_id, r.change): r.n for r in d.groupBy("version_id", "change").agg(F.count("*").alias("n")).collect()}
     for r in b.version_metrics().collect():
         assert per.get((r.version_id, "added"), 0) == r.triples_added
@@ -436,3 +420,38 @@ def test_explorer_search_and_page(spark):
     assert [(r.row_no, r.model_id) for r in page] == [(1, "m02"), (2, "m00")]
     page2 = report.explorer_page(report.explorer_filter(df), page=2, page_size=2).orderBy("row_no").collect()
     assert [(r.row_no, r.model_id) for r in page2] == [(3, "m01"), (4, "m04")]
+
+
+def test_long_statement(spark):
+    """A statement with tens of thousands of objects is cut in one pass."""
+    objects = [f"<{EX}o{k}>" for k in range(30000)]
+    doc = f"<{EX}s> <{EX}p> {', '.join(objects[:20000])} ;; <{EX}q> {', '.join(objects[20000:])}, \";\" ; .\n"
+    df = spark.createDataFrame([("x", bytearray(doc.encode()))], "blob_oid string, content binary")
+    rows = [(r.pred[-1], r.obj) for r in turtle.statement_rows(turtle.parse_documents(df)).collect()]
+    assert rows == [("p" if k < 20000 else "q", o[1:-1]) for k, o in enumerate(objects)] + [("q", '";"')]
+
+
+def test_busy_model(spark):
+    """Triple "always" is in all 3,000 versions, "odd" in every second one."""
+    n = 3000
+    saves = spark.range(1, n + 1).select(F.lit(M1).alias("model_id"), F.col("id").alias("ord"), F.col("id").alias("version_id"))
+    history = saves.select("*", F.explode(F.when(F.col("ord") % 2 == 1, F.array(F.lit("always"), F.lit("odd"))).otherwise(
+        F.array(F.lit("always")))).alias("subject"), F.lit("p").alias("predicate"), F.lit("o").alias("object"), F.lit(False).alias("obj_is_literal"))
+    steps = diff.triple_steps(history, fingerprint=True)
+    rows = diff.version_metrics(saves, diff.version_counts(steps)).orderBy("ord").collect()
+    assert [tuple(r)[3:] for r in rows] == [(2, 2, 0)] + [(1, 0, 1), (2, 1, 0)] * (n // 2 - 1) + [(1, 0, 1)]
+    assert diff.successor_rows(diff.triple_steps(history), saves).count() == n // 2
+    held = diff.triple_presence(history).where("subject = 'odd'").orderBy("ord").collect()
+    assert [(r.prev_ord, r.next_ord) for r in held[:2]] == [(None, 3), (1, 5)]
+
+
+def test_contributor_effort(spark):
+    relation = (KINASE, ACTS_ON, RECEPTOR)
+    h = History()
+    h.save(M1, "2025-03-01T08:00:00Z", HEAD + annotated("a", relation, contributor="Ann"))
+    h.save(M2, "2025-03-01T08:30:00Z", annotated("a", (KINASE, ACTS_ON, BINDING), contributor="Ann"))
+    h.save(M1, "2025-03-01T09:00:00Z", HEAD + annotated("a", relation, contributor="Ann") + triple(KINASE, ACTS_ON, f"<{RECEPTOR}>"))
+    h.save(M1, "2025-03-01T12:00:00Z", annotated("a", relation, contributor="Bob") + triple(BASE + M1, DC + "contributor", '"Eve"'))
+    b = h.build(spark)
+    got = sorted(map(tuple, effort.contributor_effort(b.steps, b.history).collect()))
+    assert got == [("Ann", 2, 2, 1, 30.0, 35.0), ("Bob", 1, 1, 1, 0.0, 5.0)]

@@ -36,7 +36,7 @@ def test_raw_dataset_round_trip(spark, data_root):
 def test_report_csv_round_trip(spark):
     ts = dt.datetime(2025, 3, 1, 12, 30, 5)
     # Made-up titles that stress CSV quoting.
-    titles = ['plain', 'with, comma', 'with "quotes"', 'line\nbreak', '  edge spaces  ', '', 'ünïcødé']
+    titles = ['plain', 'with, comma', 'with "quotes"', 'line\nbreak', '  edge spaces  ', '', 'ünïcødé', '\\N', '\\\\N', '\\']
     rows = [(f"m{i}", t, "blitz", None if i % 2 else "Homo sapiens", None if i == 3 else i, i + 1, 1, 0, 1, 1.5 * i,
              6.5, 10, 4, 2, 2, ts, ts) for i, t in enumerate(titles)]
     report = spark.createDataFrame(rows, sinks.REPORT_SCHEMA)
