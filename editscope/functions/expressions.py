@@ -24,6 +24,7 @@ BASE_IRI = "http://models.example.org/"
 TITLE_PREDICATE = "http://purl.org/dc/elements/1.1/title"
 CONTRIBUTOR_PREDICATE = "http://purl.org/dc/elements/1.1/contributor"
 STATE_PREDICATE = "http://vocab.example.org/terms/modelstate"
+EVIDENCE_PREDICATE = "http://vocab.example.org/terms/evidence"
 
 # ISO-8601 with seconds, an optional fraction of up to nine digits, and an offset with or without a colon.
 _ISO_TIME = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.(\d{1,9}))?(?:Z|([+-]\d\d)(?::?(\d\d))?)$"

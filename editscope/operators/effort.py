@@ -23,7 +23,7 @@ from editscope.functions.expressions import (
     wall_clock_micros,
     whole_days_between,
 )
-from editscope.operators.ranking import dense_row_number
+from editscope.operators.ranking import dense_row_number, running_total
 
 SESSION_GAPS_MIN = (30, 60)
 CAMPAIGN_GAPS_DAYS = (1, 7, 30)
@@ -87,6 +87,14 @@ def session_effort(saves: DataFrame, gaps_min: Sequence[int] = SESSION_GAPS_MIN,
     return per.select(*cols)
 
 
+def session_numbers(saves: DataFrame, gap_min: int, tz: str = "UTC") -> DataFrame:
+    """Each save with ``session_no``, the number of the work session it belongs to."""
+    gap = F.col("gap_us")
+    starts = (gap.isNull() | (gap > gap_min * _US_PER_MIN)).cast("bigint").alias("starts")
+    flagged = save_gaps(saves, tz).select("model_id", "ord", "commit_time", starts)
+    return running_total(flagged, ["ord"], "starts", ["model_id"], name="session_no").drop("starts")
+
+
 def sessionize(saves: DataFrame, gaps_min: Sequence[int] = SESSION_GAPS_MIN, tz: str = "UTC") -> DataFrame:
     """One row per model, gap and session: session_no, start, end and the number of saves."""
     g = save_gaps(saves, tz)

@@ -15,6 +15,8 @@ to the catalog's published figures where the model is listed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,14 +79,18 @@ def _graph_stats(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def causal_graph_stats(history: DataFrame, versions: DataFrame, catalog: DataFrame | None = None,
-                       base_iri: str = BASE_IRI) -> DataFrame:
+                       base_iri: str = BASE_IRI, causal: Sequence[str] | None = None) -> DataFrame:
+    """Graph figures per model; ``causal`` names the predicates that count as edges (default: all relations)."""
     latest = versions.groupBy("model_id").agg(F.max("ord").alias("ord"))
     cur = history.join(latest, ["model_id", "ord"], "left_semi")
     own = F.concat(F.lit(base_iri), F.col("model_id"), F.lit("/"))
     nodes = (cur.where((F.col("predicate") == RDF_TYPE) & F.col("subject").startswith(own))
              .select("model_id", F.col("subject").alias("node")).distinct())
     rel = cur.where((F.col("predicate") != RDF_TYPE) & ~F.col("obj_is_literal")).select(
-        "model_id", F.col("subject").alias("src"), F.col("object").alias("dst"))
+        "model_id", "predicate", F.col("subject").alias("src"), F.col("object").alias("dst"))
+    if causal is not None:
+        rel = rel.where(F.col("predicate").isin(*causal))
+    rel = rel.drop("predicate")
     edges = (rel.join(nodes.withColumnRenamed("node", "src"), ["model_id", "src"], "left_semi")
              .join(nodes.withColumnRenamed("node", "dst"), ["model_id", "dst"], "left_semi")
              .distinct())

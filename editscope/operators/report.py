@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,6 +115,24 @@ def coverage_counts(report: DataFrame) -> DataFrame:
     )
 
 
+def store_report(tables: dict[str, DataFrame], metrics: DataFrame, reported: DataFrame) -> DataFrame:
+    """Figures of a written store as rows of report, item, measure and value.
+
+    Row counts per table and per predicate, the cohort statistics, and the coverage of the catalog.
+    """
+    def long(df: DataFrame, name: str, item: str) -> DataFrame:
+        measures = [c for c in df.columns if c != item]
+        return df.select(F.col(item).alias("item"), *[F.col(c).cast("double").alias(c) for c in measures]).unpivot(
+            "item", measures, "measure", "value").select(F.lit(name).alias("report"), "item", "measure", "value")
+
+    rows = F.count(F.lit(1)).alias("rows")
+    parts = [long(table.agg(rows).withColumn("name", F.lit(name)), "tables", "name") for name, table in tables.items()]
+    parts += [long(tables["triples"].groupBy("predicate").agg(rows), "predicates", "predicate"),
+              long(cohort_summary(metrics), "cohorts", "cohort"),
+              long(coverage_counts(reported).withColumn("all", F.lit("all")), "coverage", "all")]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def explorer_filter(report: DataFrame, min_saves: int = 2, search: str | None = None,
                     pattern: str | None = None) -> DataFrame:
     """Rows with at least ``min_saves`` saves, optionally matching a title regex and a pattern."""

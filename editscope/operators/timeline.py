@@ -140,10 +140,10 @@ def blob_locations(saves: DataFrame, base: str = SOURCE_BASE) -> DataFrame:
     )
 
 
-def number_versions(usable: DataFrame) -> DataFrame:
-    """0-based ``version_id``, newest first; ties by sha, then model_id."""
+def number_versions(usable: DataFrame, first_id: int = 0) -> DataFrame:
+    """``version_id`` from ``first_id`` on, newest first; ties by sha, then model_id."""
     out = dense_row_number(usable, [F.col("commit_time").desc(), F.col("sha").asc(), F.col("model_id").asc()],
-                           name="version_id", base=0)
+                           name="version_id", base=first_id)
     return out.select("version_id", "model_id", "sha", "commit_time", "blob_oid")
 
 

@@ -35,16 +35,27 @@ class EditHistory:
     """
 
     def __init__(self, commit_log: DataFrame, blobs: DataFrame, catalog_entries: DataFrame | None = None,
-                 since=timeline.SINCE, tz: str = "UTC", checkpoint_parse: bool = True, catalog: DataFrame | None = None):
+                 since=timeline.SINCE, tz: str = "UTC", checkpoint_parse: bool = True, catalog: DataFrame | None = None,
+                 until: str | None = None):
         self.commit_log = commit_log
         self.blobs = blobs
         self.catalog_entries = catalog_entries
         self.since = since
         self.tz = tz
         self.checkpoint_parse = checkpoint_parse
+        self.until = until
         self._catalog = catalog
+        self._known: DataFrame | None = None
+        self._first_version_id = 0
         self._written_versions: DataFrame | None = None
 
+    def continued(self, known: DataFrame, first_version_id: int) -> EditHistory:
+        """The same history without the saves in ``known`` (sha, model_id), numbered from the given id."""
+        rest = EditHistory(self.commit_log, self.blobs, self.catalog_entries, self.since, self.tz, self.checkpoint_parse,
+                           self._catalog, self.until)
+        rest._known, rest._first_version_id = known, first_version_id
+        return rest
+
     # -- commit log ---------------------------------------------------------------------------------
     @cached_property
     def commits(self) -> DataFrame:
@@ -56,7 +67,12 @@ class EditHistory:
 
     @cached_property
     def saves(self) -> DataFrame:
-        return timeline.select_saves(log_src.valid_commits(self.commits), since=self.since)
+        saves = timeline.select_saves(log_src.valid_commits(self.commits), since=self.since)
+        if self.until is not None:
+            saves = saves.where(F.col("commit_time") < F.to_timestamp(F.lit(self.until)))
+        if self._known is not None:
+            saves = saves.join(self._known, ["sha", "model_id"], "left_anti").select(saves.columns)
+        return saves
 
     @cached_property
     def available(self) -> DataFrame:
@@ -95,7 +111,7 @@ class EditHistory:
 
     @cached_property
     def version_ids(self) -> DataFrame:
-        return timeline.number_versions(self.usable)
+        return timeline.number_versions(self.usable, self._first_version_id)
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -137,6 +153,17 @@ class EditHistory:
     def document_triples(self) -> DataFrame:
         return skolem.skolemized_triples(self.statements)
 
+    def statements_of(self, versions: DataFrame) -> DataFrame:
+        """The statements of the documents of some versions only."""
+        docs = self.parsed.join(versions.select("blob_oid"), "blob_oid", "left_semi")
+        return turtle.statement_rows(docs).repartition("blob_oid")
+
+    @cached_property
+    def latest_versions(self) -> DataFrame:
+        """Each model's version of greatest ordinal."""
+        last = F.max_by(F.struct("version_id", "blob_oid", "commit_time"), "ord")
+        return self.versions.groupBy("model_id").agg(F.max("ord").alias("ord"), last.alias("v")).select("model_id", "ord", "v.*")
+
     @cached_property
     def history(self) -> DataFrame:
         """Every triple row with its version's model, ordinal and time (the store over time)."""
@@ -250,7 +277,8 @@ class StoredHistory(EditHistory):
                  catalog: DataFrame | None = None):
         from editscope.sources.sinks import open_store
 
-        self.store = open_store(spark, root)
+        self.store = open_store(spark, root, ("versions", "triples", "models"))
+        self._raw_path = f"{root}/raw"
         super().__init__(None, None, catalog_entries, tz=tz, checkpoint_parse=False, catalog=catalog)
 
     @cached_property
@@ -272,7 +300,7 @@ class StoredHistory(EditHistory):
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.store["raw"]
+        return self.store["versions"].sparkSession.read.parquet(self._raw_path)
 
     @cached_property
     def history(self) -> DataFrame:

@@ -7,15 +7,18 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editscope.operators import annotations as ann
-from editscope.operators import approx, diff, effort, graph, report, timeline
+from editscope.operators import approx, collection, diff, effort, graph, lifespans, report, skolem, timeline
 from editscope.operators import catalog as cat
-from editscope.plans.history import EditHistory
+from editscope.plans.deliveries import deliver
+from editscope.plans.history import EditHistory, StoredHistory
 from editscope.session import ensure_checkpoint_dir, work_path
 from editscope.sources import blobs as blob_src
 from editscope.sources import catalog as catalog_src
@@ -196,6 +199,34 @@ def build_history_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.build_store(load_history(spark, data_dir), work_path(spark, "store"))
 
 
+def incremental_store_update(spark: SparkSession, data_dir: str, cut: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Build a store from the commits before ``cut``, then bring it up to date with the later ones."""
+    root = work_path(spark, "deliveries")
+    deliver(spark, root, 0, load_history(spark, data_dir, until=cut))
+    versions = deliver(spark, root, 1, load_history(spark, data_dir, since=cut))
+    return versions.select("model_id", "ord", "sha", "commit_time", "blob_oid", "n_triples", "triples_added", "triples_removed",
+                           (versions["came_with"] == 1).alias("is_new"))
+
+
+def store_queries_from_written_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the store with the catalog, open it anew and answer all reports from its tables."""
+    root = work_path(spark, "store")
+    history = load_history(spark, data_dir)
+    sinks.write_tables(history, root)
+    history.catalog.write.mode("overwrite").parquet(f"{root}/catalog")
+    catalog = spark.read.parquet(f"{root}/catalog")
+    stored = StoredHistory(spark, root, catalog=catalog)
+    return report.store_report(stored.store | {"catalog": catalog}, stored.curation_metrics, stored.report)
+
+
+def triple_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history with one row per triple and stay, written as a table and read back."""
+    h = load_history(spark, data_dir)
+    path = work_path(spark, "lifespans")
+    lifespans.triple_lifespans(h.steps, h.versions).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- annotations and models ---------------------------------------------------------------------------
 def own_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_history(spark, data_dir).own_annotations
@@ -282,6 +313,42 @@ def contributor_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     return effort.contributor_effort(h.steps, h.history)
 
 
+def session_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what each work session added lasted, was corrected at once, or was undone later."""
+    h = load_history(spark, data_dir)
+    return lifespans.session_yield(diff.triple_steps(h.history, fingerprint=True), h.versions)
+
+
+# -- the collection -----------------------------------------------------------------------------------
+def corpus_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models, production models and triples at each month's end, and the editing that led there."""
+    h = load_history(spark, data_dir)
+    return collection.corpus_growth(h.version_metrics(), ann.state_transitions(h.own_annotations, h.versions))
+
+
+def release_notes(spark: SparkSession, data_dir: str, old: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc),
+                  new: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """What changed in the collection between two release dates."""
+    h = load_history(spark, data_dir)
+    at_old, at_new = (collection.standing_at(h.versions, when) for when in (old, new))
+    triples = skolem.skolemized_triples(h.statements_of(at_old.unionByName(at_new)))
+    return collection.release_notes(h.versions, h.own_annotations, triples, at_old, at_new)
+
+
+def evidence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relations in each model's latest version that lack evidence, and annotations left behind."""
+    h = load_history(spark, data_dir)
+    latest = h.latest_versions.select("model_id", "blob_oid")
+    return collection.evidence_audit(latest.join(h.statements_of(latest), "blob_oid"))
+
+
+def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the published catalog and the edit history disagree."""
+    h = load_history(spark, data_dir)
+    seen = h.versions.groupBy("model_id").agg(F.max("commit_time").alias("last_seen"))
+    return collection.catalog_audit(seen.join(h.model_annotations, "model_id"), h.catalog)
+
+
 # -- reports ------------------------------------------------------------------------------------------
 def edit_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.edit_pattern(load_history(spark, data_dir).curation_metrics)
@@ -350,7 +417,9 @@ def approx_distinct_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def causal_graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     h = load_history(spark, data_dir)
-    return graph.causal_graph_stats(h.history, h.versions, h.catalog)
+    latest = h.latest_versions
+    current = latest.join(skolem.skolemized_triples(h.statements_of(latest)), "blob_oid")
+    return graph.causal_graph_stats(current, latest, h.catalog)
 
 
 # -- streaming ----------------------------------------------------------------------------------------

@@ -7,7 +7,7 @@ uses a fixed schema, so a round trip returns the same rows and types.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,14 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
+def write_tables(history, root: str) -> DataFrame:
+    """Write the versions, triples and models tables under ``root``; return the versions read back."""
+    versions = history.write_versions(os.path.join(root, "versions"))
+    write_counted(history.triples, os.path.join(root, "triples"), sort_by="version_id")
+    history.model_rollup().write.mode("overwrite").parquet(os.path.join(root, "models"))
+    return versions
+
+
 def build_store(history, root: str) -> DataFrame:
     """Write the raw statements and the versions, triples and models tables under ``root``.
 
@@ -60,10 +68,8 @@ def build_store(history, root: str) -> DataFrame:
     """
     spark = history.raw.sparkSession
     n_raw = write_raw(history.raw, os.path.join(root, "raw"))
-    versions = history.write_versions(os.path.join(root, "versions"))
+    versions = write_tables(history, root)
     history.rejected_documents.write.mode("overwrite").parquet(os.path.join(root, "rejected_documents"))
-    write_counted(history.triples, os.path.join(root, "triples"), sort_by="version_id")
-    history.model_rollup().write.mode("overwrite").parquet(os.path.join(root, "models"))
     k = F.lit(1).alias("k")
     n_saves = history.saves.agg(k, F.count(F.lit(1)).alias("n_saves"))
     from editscope.operators.timeline import missing_blobs
@@ -76,13 +82,13 @@ def build_store(history, root: str) -> DataFrame:
                         ("n_saves", "n_unavailable", "n_rejected", "n_versions", "n_models", "n_raw_triples")])
 
 
-def open_store(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The persisted tables, registered as temporary views for SQL."""
-    tables = {}
-    for name in ("raw", "versions", "triples", "models"):
-        df = spark.read.parquet(os.path.join(root, name))
-        df.createOrReplaceTempView(name)
-        tables[name] = df
+def open_store(spark: SparkSession, root: str, names: Sequence[str] = ("raw", "versions", "triples", "models"),
+               view_prefix: str | None = None) -> dict[str, DataFrame]:
+    """The persisted tables; with ``view_prefix``, also registered as temporary views of prefixed names."""
+    tables = {name: spark.read.parquet(os.path.join(root, name)) for name in names}
+    if view_prefix is not None:
+        for name, table in tables.items():
+            table.createOrReplaceTempView(view_prefix + name)
     return tables
 
 

@@ -78,11 +78,11 @@ def test_build_store_counts_reconcile(spark, data_root):
         root = os.path.join(_scratch(), "store")
         c = sinks.build_store(h, root).collect()[0]
         assert c.n_saves == c.n_unavailable + c.n_rejected + c.n_versions
-        store = sinks.open_store(spark, root)
+        store = sinks.open_store(spark, root, view_prefix="store_")
         assert store["raw"].count() == c.n_raw_triples
         assert _rows(store["versions"]) == _rows(h.version_metrics())
         assert _rows(store["models"]) == _rows(h.model_rollup())
-        assert spark.sql("select count(*) from triples").collect()[0][0] == h.triples.count()
+        assert spark.sql("select count(*) from store_triples").collect()[0][0] == h.triples.count()
         assert store["raw"].agg(F.min("version_id")).collect()[0][0] == 0
 
 
