@@ -12,11 +12,9 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        # A file stream watches a folder; a one-file glob over its parent reads just that file.
-        folder, name = os.path.split(path)
-        return reader.option("basePath", folder).parquet(os.path.join(folder, name[:-1] + "[" + name[-1] + "]"))
-    return reader.parquet(path)
+    # A file stream watches a folder.  Written as a pattern, the path may name a single file as well.
+    folder, name = os.path.split(path.rstrip("/"))
+    return reader.option("basePath", folder).parquet(os.path.join(folder, f"{name[:-1]}[{name[-1]}]"))
 
 
 def run_until_caught_up(writer, checkpoint: str):
