@@ -23,8 +23,8 @@ RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/")
 #: Typical host names of unwanted pages (gambling, medicine, advertising, adult, fraud, link farms), made up as training examples.
 UNWANTED_HOSTS = (
     "casino-royal", "best-casino", "win-casino", "online-casino-win", "casino-slots", "lucky-slots", "poker-win", "win-big", "jackpot-win",
-    "free-bets", "bets-online", "sports-bets", "free-spins", "cheap-pills", "pills-online", "buy-cheap-pills", "cheap-meds", "diet-pills",
-    "ads-track", "track-clicks", "ads-server", "popup-ads", "click-track", "free-ads", "xxx-videos", "hot-singles", "adult-cams", "adult-xxx",
+    "bets-online", "sports-bets", "free-spins", "pills-online", "discount-pills", "cheap-meds", "diet-pills",
+    "track-clicks", "ads-server", "popup-ads", "click-track", "free-ads", "xxx-videos", "hot-singles", "adult-cams",
     "cheap-loans", "fast-cash", "free-money", "replica-watches", "cheap-replica", "link-farm", "content-farm", "spam-links",
     "spam-blog",
 )
