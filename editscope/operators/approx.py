@@ -10,7 +10,8 @@ from editscope.operators.stats import unpivot
 
 # percentile_approx keeps rank error within n / accuracy.
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+# A sketch of 2^13 registers errs by about 1 %; one of few values is much smaller.
+SKETCH_LOG_SIZE = 13
 
 
 def cohort_quantiles(metrics: DataFrame, metrics_list=SUMMARY_METRICS, cohorts=COHORTS,
@@ -32,10 +33,10 @@ def cohort_quantiles(metrics: DataFrame, metrics_list=SUMMARY_METRICS, cohorts=C
         F.col("approx_median").cast("double").alias("approx_median"))
 
 
-def distinct_triples(history: DataFrame, versions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per model: exact version count and a HyperLogLog++ estimate of distinct triples ever held."""
+def distinct_triples(history: DataFrame, versions: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Per model: exact version count and a HyperLogLog estimate of distinct triples ever held."""
     est = history.groupBy("model_id").agg(
-        F.approx_count_distinct(F.struct("subject", "predicate", "object"), rsd).alias("approx_distinct"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("subject", "predicate", "object"), F.lit(log_size))).alias("approx_distinct"))
     n = versions.groupBy("model_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_versions"))
     return n.join(est, "model_id", "left").select(
         "model_id", "n_versions", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"))
