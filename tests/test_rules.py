@@ -351,6 +351,17 @@ def test_causal_graph_stats(spark):
     assert (r.latest_ord, r.n_individuals, r.n_activities, r.n_edges, r.n_scc, r.longest_path) == (2, 5, 4, 5, 3, 2)
 
 
+def test_only_causal_relations_lengthen_the_path(spark):
+    from editscope.operators.graph import causal_graph_stats
+
+    h = History()
+    h.save(M1, "2025-01-01T10:00:00Z", "".join(triple(n, RDF_TYPE, f"<{EX}Class>") for n in (KINASE, RECEPTOR, BINDING))
+           + triple(KINASE, EX + "causes", f"<{RECEPTOR}>") + triple(RECEPTOR, EX + "has_output", f"<{BINDING}>"))
+    b = h.build(spark)
+    paths = [causal_graph_stats(b.history, b.versions, causal=c).first().longest_path for c in (None, [EX + "causes"])]
+    assert paths == [2, 1]
+
+
 def test_running_total_matches_window(spark):
     from pyspark.sql import Window
 
