@@ -10,6 +10,8 @@ holders.
 from __future__ import annotations
 
 import math
+import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,14 +30,17 @@ SEEN_SCHEMA = f"{CHUNK} int, {PART} int, {SEEN} binary"
 _U64 = np.uint64
 
 
-def with_chunks(documents: DataFrame, id_col: str, text_col: str, chunk_bytes: int) -> tuple[DataFrame, int]:
+def with_chunks(documents: DataFrame, id_col: str, text_col: str, chunk_bytes: int, row_col: str | None = None) -> tuple[DataFrame, int]:
     """Add the chunk number of each row, and count the chunks.
 
-    Rows without an id go first.  There are at least as many chunks as shuffle partitions.
+    Rows without an id go first.  There are at least as many chunks as shuffle partitions.  Rows
+    that share an id share a chunk, unless ``row_col`` numbers them.
     """
     row_id = F.coalesce(F.col(id_col).cast("double"), F.lit(float("-inf")))
     size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     wanted = max(math.ceil(size / chunk_bytes), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if row_col:
+        return _with_row_chunks(documents, id_col, row_col, wanted)
     ids = documents.select(row_id.alias("v")).where(F.col("v") > float("-inf"))
     cuts = sorted(set(ids.approxQuantile("v", [i / wanted for i in range(1, wanted)], 0.1 / wanted)))
     marked = documents.withColumn("__id", row_id)
@@ -45,6 +50,23 @@ def with_chunks(documents: DataFrame, id_col: str, text_col: str, chunk_bytes: i
     return cutter.transform(marked).withColumn(CHUNK, F.col("__cut").cast("int")).drop("__id", "__cut"), len(cuts) + 1
 
 
+def _with_row_chunks(documents: DataFrame, id_col: str, row_col: str, wanted: int) -> tuple[DataFrame, int]:
+    """Chunks by ranges of the id, where an id that fills several ranges has its rows dealt among them."""
+    value = F.coalesce(F.col(id_col).cast("double"), F.lit(-sys.float_info.max))
+    marked = documents.withColumn("__id", value)
+    found = Counter(marked.approxQuantile("__id", [i / wanted for i in range(1, wanted)], 0.1 / wanted))
+    if not found:
+        return marked.withColumn(CHUNK, F.lit(0)).drop("__id"), 1
+    ids = sorted(found)
+    by_id = Bucketizer(splits=[float("-inf"), *ids, float("inf")], inputCol="__id", outputCol="__range")
+    # A range begins with its smallest id: that id's rows take the first half of the range, all others its middle.
+    share = F.pmod(F.xxhash64(row_col), F.lit(1 << 20)) / float(1 << 21)
+    placed = by_id.transform(marked).withColumn("__place", F.col("__range") + F.when(F.col("__id").isin([v for v in ids if found[v] > 1]), share).otherwise(0.5))
+    cuts = [k + j / (2 * found[v]) for k, v in enumerate(ids, 1) for j in range(found[v])]
+    cutter = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="__place", outputCol="__cut")
+    return cutter.transform(placed).withColumn(CHUNK, F.col("__cut").cast("int")).drop("__id", "__range", "__place", "__cut"), len(cuts) + 1
+
+
 def part_bounds(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each part begins in sorted keys; a part is an equal share of the key range."""
     return np.searchsorted(keys >> _U64(32), (np.arange(parts + 1, dtype=np.uint64) << _U64(32)) // _U64(parts))
@@ -127,13 +149,16 @@ class Grouped:
         return self.documents > self.spread(self.first)
 
 
-def id_ranks(ids: pa.ChunkedArray) -> np.ndarray:
-    """Rank of each row's id in its chunk; rows without an id rank first, equal ids alike."""
+def id_ranks(ids: pa.ChunkedArray, rows: pa.ChunkedArray | None = None) -> np.ndarray:
+    """Rank of each row's id in its chunk; rows without an id rank first, equal ids alike or by their row numbers."""
     values = ids.cast(pa.int64())
     present = values.is_valid().to_numpy(zero_copy_only=False) if isinstance(values, pa.Array) else \
         np.concatenate([c.is_valid().to_numpy(zero_copy_only=False) for c in values.chunks] or [np.zeros(0, bool)])
     numbers = np.unique(values.fill_null(0).to_numpy(), return_inverse=True)[1] + 1
-    return np.where(present, numbers, 0)
+    ranks = np.where(present, numbers, 0)
+    if rows is not None:
+        ranks[np.lexsort((rows.to_numpy(), ranks))] = np.arange(len(ranks))
+    return ranks
 
 
 def arrow_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:

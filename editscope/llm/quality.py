@@ -65,10 +65,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                   training_rows: int = TRAINING_ROWS) -> DataFrame:
+                   training_rows: int = TRAINING_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score every document between 0 and 1; higher means that label 1 is likelier.
 
-    Returns the id and ``score``, one row per document.  The trees learn from the documents that
+    Returns the id, the columns named in ``keep`` and ``score``, one row per document.  The trees learn from the documents that
     ``labels`` names by id with 0 or 1; other and missing labels are ignored, and an id with
     several labels counts once for each.  Null and empty texts get a score like any other; without
     usable labels, every score is the same.
@@ -89,7 +89,19 @@ def quality_scores(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
             stats = batch["stats"].flatten().to_numpy().reshape(-1, width)
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(shared.value.scores(stats))], [id_col, "score"])
 
-    return measured.mapInArrow(score, f"`{id_col}` {id_type}, score double")
+    if not keep:
+        return measured.mapInArrow(score, f"`{id_col}` {id_type}, score double")
+
+    # Measuring once more costs less than storing whole rows or joining scores to them.
+    carried = list(dict.fromkeys((id_col, *keep)))
+
+    def measure_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stats = statistics(batch[text_col]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in carried), pa.array(shared.value.scores(stats))], [*carried, "score"])
+
+    schema = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in carried)
+    return documents.select(*dict.fromkeys((*carried, text_col))).mapInArrow(measure_and_score, f"{schema}, score double")
 
 
 def is_held_out(folds: int, fold: int, id_col: str = "doc_id") -> Column:
@@ -97,9 +109,9 @@ def is_held_out(folds: int, fold: int, id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string")) % folds == fold
 
 
-def scored_documents(spark: SparkSession, data_dir: str, documents: DataFrame | None = None) -> DataFrame:
+def scored_documents(spark: SparkSession, data_dir: str, documents: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Quality of every document, learned from the labels outside the held-out fifth."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet") if documents is None else documents
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out(5, 0))
-    scores = quality_scores(documents, labels)
-    return scores.select("doc_id", is_held_out(5, 0).alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+    scores = quality_scores(documents, labels, keep=keep)
+    return scores.select("doc_id", *keep, is_held_out(5, 0).alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))

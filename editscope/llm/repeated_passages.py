@@ -48,7 +48,7 @@ def _kept_text(block: tk.Block, found: tk.Words, kept: np.ndarray) -> pa.Array:
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text",
-                             keep: tuple[str, ...] = (), chunk_bytes: int = ck.CHUNK_BYTES) -> DataFrame:
+                             keep: tuple[str, ...] = (), chunk_bytes: int = ck.CHUNK_BYTES, row_col: str | None = None) -> DataFrame:
     """Remove each word covered by a window that also starts in a document with a smaller id.
 
     Returns one row per input row: the id, the columns named in ``keep``, ``n_words``,
@@ -56,20 +56,25 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, id_col: str
     ``kept_text`` (remaining words joined by one space).  Words are runs without ASCII white
     space, compared as they are.  A null text has no words and gives an empty ``kept_text``.
     Texts shorter than a window lose nothing.  Rows that share an id count as one document:
-    they do not remove words from each other.  Rows without an id precede all others.
+    they do not remove words from each other.  Rows without an id precede all others.  With
+    ``row_col``, a number that differs for every row and stays the same when the input is read
+    again, such rows are documents of their own, one before the other.
     """
     carried = [c for c in dict.fromkeys((id_col, *keep)) if c != text_col] + ([text_col] if text_col in keep else [])
-    narrow = documents.select(*dict.fromkeys((*carried, text_col)))
-    chunked, parts = ck.with_chunks(narrow, id_col, text_col, chunk_bytes)
+    narrow = documents.select(*dict.fromkeys((*carried, *([row_col] if row_col else []), text_col)))
+    chunked, parts = ck.with_chunks(narrow, id_col, text_col, chunk_bytes, row_col)
     schema = ", ".join([*(f"`{c}` {narrow.schema[c].dataType.simpleString()}" for c in carried), "n_words long", "n_removed long",
                         "removed array<struct<start: long, end: long>>", "kept_text string"])
 
+    def ranks(table: pa.Table) -> np.ndarray:
+        return ck.id_ranks(table[id_col], table[row_col] if row_col else None)
+
     def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        _, grouped = _scan(table, text_col, ck.id_ranks(table[id_col]), window)
+        _, grouped = _scan(table, text_col, ranks(table), window)
         return ck.keys_table(key[0].as_py(), grouped.keys, parts)
 
     def cut(table: pa.Table, seen: pa.Table) -> pa.Table:
-        scanned, grouped = _scan(table, text_col, ck.id_ranks(table[id_col]), window)
+        scanned, grouped = _scan(table, text_col, ranks(table), window)
         repeated = grouped.in_smaller_document() | grouped.spread(ck.seen_bits(seen, grouped.keys, parts))
         out, at = [], 0
         for block, found, starts in scanned:
