@@ -89,8 +89,8 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the tokens of every document in training sequences; see ``packing.token_pieces``."""
-    return pack(token_pieces(docs, default_tokenizer(), END_OF_DOCUMENT, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    """Place the tokens of every document in training sequences, token ids included; see ``packing.token_pieces``."""
+    return pack(token_pieces(docs, default_tokenizer(), END_OF_DOCUMENT, SEQUENCE_TOKENS, with_ids=True), SEQUENCE_TOKENS)
 
 
 STAGES = [
