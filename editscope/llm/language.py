@@ -11,11 +11,12 @@ of code lengths and shared with the tasks that score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from editscope.session import ensure_checkpoint_dir
 
 #: Longest context in bytes.
 ORDER = 3
-#: Most context-and-byte pairs of all languages together that the model keeps, the commonest first.
-MODEL_GRAMS = 1 << 19
+#: Context-and-byte pairs times languages that are shared with the tasks at once.
+PART_VALUES = 1 << 21
 UNKNOWN = "und"
 
 _LINE_FEED = 0x0A
@@ -120,56 +121,95 @@ class CodeLengths:
         return np.concatenate(out)
 
 
-def learn(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", model_grams: int = MODEL_GRAMS) -> CodeLengths | None:
-    """Count contexts over all texts that have a language; None if there are none.
-
-    Languages are compared by relative frequency, so a rare one keeps as fine a tree as a common one.
-    """
+def _counted(documents: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """How often each language has each gram, over all texts that have a language."""
     ensure_checkpoint_dir(documents.sparkSession)
-    counted = documents.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text <> ''") \
+    return documents.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text <> ''") \
         .mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    shares = counted.join(F.broadcast(totals), "lang").withColumn("rarity", F.ceil(-F.log2(F.col("n") / F.col("total"))))
-    kept, deepest = 0, -1
-    for rarity, n in sorted(map(tuple, shares.groupBy("rarity").count().collect())):
-        if kept and kept + n > model_grams:
-            break
-        kept, deepest = kept + n, rarity
-    table = shares.where(F.col("rarity") <= deepest).select("lang", "gram", "n").toArrow()
+
+
+def _code_lengths(counted: DataFrame) -> CodeLengths | None:
+    table = counted.toArrow()
     if not len(table):
         return None
     languages, lang = np.unique(table["lang"].to_numpy().astype(str), return_inverse=True)
     return CodeLengths(languages.tolist(), lang, table["gram"].to_numpy(), table["n"].to_numpy())
 
 
-def identify_languages(documents: DataFrame, model: CodeLengths | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def learn(documents: DataFrame, text_col: str = "text", lang_col: str = "lang") -> CodeLengths | None:
+    """The model of all languages at once, from all texts that have a language; None if there are none."""
+    return _code_lengths(_counted(documents, text_col, lang_col))
+
+
+def learn_in_parts(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", part_values: int = PART_VALUES) -> Iterator[CodeLengths]:
+    """The same model as parts of some languages each, in the order of their names.
+
+    No gram is left out.  Languages do not share counts, so parts give the code lengths of the
+    whole.  A part with more than ``part_values`` numbers has one language, which has to fit in a
+    task's memory.
+    """
+    counted = _counted(documents, text_col, lang_col)
+    parts: list[list[str]] = []
+    held = 0
+    for lang, n in sorted(map(tuple, counted.groupBy("lang").count().collect())):
+        if not parts or (held + n) * (len(parts[-1]) + 1) > part_values:
+            parts.append([])
+            held = 0
+        parts[-1].append(lang)
+        held += n
+    for languages in parts:
+        yield _code_lengths(counted.where(F.col("lang").isin(languages)))
+
+
+def identify_languages(documents: DataFrame, model: CodeLengths | Iterable[CodeLengths] | None, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
     """Return each document's id, its likeliest language ``lang_pred`` and that language's probability ``score``.
 
+    ``model`` is whole or in parts; with parts, documents are gone through once for each.
     Texts that are null or have no letter get ``und`` and 0, as does every text without a model.
     Equal code lengths go to the first language by name.
     """
     id_type = documents.schema[id_col].dataType.simpleString()
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
+    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    out = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), letters.alias("letters"), F.lit(UNKNOWN).alias("lang_pred"),
+                           F.lit(float("inf")).alias("bits"), F.lit(0.0).alias("mass"))
+    parts = iter([] if model is None else [model] if isinstance(model, CodeLengths) else model)
+    part = next(parts, None)
+    while part is not None:
+        following = next(parts, None)
+        carried = ["id"] if following is None else ["id", "text", "letters"]
+        schema = f"id {id_type}, " + "text string, letters boolean, " * (following is not None) + "lang_pred string, bits double, mass double"
+        out = out.mapInArrow(_identifier(documents.sparkSession.sparkContext.broadcast(part), carried), schema)
+        if following is not None:  # one part at a time in a task's memory
+            ensure_checkpoint_dir(documents.sparkSession)
+            out = out.checkpoint()
+        part = following
+    return out.select(F.col("id").alias(id_col), "lang_pred", F.when(F.col("mass") > 0, 1 / F.col("mass")).otherwise(0.0).alias("score"))
+
+
+def _identifier(shared: Broadcast[CodeLengths], carried: list[str]):
+    """Update the best language, its code length, and all languages' likelihood as a multiple of the best one's."""
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             usable = batch["letters"].to_numpy(zero_copy_only=False)
-            names, scores = np.full(len(usable), UNKNOWN, dtype=object), np.zeros(len(usable))
-            if model is not None and usable.any():
+            names = np.array(batch["lang_pred"].to_pylist(), dtype=object)
+            least, mass = batch["bits"].to_numpy().copy(), batch["mass"].to_numpy().copy()
+            if usable.any():
                 bits = model.texts(batch.filter(batch["letters"])["text"])
-                best = bits.argmin(axis=1)
-                names[usable] = np.array(model.languages, dtype=object)[best]
-                scores[usable] = 1 / np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(names, pa.string()), pa.array(scores)], [id_col, "lang_pred", "score"])
+                before, low = least[usable], bits.min(axis=1)
+                now = np.minimum(before, low)
+                mass[usable] = mass[usable] * np.exp2(np.maximum(now - before, -1000)) + np.exp2(np.maximum(now[:, None] - bits, -1000)).sum(axis=1)
+                names[usable] = np.where(low < before, np.array(model.languages, dtype=object)[bits.argmin(axis=1)], names[usable])
+                least[usable] = now
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in carried), pa.array(names, pa.string()), pa.array(least), pa.array(mass)],
+                                             [*carried, "lang_pred", "bits", "mass"])
 
-    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), letters.alias("letters")) \
-        .mapInArrow(identify, f"`{id_col}` {id_type}, lang_pred string, score double")
+    return identify
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the languages outside the held-out third."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = identify_languages(documents, learn(documents.where(~is_held_out(3, 1))))
+    found = identify_languages(documents, learn_in_parts(documents.where(~is_held_out(3, 1))))
     return found.select("doc_id", is_held_out(3, 1).alias("held_out"), "lang_pred", "score")

@@ -63,7 +63,16 @@ def test_odd_rows(spark):
     assert {r.lang_pred for r in language.identify_languages(documents, nothing).collect()} == {"und"}
 
 
-def test_rare_grams_go_first(spark):
-    rows = [("a", "xyxyxyxyxyxyxyxy q"), ("b", "uv")]
-    model = language.learn(spark.createDataFrame(rows, "lang string, text string"), model_grams=4)
-    assert model.languages == ["a", "b"] and len(model.known[-1]) <= 6
+def test_parts_keep_every_gram(spark):
+    # Made-up sentences in three languages.
+    training = {"en": "the cat sat on the mat", "fr": "le chat est là", "de": "die Katze schläft"}
+    rows = spark.createDataFrame(list(training.items()), "lang string, text string")
+    parts = list(language.learn_in_parts(rows, part_values=4))
+    assert [p.languages for p in parts] == [["de"], ["en"], ["fr"]]
+    for part in parts:
+        text = training[part.languages[0]]
+        assert np.allclose(part.texts(pa.array([text])), expected_bits([text], text), atol=1e-3)
+    documents = spark.createDataFrame(enumerate([*training.values(), "qqq", "12", None]), "doc_id long, text string")
+    whole, split = (sorted(map(tuple, language.identify_languages(documents, m).collect())) for m in (language.learn(rows), parts))
+    assert [r[:2] for r in whole] == [r[:2] for r in split]
+    assert np.allclose([r[2] for r in whole], [r[2] for r in split])
