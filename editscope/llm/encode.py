@@ -18,14 +18,16 @@ class Encoder:
     """Encode with ``tokenizers``; plain Latin texts go through the equivalent, faster rank file.
 
     The rank file is the one with the same name and the ending ``.tiktoken``; without it,
-    every text takes the slower way.  Ids are the same either way.
+    every text takes the slower way.  Ids are the same either way.  Texts that quote one of the
+    vocabulary's added tokens, such as an end marker, get that token's id and take the slower way.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.exact = Tokenizer.from_file(path)
-        self.exact.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.exact.get_added_tokens_decoder().values()]
+        self.slow = re.compile("|".join([_OTHER.pattern, *added]))
         ranks = os.path.splitext(path)[0] + ".tiktoken"
         self.fast = None
         if os.path.exists(ranks):
@@ -38,7 +40,7 @@ class Encoder:
             self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
     def __call__(self, text: str) -> np.ndarray:
-        if self.fast is not None and not _OTHER.search(text):
+        if self.fast is not None and not self.slow.search(text):
             return self.fast.encode_to_numpy(text, disallowed_special=())
         return np.array(self.exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 

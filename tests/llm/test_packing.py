@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from editscope.llm.encode import default_tokenizer, encoder
 from editscope.llm.packing import Places, pack, plan, token_pieces
@@ -77,3 +78,13 @@ def test_empty_table(spark):
 def test_fast_path_gives_the_same_ids(text):
     encode = encoder(default_tokenizer())
     assert encode(text).tolist() == encode.exact.encode(text, add_special_tokens=False).ids
+
+
+def test_quoted_end_marker():
+    """An added token in a text has its own id, as with the plain tokenizer."""
+    plain = Tokenizer.from_file(default_tokenizer())
+    encode = encoder(default_tokenizer())
+    # Made-up texts that quote the marker.
+    for text in ("one <|endoftext|> two", "<|endoftext|>", "日本 <|endoftext|>", "<|endoftext| >"):
+        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert encode("<|endoftext|>").tolist() == [plain.token_to_id("<|endoftext|>")]
