@@ -150,13 +150,16 @@ def _link(shingle: int, similarity: Fraction):
         codes = np.split(codes, np.cumsum([len(sets[k]) for k in first])[:-1])
         bits = np.frombuffer(b"".join(table["bits"].take(pa.array(first)).to_pylist()), dtype=np.uint64).reshape(len(nodes), BITS, -1)
         held = np.zeros(len(values), dtype=bool)
-        pivots, low, block, high = (table[c].to_numpy() for c in ("pivot", "low", "block", "high"))
+        buckets = table["buckets"].combine_chunks()
+        member = np.repeat(place, buckets.value_lengths().to_numpy())
+        pivots, block = (buckets.flatten().field(k).to_numpy() for k in range(2))
+        low, high = (table[c][0].as_py() for c in ("low", "high"))
         order = np.argsort(pivots, kind="stable")
         links = _Links(similarity)
         found: list[tuple[int, int]] = []
         for rows in np.split(order, np.flatnonzero(np.diff(pivots[order])) + 1):
-            left = np.unique(place[rows[block[rows] == low[rows]]])
-            right = np.unique(place[rows[block[rows] == high[rows]]]) if low[rows[0]] != high[rows[0]] else left
+            left = np.unique(member[rows[block[rows] == low]])
+            right = np.unique(member[rows[block[rows] == high]]) if low != high else left
             members = left if right is left else np.r_[left, right]
             local = np.arange(len(members))
             part = local[:len(left)]
@@ -200,6 +203,8 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, shingle: int
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("node", "pivot", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                 F.when(one_task, F.pmod(F.xxhash64("pivot"), F.lit(tasks)) - tasks).otherwise(F.col("pivot")).alias("task"))
+    # A text goes to a task once, with all its buckets there.
+    places = places.repartition("node").groupBy("node", "task", "low", "high").agg(F.collect_list(F.struct("pivot", "block")).alias("buckets"))
     wanted = classes.select("node", "first_id", "set1", "set2", "bits").join(members.select("node").distinct(), "node")
     with_text = wanted.join(texts, F.col("first_id").eqNullSafe(F.col("id"))).drop("id", "first_id")
     links = places.join(with_text, "node").groupBy("task", "low", "high").applyInArrow(_link(shingle, limit), "a long, b long")
