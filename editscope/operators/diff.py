@@ -66,6 +66,37 @@ def triple_steps(history: DataFrame, model: str = "model_id", fingerprint: bool
     return sides.groupBy(model, *names, "ord").agg(*sums)
 
 
+def triple_sets(triples: DataFrame, doc_key: str = "blob_oid") -> DataFrame:
+    """Per document: its rows ``n_rows``, and ``keys``, the hashes of its distinct triples.
+
+    Two triples of the compared documents share a 64-bit hash with negligible probability.
+    """
+    return triples.groupBy(doc_key).agg(F.count(F.lit(1)).alias("n_rows"), F.collect_set(F.xxhash64(*TRIPLE)).alias("keys"))
+
+
+def neighbour_counts(versions: DataFrame, sets: DataFrame, model: str = "model_id", doc_key: str = "blob_oid") -> DataFrame:
+    """The columns of :func:`version_counts`, from comparing each version's document with the one before.
+
+    A document travels as one row of hashes, however many versions use it.  A version that brings
+    back the same document as the one before it sends none.
+    """
+    steps = versions.select(model, "ord", F.col(doc_key).alias("doc"))
+    pairs = steps.join(steps.select(model, (F.col("ord") + 1).alias("ord"), F.col("doc").alias("prev_doc")), [model, "ord"], "left")
+    sized = sets.select(F.col(doc_key).alias("doc"), "n_rows", F.size("keys").alias("n_set"), "keys")
+    same = F.col("doc").eqNullSafe(F.col("prev_doc"))
+    own = pairs.join(sized, "doc", "left").select(model, "ord", "n_rows", "n_set", same.alias("same"),
+                                                  F.when(~same, F.col("prev_doc")).alias("prev_doc"), F.when(~same, F.col("keys")).alias("keys"))
+    earlier = own.join(sized.toDF("prev_doc", "prev_rows", "prev_set", "prev_keys"), "prev_doc", "left")
+    none = F.lit(0)
+    n_set, n_rows = (F.coalesce(c, none) for c in ("n_set", "n_rows"))
+    prev_set, prev_rows = (F.when(F.col("same"), now).otherwise(F.coalesce(then, none)) for now, then in ((n_set, "prev_set"), (n_rows, "prev_rows")))
+    new = F.size(F.array_except("keys", F.coalesce("prev_keys", F.array().cast("array<bigint>"))))
+    n_added = F.when(F.col("same") | F.col("keys").isNull(), none).otherwise(new)
+    counted = earlier.select(model, "ord", n_set.alias("n_set"), n_rows.alias("n_rows"), n_added.alias("n_added"), prev_set.alias("prev_set"), prev_rows.alias("prev_rows"))
+    # What both have is n_set - n_added.
+    return counted.withColumn("n_removed", F.col("prev_set") - F.col("n_set") + F.col("n_added"))
+
+
 _ADDED = "copies > 0 and prev_copies = 0"
 _REMOVED = "copies = 0 and prev_copies > 0"
 

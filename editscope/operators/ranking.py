@@ -74,6 +74,25 @@ def dense_row_number(
     return out.withColumn(name, pos.cast("bigint")).drop(_PID, _LOCAL, _FIRST, _OFFSET)
 
 
+def bucketed_total(df: DataFrame, bucket: Column, order: Sequence[str | Column], partition_by: Sequence[str] = (),
+                   weight: str | None = None, name: str = "row_no", base: int = 0, descending: bool = False) -> DataFrame:
+    """Add ``name``: the rows of the group up to and including this one, or the sum of their ``weight``, plus ``base``.
+
+    For rows whose order follows a ``bucket`` of bounded size, such as the hour of a time: buckets rise
+    with ``order``, or fall if ``descending``.  Each bucket is sorted on its own, and starts from what the
+    buckets before it hold in all.  Nothing is sampled or written, so the same rows always get the
+    same numbers.
+    """
+    marked = df.withColumn(_PID, bucket)
+    group = [*partition_by, _PID]
+    one = F.lit(1) if weight is None else F.col(weight)
+    before = Window.partitionBy(*partition_by).orderBy(F.desc(_PID) if descending else F.asc(_PID)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = marked.groupBy(*group).agg(F.sum(one).alias(_COUNT)).select(*group, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+    within = Window.partitionBy(*group).orderBy(*_sort_exprs(order)).rowsBetween(Window.unboundedPreceding, 0)
+    total = marked.withColumn(_LOCAL, F.sum(one).over(within)).join(offsets, group)
+    return total.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(base)).cast("bigint")).drop(_PID, _LOCAL, _OFFSET)
+
+
 def running_total(
     df: DataFrame,
     order: Sequence[str | Column],

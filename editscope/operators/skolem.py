@@ -7,7 +7,7 @@ stored document, before documents fan out to the versions that use them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editscope.functions.expressions import (
@@ -55,17 +55,21 @@ def skolem_rewrite(statements: DataFrame, doc_key: str = "blob_oid") -> DataFram
     )
 
 
-def skolemized_triples(statements: DataFrame, doc_key: str = "blob_oid") -> DataFrame:
-    """All statements with blank subjects replaced, kept as a bag.
+def skolemized_triples(statements: DataFrame, scattered: DataFrame, doc_key: str = "blob_oid") -> DataFrame:
+    """All triples of the documents with blank subjects replaced, kept as a bag.
 
-    One window over (document, subject kind, subject) computes the key parts, so
-    the statements are produced once; rows of a document already sit in one task
-    when the input is clustered by document, and then the window needs no exchange.
+    ``statements`` has an array of ``triples`` per statement, from documents where no other statement
+    adds to a blank node: its id follows from the statement alone, and nothing is brought together.
+    ``scattered`` has the rows of the other documents.
     """
-    node = Window.partitionBy(doc_key, "subj_is_bnode", "subj")
-    src, prop, tgt = (_key_part(p).over(node) for p in KEY_PREDICATES)
-    subject = F.when(F.col("subj_is_bnode"), skolem_id(src, prop, tgt)).otherwise(F.col("subj"))
-    return statements.select(
-        doc_key, subject.alias("subject"), F.col("pred").alias("predicate"), F.col("obj").alias("object"),
-        "obj_is_literal",
-    )
+    def greatest(predicate: str) -> Column:
+        return F.array_max(F.transform(F.filter("triples", lambda t: t["pred"] == predicate), lambda t: t["obj"]))
+
+    node = F.when(F.col("triples")[0]["subj_is_bnode"], skolem_id(*map(greatest, KEY_PREDICATES)))
+    # No statement is without triples.  The outer form keeps Spark from testing for it, which would build the array once more for each use.
+    rows = statements.select(doc_key, node.alias("node"), F.inline_outer("triples"))
+    triple = [F.col("pred").alias("predicate"), F.col("obj").alias("object"), "obj_is_literal"]
+    joined = Window.partitionBy(doc_key, "subj_is_bnode", "subj")
+    shared = F.when(F.col("subj_is_bnode"), skolem_id(*[_key_part(p).over(joined) for p in KEY_PREDICATES]))
+    return rows.select(doc_key, F.coalesce("node", "subj").alias("subject"), *triple).unionByName(
+        scattered.select(doc_key, F.coalesce(shared, "subj").alias("subject"), *triple))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editscope.functions.expressions import java_quote, source_url, store_path
-from editscope.operators.ranking import dense_row_number
+from editscope.operators.ranking import bucketed_total
 
 SINCE = "2024-06-19T00:00:00Z"
 PATH_PREFIX = "models/"
@@ -140,19 +140,30 @@ def blob_locations(saves: DataFrame, base: str = SOURCE_BASE) -> DataFrame:
     )
 
 
+def _period(seconds: int) -> Column:
+    """Number of the period that a commit falls in, in any time zone the same."""
+    return F.floor(F.unix_seconds("commit_time") / seconds)
+
+
 def number_versions(usable: DataFrame, first_id: int = 0) -> DataFrame:
-    """``version_id`` from ``first_id`` on, newest first; ties by sha, then model_id."""
-    out = dense_row_number(usable, [F.col("commit_time").desc(), F.col("sha").asc(), F.col("model_id").asc()],
-                           name="version_id", base=first_id)
+    """``version_id`` from ``first_id`` on, newest first; ties by sha, then model_id.
+
+    Saves are sorted hour by hour, and each hour starts from the number of saves after it.
+    """
+    out = bucketed_total(usable, _period(3600), [F.desc("commit_time"), F.asc("sha"), F.asc("model_id"), F.asc("blob_oid")],
+                         name="version_id", base=first_id - 1, descending=True)
     return out.select("version_id", "model_id", "sha", "commit_time", "blob_oid")
 
 
 def version_ordinal(versions: DataFrame) -> DataFrame:
-    """``ord``: 1-based position within the model by commit_time, then version_id."""
-    return dense_row_number(versions, ["commit_time", "version_id"], ["model_id"], name="ord")
+    """``ord``: 1-based position within the model by commit_time, then version_id.
+
+    A busy model's versions are sorted day by day, so they need not fit in one task.
+    """
+    return bucketed_total(versions, _period(86400), ["commit_time", "version_id"], ["model_id"], name="ord")
 
 
-def model_index(versions: DataFrame) -> DataFrame:
-    """Dense 1-based index of each model id in ascending binary order."""
+def model_index(versions: DataFrame, first: int = 1) -> DataFrame:
+    """Dense index of each model id in ascending binary order, from ``first`` on."""
     models = versions.select("model_id").distinct()
-    return dense_row_number(models, ["model_id"], name="model_idx").select("model_id", "model_idx")
+    return bucketed_total(models, F.substring("model_id", 1, 3), ["model_id"], name="model_idx", base=first - 1).select("model_id", "model_idx")

@@ -78,10 +78,18 @@ class EditHistory:
     def available(self) -> DataFrame:
         return timeline.available_versions(self.saves, self.blobs)
 
+    @cached_property
+    def _kept_available(self) -> DataFrame:
+        """The same, written once: the documents to parse and the versions to number both start from it."""
+        if not self.checkpoint_parse:
+            return self.available
+        ensure_checkpoint_dir(self.available.sparkSession)
+        return self.available.checkpoint()
+
     # -- documents ----------------------------------------------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
-        docs = blob_src.documents_for(self.blobs, self.available)
+        docs = blob_src.documents_for(self.blobs, self._kept_available)
         parsed = turtle.parse_documents(docs)
         if not self.checkpoint_parse:
             return parsed
@@ -100,14 +108,14 @@ class EditHistory:
     @cached_property
     def rejected_documents(self) -> DataFrame:
         bad = turtle.rejected(self.parsed)
-        uses = self.available.groupBy("blob_oid").agg(F.count(F.lit(1)).alias("n_saves"))
+        uses = self._kept_available.groupBy("blob_oid").agg(F.count(F.lit(1)).alias("n_saves"))
         return bad.join(uses, "blob_oid").select("blob_oid", F.col("n_saves").cast("bigint"), "reason")
 
     # -- versions -----------------------------------------------------------------------------------
     @cached_property
     def usable(self) -> DataFrame:
         ok = self.parsed.where("accepted").select("blob_oid")
-        return self.available.join(ok, "blob_oid", "left_semi")
+        return self._kept_available.join(ok, "blob_oid", "left_semi")
 
     @cached_property
     def version_ids(self) -> DataFrame:
@@ -115,9 +123,11 @@ class EditHistory:
 
     @cached_property
     def versions(self) -> DataFrame:
-        """version_id, model_id, sha, commit_time, blob_oid, ord."""
-        return timeline.version_ordinal(self.version_ids).select(
+        """version_id, model_id, sha, commit_time, blob_oid, ord; kept in the checkpoint folder, as most tables start from it."""
+        numbered = timeline.version_ordinal(self.version_ids).select(
             "version_id", "model_id", "sha", "commit_time", "blob_oid", "ord")
+        ensure_checkpoint_dir(numbered.sparkSession)
+        return numbered.checkpoint()
 
     @cached_property
     def model_index(self) -> DataFrame:
@@ -151,12 +161,22 @@ class EditHistory:
 
     @cached_property
     def document_triples(self) -> DataFrame:
-        return skolem.skolemized_triples(self.statements)
+        return self._triples_in(self.parsed)
+
+    @staticmethod
+    def _triples_in(parsed: DataFrame) -> DataFrame:
+        return skolem.skolemized_triples(turtle.statement_triples(parsed.where("not scattered")), turtle.statement_rows(parsed.where("scattered")))
+
+    def _documents_of(self, versions: DataFrame) -> DataFrame:
+        return self.parsed.join(versions.select("blob_oid"), "blob_oid", "left_semi")
+
+    def triples_of(self, versions: DataFrame) -> DataFrame:
+        """The triples of the documents of some versions only."""
+        return self._triples_in(self._documents_of(versions))
 
     def statements_of(self, versions: DataFrame) -> DataFrame:
         """The statements of the documents of some versions only."""
-        docs = self.parsed.join(versions.select("blob_oid"), "blob_oid", "left_semi")
-        return turtle.statement_rows(docs).repartition("blob_oid")
+        return turtle.statement_rows(self._documents_of(versions)).repartition("blob_oid")
 
     @cached_property
     def latest_versions(self) -> DataFrame:
@@ -186,8 +206,8 @@ class EditHistory:
 
     @cached_property
     def counts(self) -> DataFrame:
-        """Per-version sizes and deltas, from fingerprints of the triples."""
-        return diff.version_counts(diff.triple_steps(self.history, fingerprint=True))
+        """Per-version sizes and deltas, from the documents of neighbouring versions."""
+        return diff.neighbour_counts(self.versions, diff.triple_sets(self.document_triples))
 
     def write_versions(self, path: str) -> DataFrame:
         """Write the versions table; tables built afterwards read it instead of comparing the versions again."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscope.operators import annotations as ann
-from editscope.operators import approx, collection, diff, effort, graph, lifespans, report, skolem, timeline
+from editscope.operators import approx, collection, diff, effort, graph, lifespans, report, timeline
 from editscope.operators import catalog as cat
 from editscope.plans.deliveries import deliver
 from editscope.plans.history import EditHistory, StoredHistory
@@ -331,7 +331,7 @@ def release_notes(spark: SparkSession, data_dir: str, old: dt.datetime = dt.date
     """What changed in the collection between two release dates."""
     h = load_history(spark, data_dir)
     at_old, at_new = (collection.standing_at(h.versions, when) for when in (old, new))
-    triples = skolem.skolemized_triples(h.statements_of(at_old.unionByName(at_new)))
+    triples = h.triples_of(at_old.unionByName(at_new))
     return collection.release_notes(h.versions, h.own_annotations, triples, at_old, at_new)
 
 
@@ -418,7 +418,7 @@ def approx_distinct_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def causal_graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     h = load_history(spark, data_dir)
     latest = h.latest_versions
-    current = latest.join(skolem.skolemized_triples(h.statements_of(latest)), "blob_oid")
+    current = latest.join(h.triples_of(latest), "blob_oid")
     return graph.causal_graph_stats(current, latest, h.catalog)
 
 

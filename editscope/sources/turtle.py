@@ -99,9 +99,10 @@ def _part_ends(toks: Column) -> Column:
 def parse_documents(docs: DataFrame, oid: str = "blob_oid", content: str = "content") -> DataFrame:
     """Check each document against the subset and cut it into statements.
 
-    Returns ``blob_oid, accepted, reason, statements``: ``statements`` holds the
-    text of each statement in document order (NULL for a rejected document) and
-    ``reason`` names the first problem of a rejected one.
+    Returns ``blob_oid, accepted, reason, statements, scattered``: ``statements`` holds the
+    text of each statement in document order (NULL for a rejected document),
+    ``reason`` names the first problem of a rejected one, and ``scattered`` says that
+    a blank node is the subject of more than one statement.
     """
     text = F.col("_text")
     pieces = F.regexp_extract_all(text, F.lit(STATEMENT), 0)
@@ -117,16 +118,17 @@ def parse_documents(docs: DataFrame, oid: str = "blob_oid", content: str = "cont
     )
     # The last piece may be the trailing filler; it never ends in a statement's '.'.
     statements = F.filter("_pieces", lambda p: ~p.rlike(f"^{FILLER}++$"))
+    nodes = F.filter(F.transform("statements", lambda s: F.regexp_extract(s, f"^{_W}({BNODE})", 1)), lambda n: n != "")
     return checked.select(
         "blob_oid",
         reason.isNull().alias("accepted"),
         reason.alias("reason"),
         F.when(reason.isNull(), statements).alias("statements"),
-    )
+    ).withColumn("scattered", F.size(F.array_distinct(nodes)) < F.size(nodes))
 
 
-def statement_rows(parsed: DataFrame, mentioning: list[str] | None = None) -> DataFrame:
-    """One row per statement occurrence (object) of each accepted document, duplicates kept.
+def statement_triples(parsed: DataFrame, mentioning: list[str] | None = None) -> DataFrame:
+    """One row per statement of each accepted document, with its ``triples`` as an array of STATEMENT_TYPE.
 
     With ``mentioning``, only statements whose text contains one of those strings are
     tokenized: a cheap exact pre-filter when the caller wants rows with particular
@@ -144,7 +146,12 @@ def statement_rows(parsed: DataFrame, mentioning: list[str] | None = None) -> Da
     staged = stmts.select("blob_oid", toks.alias("_t")).select("blob_oid", "_t", F.when(~is_simple, _part_ends(t)).alias("_p"))
     simple = F.array(_triple(F.element_at(t, 1), F.element_at(t, 2), F.element_at(t, 3)))
     rows = F.when(is_simple, simple).otherwise(_list_rows(t, F.col("_p")))
-    return staged.select("blob_oid", F.inline(rows))
+    return staged.select("blob_oid", rows.alias("triples"))
+
+
+def statement_rows(parsed: DataFrame, mentioning: list[str] | None = None) -> DataFrame:
+    """One row per triple that a document states, duplicates kept; see :func:`statement_triples`."""
+    return statement_triples(parsed, mentioning).select("blob_oid", F.inline_outer("triples"))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
