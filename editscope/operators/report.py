@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from editscope.functions.expressions import first_chars, round_tenths, round_tenths_scaled
@@ -156,6 +157,18 @@ def explorer_page(filtered: DataFrame, page: int = 1, page_size: int = 12) -> Da
     return ranked.where(F.col("row_no") > (page - 1) * page_size).select("row_no", *EXPLORER_COLUMNS)
 
 
+def explorer_page_after(filtered: DataFrame, last: Row | Mapping[str, object], page_size: int = 12) -> DataFrame:
+    """The page that follows a row of :func:`explorer_page`, given its row_no, total_churn and model_id.
+
+    Only the rows of the new page are ranked, however far down the list it is.
+    """
+    churn, newer = F.col("total_churn"), F.col("model_id") > last["model_id"]
+    # Models without churn come last.
+    after = churn.isNull() & newer if last["total_churn"] is None else (churn < last["total_churn"]) | churn.isNull() | ((churn == last["total_churn"]) & newer)
+    page = explorer_page(filtered.where(after), 1, page_size)
+    return page.withColumn("row_no", F.col("row_no") + F.lit(last["row_no"]).cast("bigint"))
+
+
 def edit_timeline(version_metrics: DataFrame, report: DataFrame) -> DataFrame:
     v = version_metrics.join(report.select("model_id"), "model_id", "left_semi")
     return v.select("model_id", "ord", "commit_time", "triples_added",

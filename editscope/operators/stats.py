@@ -2,9 +2,9 @@
 
 The metrics are unpivoted to (group, metric, value); values are counted, and a
 running total of the counts over the distinct values of each (group, metric)
-locates the middle ranks.  Only distinct values are sorted, and the running total
-is range-partitioned, so a metric with many distinct values in a large cohort is
-split across tasks.  Means are exact decimal sums.
+locates the middle ranks.  Only distinct values are sorted, in narrow ranges of
+values, so a metric with many distinct values in a large cohort is split across
+tasks.  Means are exact decimal sums.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editscope.operators.ranking import running_total
+from editscope.operators.ranking import bucketed_total
 
 
 def unpivot(df: DataFrame, group: str, metrics: Sequence[str]) -> DataFrame:
@@ -23,10 +23,15 @@ def unpivot(df: DataFrame, group: str, metrics: Sequence[str]) -> DataFrame:
     return df.select(group, F.inline(pairs)).where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def _value_range(value: Column) -> Column:
+    """Number of the range that a value falls in: 1024 for each doubling, rising with the value."""
+    return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * 1024)
+
+
 def median_and_mean(long: DataFrame, group: str) -> DataFrame:
     """Per (group, metric): n, exact interpolated median, and mean."""
     counts = long.groupBy(group, "metric", "value").agg(F.count(F.lit(1)).alias("c"))
-    cum = running_total(counts, ["value"], "c", [group, "metric"], name="hi")
+    cum = bucketed_total(counts, _value_range(F.col("value")), ["value"], [group, "metric"], weight="c", name="hi")
     sizes = counts.groupBy(group, "metric").agg(F.sum("c").alias("n"))
     ranked = cum.join(sizes, [group, "metric"])
     lo = F.col("hi") - F.col("c") + 1

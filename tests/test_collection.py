@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from editscope.operators import report
 from editscope.operators.collection import evidence_audit
-from editscope.plans import jobs
+from editscope.plans import deliveries, jobs
 from editscope.plans.deliveries import current_rows, deliver
 from editscope.plans.history import EditHistory
 from editscope.session import work_path
@@ -181,6 +182,50 @@ def test_deliveries_in_any_order(spark):
     same(_rows(triples.select(columns)), _rows(full.triples.join(full.versions, "version_id").select(columns)))
 
 
+def _one_by_one(h, spark):
+    blobs = h.build(spark).blobs
+    return [EditHistory(spark.createDataFrame([(record,)], "record string"), blobs) for record in h.records]
+
+
+def test_merged_deliveries(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "MERGED", 2)
+    h = History()
+    for day in range(1, 6):
+        h.save(f"{day % 3:016x}", f"2025-01-0{day}T10:00:00Z", triple(f"{EX}{day}", EX + "p", '"x"') + triple(EX + "s", EX + "p", '"y"'))
+    root = work_path(spark, "deliveries")
+    for k, part in enumerate(_one_by_one(h, spark)):
+        got = deliver(spark, root, k, part)
+    full = h.build(spark)
+    columns = ["model_id", "ord", "sha", "n_triples", "triples_added", "triples_removed"]
+    same(_rows(got.select(columns)), _rows(full.version_metrics().select(columns)))
+    same(_rows(current_rows(spark, root, "models", 4)), _rows(full.model_rollup()))
+    assert deliveries.stored_rows(spark, root, "triples", 4).count() == full.triples.count()
+    parts = {f.split("part=")[1].split("/")[0] for f in deliveries.stored_rows(spark, root, "versions", 4).inputFiles()}
+    assert parts == {"0_3", "4_4"}
+
+
+def test_delivery_leaves_other_buckets_alone(spark):
+    ids = [f"{k:016x}" for k in range(9)]
+    bucket = {r.model_id: r.b for r in spark.createDataFrame([(i,) for i in ids], "model_id string").select("model_id", deliveries.model_bucket().alias("b")).collect()}
+    m1, m2 = ids[0], next(i for i in ids if bucket[i] != bucket[ids[0]])
+    h = History()
+    h.save(m1, "2025-01-01T10:00:00Z", triple(EX + "s", EX + "p", '"x"'))
+    h.save(m2, "2025-01-02T10:00:00Z", triple(EX + "s", EX + "p", '"x"'))
+    h.save(m1, "2025-01-03T10:00:00Z", triple(EX + "s", EX + "p", '"y"'))
+    root = work_path(spark, "deliveries")
+    parts = _one_by_one(h, spark)
+    for k in range(2):
+        deliver(spark, root, k, parts[k])
+    # Files damaged on purpose: reading one of them would fail.
+    stored = list(Path(root.removeprefix("file:")).glob(f"*/part=*/bucket={bucket[m2]}/*.parquet"))
+    assert len(stored) == 3
+    for file in stored:
+        file.write_bytes(b"damaged for this test")
+    deliver(spark, root, 2, parts[2])
+    got = current_rows(spark, root, "versions", 2, [bucket[m1]]).orderBy("ord").collect()
+    assert [(r.ord, r.n_triples, r.triples_added, r.triples_removed, r.came_with) for r in got] == [(1, 1, 1, 0, 0), (2, 1, 1, 1, 2)]
+
+
 def test_reports_from_written_tables(case):
     spark, folder, m = case
     got = defaultdict(dict)
