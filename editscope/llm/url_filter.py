@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editscope.session import work_path
+
 BLOCK, ALLOW = "block", "allow"
 
 #: Verdict and address part; the longest rule that fits a page decides.
@@ -36,13 +38,22 @@ ORDINARY_HOSTS = (
     "farming", "harbour", "linguistics", "adulthood",
 )
 _SITES = ("{}.example.com", "www.{}.example.net", "m.{}.example.org", "blog.{}.example.com")
+#: Paths that say nothing, and paths typical of unwanted and of ordinary pages, made up as training examples.
 _PATHS = ("/en/1234", "/de/77.html", "/fr/905/", "/es/3")
+UNWANTED_PATHS = ("/claim-your-bonus", "/signup/free-spins", "/buy-now/no-prescription", "/go/click-here", "/win/prize-draw", "/loan/instant-approval")
+ORDINARY_PATHS = ("/articles/spring-walks", "/about/staff", "/research/papers", "/lessons/grammar", "/archive/council", "/recipes/bread")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """A small table of addresses (host, path) with label 1 for unwanted ones."""
-    rows = [(site.format(name), path, label) for label, names in ((1.0, UNWANTED_HOSTS), (0.0, ORDINARY_HOSTS))
-            for name in names for site, path in zip(_SITES, _PATHS)]
+    """A small table of addresses (host, path) with label 1 for unwanted ones.
+
+    Each host stands with paths that say nothing, and once with a path of its own kind; these also stand on hosts that say nothing.
+    """
+    rows = []
+    for label, names, paths in ((1.0, UNWANTED_HOSTS, UNWANTED_PATHS), (0.0, ORDINARY_HOSTS, ORDINARY_PATHS)):
+        rows += [(site.format(name), path, label) for name in names for site, path in zip(_SITES, _PATHS)]
+        rows += [(_SITES[k % 4].format(name), paths[k % len(paths)], label) for k, name in enumerate(names)]
+        rows += [(f"site{k}.example.com", path, label) for path in paths for k in range(4)]
     return spark.createDataFrame(rows, "host string, path string, label double").coalesce(1)
 
 
@@ -80,11 +91,16 @@ def _grams(host: Column, path: Column, sizes: Sequence[int]) -> Column:
 
 def train(labelled: DataFrame, sizes: Sequence[int] = (3, 4), features: int = 1 << 14) -> PipelineModel:
     """Fit the regression on columns host, path and label (1: unwanted)."""
+    spark = labelled.sparkSession
     table = labelled.select(_grams(F.col("host"), F.col("path"), sizes).alias("__grams"), F.col("label").alias("__label"))
-    return Pipeline(stages=[
+    fitted = Pipeline(stages=[
         HashingTF(inputCol="__grams", outputCol="__features", numFeatures=features, binary=True),
         LogisticRegression(featuresCol="__features", labelCol="__label", probabilityCol="__probability", rawPredictionCol="__raw",
                            predictionCol="__prediction", regParam=0.01, maxIter=40, standardization=False)]).fit(table)
+    # A fitted model holds on to its session, which cannot be sent to tasks once the session has observed a query; a stored one does not.
+    path = work_path(spark, "url-model")
+    fitted.write().save(path)
+    return PipelineModel.load(path)
 
 
 def judge_urls(pages: DataFrame, model: PipelineModel, rules: Sequence[tuple[str, str]] = RULES, id_col: str = "page_id", url_col: str = "url",

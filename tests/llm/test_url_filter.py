@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from editscope.llm import url_filter
 
 # Made-up addresses: url, host, path, rule.
@@ -37,3 +40,19 @@ def test_unseen_hosts(spark):
     pages = spark.createDataFrame([(i, f"https://{h}.example.com/en/{i}") for i, h in enumerate(unwanted + ordinary)], "page_id long, url string")
     got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, url_filter.train(url_filter.labelled_urls(spark))).collect()}
     assert [got[i] for i in range(8)] == ["block"] * 4 + ["allow"] * 4
+
+
+def test_path_decides_on_a_host_that_says_nothing(spark):
+    pages = spark.createDataFrame([(0, "https://site9.example.com/bonus-spins/claim"), (1, "https://site9.example.com/papers/grammar")], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, url_filter.train(url_filter.labelled_urls(spark))).collect()}
+    assert got == {0: "block", 1: "allow"}
+
+
+def test_after_an_observed_query(spark):
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    pages = spark.createDataFrame([(1, "https://library.example.com/")], "page_id long, url string")
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    assert url_filter.judge_urls(pages, model).first().verdict == "allow"
+    assert url_filter.judge_urls(pages.limit(0), model).collect() == []
