@@ -33,7 +33,7 @@ ORDER = 2
 PRIOR = 1000.0
 DISCOUNT = 0.6
 #: Text bytes in a chunk; one task holds a chunk, or one text if that is longer, and its automaton.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 _U64 = np.uint64
 #: Stands for the end of a text, as a token of its own.
