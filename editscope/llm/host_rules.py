@@ -63,13 +63,24 @@ def fails_rules() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
+def prior_weight(mean: float, spread: float, inverse: float) -> float:
+    """Documents that the rate of all hosts counts for, from the mean and variance of the hosts' shares.
+
+    Shares also differ by chance, the more the fewer documents a host has (``inverse``: the mean of 1 / n).  Only
+    what is left of the variance tells hosts apart.  Where nothing is left, they share one rate.
+    """
+    chance = mean * (1 - mean)
+    real = (spread - chance * inverse) / (1 - inverse) if inverse < 1 else 0.0
+    return min(max(chance / real - 1, 0.0), 1e9) if real > 0 else 1e9
+
+
 def failing_hosts(judged: DataFrame, limit: float) -> DataFrame:
     """Hosts whose shrunk share of failures is above ``limit``; ``judged`` has ``host`` and ``base_failed``."""
     hosts = judged.where("host is not null").groupBy("host").agg(F.count("host").alias("n"), F.count_if("base_failed").alias("failed"))
-    rates = hosts.agg(F.avg(F.col("failed") / F.col("n")).alias("mean"), F.var_samp(F.col("failed") / F.col("n")).alias("spread")).first()
-    mean, spread = rates["mean"] or 0.0, rates["spread"] or 0.0
-    # The beta distribution with the mean and variance of the hosts' shares; alike hosts share one rate.
-    weight = max(mean * (1 - mean) / spread - 1, 0.0) if spread else 1e9
+    share = F.col("failed") / F.col("n")
+    rates = hosts.agg(F.avg(share).alias("mean"), F.var_samp(share).alias("spread"), F.avg(1 / F.col("n")).alias("inverse")).first()
+    weight = prior_weight(rates["mean"] or 0.0, rates["spread"] or 0.0, rates["inverse"] or 1.0)
+    mean = rates["mean"] or 0.0
     shrunk = (F.col("failed") + mean * weight) / (F.col("n") + weight)
     return hosts.withColumn("failure_rate", shrunk).where(F.col("failure_rate") > limit)
 

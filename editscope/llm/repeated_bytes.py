@@ -1,17 +1,15 @@
-"""Exact substring deduplication over bytes, by prefix doubling on a sample of positions.
+"""Exact substring deduplication over bytes, by hashes of half windows and of pairs of them.
 
 A suffix array would order every byte position; only positions that share their first
-``window`` bytes with an earlier document matter here.  Two rounds of prefix doubling find them:
+``window`` bytes with an earlier document matter here.  Two lookups find them:
 
-1. Positions are ranked by their first ``half`` bytes.  Every window is represented by the
-   smallest such rank inside it, so equal windows have equal representatives, and neighbouring
-   windows with the same one form a run that travels as a single entry.  Runs whose rank is
+1. Positions are named by a hash of their first ``half`` bytes.  Every window is represented by the
+   smallest such hash inside it, so equal windows have equal representatives, and neighbouring
+   windows with the same one form a run that travels as a single entry.  Runs whose hash is
    unique are finished: nothing in them repeats.  Runs that an earlier chunk holds in full
    are finished too: all of it repeats.
-2. The windows of the remaining runs are ranked by pairs of ranks, ``window - half`` apart,
-   which name their full length, and are looked up in earlier chunks.
-
-Ranks are 64-bit hashes, so they need no global numbering between the rounds.
+2. The windows of the remaining runs are named by pairs of hashes, ``window - half`` apart,
+   which cover their full length, and are looked up in earlier chunks.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from editscope.llm.host_rules import judge_hosts
+from editscope.llm.host_rules import judge_hosts, prior_weight
 
 
 def expected(text):
@@ -48,5 +48,28 @@ def test_hosts(spark):
     assert all(kept[i] == (r[1] == good) for i, r in enumerate(rows) if r[0] != "bad")
 
 
+def test_prior_weight():
+    rng = random.Random(5)
+
+    def weight(rates, n):
+        shares = [sum(rng.random() < p for _ in range(n)) / n for p in rates]
+        mean = sum(shares) / len(shares)
+        return prior_weight(mean, sum((s - mean) ** 2 for s in shares) / (len(shares) - 1), 1 / n)
+
+    assert weight([0.4] * 20000, 3) > 50
+    # Rates drawn from a beta distribution count for the sum of its parameters.
+    assert 4 < weight([rng.betavariate(2, 3) for _ in range(20000)], 4) < 6
+    assert prior_weight(0.5, 0.25, 1.0) == prior_weight(0.0, 0.0, 0.2) == 1e9
+
+
+def test_alike_hosts_keep_their_good_documents(spark):
+    good = " ".join(f"w{k}" for k in range(20))
+    # Of each host's three documents, one or two fail, or all or none, as often as chance has it at a rate of 0.4.
+    failures = [0] * 22 + [1] * 43 + [2] * 29 + [3] * 6
+    rows = [(f"h{k}", "short" if j < n else good) for k, n in enumerate(failures) for j in range(3)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string")
+    assert {r.doc_id for r in judge_hosts(df).collect() if r.kept} == {i for i, r in enumerate(rows) if r[1] == good}
+
+
 def test_empty_table(spark):
     assert judge_hosts(spark.createDataFrame([], "doc_id long, source string, text string")).collect() == []
