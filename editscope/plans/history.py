@@ -3,7 +3,8 @@
 commit log -> commits -> saves -> available -> versions (ids, ordinals)
 document store -> distinct used documents -> parsed (checkpointed once) -> statements
 statements -> skolemized per document -> joined to versions -> triple history
-triple history -> steps between versions -> per-version counts -> version metrics -> models
+documents of neighbouring versions -> per-version counts -> version metrics -> models
+triple history -> steps between versions -> the triples that each save added and removed
 
 Each property is built on first use and reused, so a job that needs several tables
 plans them over shared inputs.  Documents are parsed and skolemized once per stored
