@@ -25,9 +25,11 @@ TITLE_PREDICATE = "http://purl.org/dc/elements/1.1/title"
 CONTRIBUTOR_PREDICATE = "http://purl.org/dc/elements/1.1/contributor"
 STATE_PREDICATE = "http://vocab.example.org/terms/modelstate"
 EVIDENCE_PREDICATE = "http://vocab.example.org/terms/evidence"
+# Terms of the shared vocabularies that models are written in.
+TERM_IRI = "http://terms.example.org/obo/"
 
-# ISO-8601 with seconds, an optional fraction of up to nine digits, and an offset with or without a colon.
-_ISO_TIME = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.(\d{1,9}))?(?:Z|([+-]\d\d)(?::?(\d\d))?)$"
+# ISO-8601 to the minute, optional seconds with a fraction of up to nine digits, and an offset with or without a colon.
+_ISO_TIME = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d)(?::(\d\d)(?:\.(\d{1,9}))?)?(?:Z|([+-]\d\d)(?::?(\d\d))?)$"
 
 
 def col(c: str | Column) -> Column:
@@ -41,9 +43,9 @@ def java_quote(text: str) -> str:
 
 def parse_instant(text: str | Column) -> Column:
     """ISO-8601 text with an offset to an instant, cut to microseconds; NULL when it does not parse."""
-    time, fraction, hours, minutes = (F.regexp_extract(col(text), _ISO_TIME, k) for k in range(1, 5))
+    time, seconds, fraction, hours, minutes = (F.regexp_extract(col(text), _ISO_TIME, k) for k in range(1, 6))
     offset = F.when(hours == "", "Z").otherwise(F.concat(hours, F.lit(":"), F.rpad(minutes, 2, "0")))
-    plain = F.concat(time, F.lit("."), F.rpad(F.substring(fraction, 1, 6), 6, "0"), offset)
+    plain = F.concat(time, F.lit(":"), F.rpad(seconds, 2, "0"), F.lit("."), F.rpad(F.substring(fraction, 1, 6), 6, "0"), offset)
     return F.try_to_timestamp(plain, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
 
 

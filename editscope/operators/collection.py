@@ -13,9 +13,11 @@ from editscope.functions.expressions import (
     OWL_ANNOTATED_PROPERTY,
     OWL_ANNOTATED_SOURCE,
     OWL_ANNOTATED_TARGET,
+    TERM_IRI,
     local_wall_clock,
 )
 from editscope.operators.annotations import latest_annotation, model_annotations
+from editscope.operators.diff import TRIPLE
 
 PRODUCTION = "production"
 
@@ -49,7 +51,7 @@ def corpus_growth(metrics: DataFrame, transitions: DataFrame) -> DataFrame:
 
 def standing_at(versions: DataFrame, when: dt.datetime) -> DataFrame:
     """Each model's latest version committed up to ``when``."""
-    latest = F.max_by(F.struct("version_id", "blob_oid"), "ord")
+    latest = F.max_by(F.struct("version_id", "blob_oid", "commit_time"), "ord")
     return versions.where(F.col("commit_time") <= F.lit(when)).groupBy("model_id").agg(
         F.max("ord").alias("ord"), latest.alias("v")).select("model_id", "ord", "v.*")
 
@@ -130,3 +132,24 @@ def catalog_audit(models: DataFrame, catalog: DataFrame) -> DataFrame:
     return edited.join(listed, "model_id", "full").select(
         "model_id", F.col("listed").isNotNull().alias("in_catalog"), F.col("edited").isNotNull().alias("has_saves"),
         "state", "last_seen", "date_modified", finding.alias("finding"))
+
+
+def term_index(versions: DataFrame, triples: DataFrame, catalog: DataFrame, term_iri: str = TERM_IRI) -> DataFrame:
+    """Every vocabulary term and each model that uses it or used to.
+
+    A triple uses a term as its predicate or its object.  ``n_uses`` counts the distinct triples in the
+    model's latest version.  ``dropped`` is the time of the version that follows the last use, NULL
+    while the term is in use; absences in between do not show.  ``triples`` has ``blob_oid``.
+    """
+    term = lambda name, fits=F.lit(True): F.when(fits & F.col(name).startswith(term_iri), F.col(name))
+    terms = F.array_distinct(F.array_compact(F.array(term("predicate"), term("object", ~F.col("obj_is_literal")))))
+    uses = triples.select("blob_oid", F.explode(terms).alias("term"), F.xxhash64(*TRIPLE).alias("triple"))         .groupBy("blob_oid", "term").agg(F.count_distinct("triple").alias("n_uses"))
+    # A document counts once per model, however many of its versions hold it.
+    spans = versions.groupBy("model_id", "blob_oid").agg(F.min(F.struct("ord", "commit_time")).alias("first"), F.max("ord").alias("last"))
+    found = spans.join(uses, "blob_oid").groupBy("term", "model_id").agg(
+        F.min("first").alias("first"), F.max(F.struct("last", "n_uses")).alias("latest")).select("term", "model_id", "first", "latest.*")
+    after = versions.select("model_id", (F.col("ord") - 1).alias("last"), F.col("commit_time").alias("dropped"))
+    listed = catalog.select("model_id", F.lit(True).alias("listed"))
+    return found.join(after, ["model_id", "last"], "left").join(listed, "model_id", "left").select(
+        "term", "model_id", F.when(F.col("dropped").isNull(), F.col("n_uses")).otherwise(0).alias("n_uses"),
+        F.col("first.commit_time").alias("first_used"), "dropped", F.coalesce("listed", F.lit(False)).alias("in_catalog"))

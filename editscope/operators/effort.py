@@ -212,3 +212,25 @@ def curation_metrics(versions: DataFrame, metrics: DataFrame, annotations: DataF
     )
     out = with_catalog(out, catalog)
     return out.withColumn("n_versions", F.col("n_saves")).select(*CURATION_COLUMNS)
+
+
+def catalog_effort(versions: DataFrame, catalog: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Minutes of work behind every catalog entry, by ``basis``.
+
+    ``measured``: the adjusted minutes of a model with two saves or more.  ``size``: for the others, a
+    straight line through the logarithms of minutes and activities of the measured entries, at the
+    entry's own number of activities.  ``typical``: the geometric mean of the measured minutes, where that
+    number is missing or the measured entries do not give a line; NULL if nothing was measured.
+    """
+    minutes = session_effort(versions, gaps_min=(60,), tz=tz).select("model_id", "adj_min_60m")
+    repeated = versions.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_saves")).where("n_saves > 1").select("model_id")
+    entries = catalog.select("model_id", "n_activities").join(minutes.join(repeated, "model_id"), "model_id", "left")
+    size, cost = F.ln(F.when(F.col("n_activities") >= 1, F.col("n_activities"))), F.ln("adj_min_60m")
+    fitted = F.when(F.col("adj_min_60m").isNotNull(), size)
+    line = entries.agg(F.regr_slope(cost, fitted).alias("slope"), F.regr_intercept(cost, fitted).alias("start"), F.avg(cost).alias("mean"),
+                       F.min(fitted).alias("least"), F.max(fitted).alias("most")).first()
+    has_line = F.lit(line["least"] != line["most"])
+    basis = F.when(F.col("adj_min_60m").isNotNull(), "measured").when(has_line & size.isNotNull(), "size").otherwise("typical")
+    estimate = lambda log: F.exp(log.cast("double"))
+    return entries.select("model_id", "n_activities", basis.alias("basis"), F.coalesce(
+        "adj_min_60m", F.when(has_line, estimate(F.lit(line["start"]) + F.lit(line["slope"]) * size)), estimate(F.lit(line["mean"]))).alias("effort_min"))

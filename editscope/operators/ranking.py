@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from editscope.session import ensure_checkpoint_dir
 
+#: Versions of one model that are sorted together where their ordinals make the buckets.
+SORTED_VERSIONS = 100_000
+
 _PID = "__rk_pid"
 _LOCAL = "__rk_local"
 _FIRST = "__rk_first"
@@ -93,6 +96,21 @@ def bucketed_total(df: DataFrame, bucket: Column, order: Sequence[str | Column],
     return total.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(base)).cast("bigint")).drop(_PID, _LOCAL, _OFFSET)
 
 
+def latest_so_far(df: DataFrame, bucket: Column, order: str, partition_by: Sequence[str], value: str) -> DataFrame:
+    """Replace ``value`` by the last one of the group, up to and including this row, that is not NULL.
+
+    Buckets are as in :func:`bucketed_total`: each is sorted on its own and starts from what the ones before it left.
+    """
+    marked = df.withColumn(_PID, bucket)
+    group = [*partition_by, _PID]
+    left = F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias(_OFFSET)
+    before = Window.partitionBy(*partition_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carried = marked.groupBy(*group).agg(left).withColumn(_OFFSET, F.last(_OFFSET, ignorenulls=True).over(before))
+    within = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    known = marked.withColumn(value, F.last(value, ignorenulls=True).over(within)).join(carried, group)
+    return known.withColumn(value, F.coalesce(value, _OFFSET)).drop(_PID, _OFFSET)
+
+
 def running_total(
     df: DataFrame,
     order: Sequence[str | Column],

@@ -99,18 +99,19 @@ def select_saves(commits: DataFrame, since=SINCE, prefix: str = PATH_PREFIX, suf
 
 def commit_fan_out(commits: DataFrame, since=SINCE, prefix: str = PATH_PREFIX, suffix: str = PATH_SUFFIX,
                    id_pattern: str = ID_PATTERN, threshold: int = BULK_THRESHOLD) -> DataFrame:
-    """One row per commit in the window: fan_out, is_bulk and the count of native paths."""
+    """One row per commit in the window: fan_out, is_bulk and the count of native paths.
+
+    Where records of one commit differ, their changes count together.
+    """
     rx = native_path_regex(prefix, suffix, id_pattern)
     kept = _kept_changes(F.col("changes"), prefix)
     return (
         commits.where(F.col("commit_time") >= _since(since))
         .select("sha", "commit_time", kept.alias("kept"))
-        .select(
-            "sha", "commit_time",
-            F.size("kept").cast("bigint").alias("fan_out"),
-            (F.size("kept") > threshold).alias("is_bulk"),
-            F.size(F.filter("kept", lambda c: c["path"].rlike(rx))).cast("bigint").alias("n_native"),
-        )
+        .groupBy("sha").agg(
+            F.min("commit_time").alias("commit_time"), F.sum(F.size("kept")).alias("fan_out"),
+            F.sum(F.size(F.filter("kept", lambda c: c["path"].rlike(rx)))).alias("n_native"))
+        .select("sha", "commit_time", "fan_out", (F.col("fan_out") > threshold).alias("is_bulk"), "n_native")
     )
 
 

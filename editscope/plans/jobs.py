@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscope.operators import annotations as ann
-from editscope.operators import approx, collection, diff, effort, graph, lifespans, report, timeline
+from editscope.operators import approx, collection, diff, effort, graph, lifespans, outcomes, publishing, report, timeline
 from editscope.operators import catalog as cat
 from editscope.plans.deliveries import deliver
 from editscope.plans.history import EditHistory, StoredHistory
@@ -23,7 +23,7 @@ from editscope.session import ensure_checkpoint_dir, work_path
 from editscope.sources import blobs as blob_src
 from editscope.sources import catalog as catalog_src
 from editscope.sources import commit_log as log_src
-from editscope.sources import sinks
+from editscope.sources import sinks, turtle
 from editscope.streaming.documents import run_document_ingest
 from editscope.streaming.effort import run_session_effort
 from editscope.streaming.saves import run_saves
@@ -319,6 +319,12 @@ def session_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifespans.session_yield(diff.triple_steps(h.history, fingerprint=True), h.versions)
 
 
+def save_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which saves changed nothing, were undone as a whole or brought back an earlier state, and the time they took."""
+    h = load_history(spark, data_dir)
+    return outcomes.save_outcomes(h.versions, diff.triple_sets(h.document_triples))
+
+
 # -- the collection -----------------------------------------------------------------------------------
 def corpus_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models, production models and triples at each month's end, and the editing that led there."""
@@ -349,6 +355,41 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.catalog_audit(seen.join(h.model_annotations, "model_id"), h.catalog)
 
 
+def term_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models that use a vocabulary term or used to: what to review when the term is retired."""
+    h = load_history(spark, data_dir)
+    return collection.term_index(h.versions, h.document_triples, h.catalog)
+
+
+def catalog_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost of every catalog entry in minutes, measured or estimated from its size."""
+    h = load_history(spark, data_dir)
+    return effort.catalog_effort(h.versions, h.catalog)
+
+
+# -- publishing ---------------------------------------------------------------------------------------
+def _judged_versions(h: EditHistory) -> DataFrame:
+    return publishing.publishable_versions(h.versions, turtle.statement_rows(h.parsed), h.own_annotations)
+
+
+def publishable_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which versions are fit for the catalog: in production, one connected graph, and evidence."""
+    return _judged_versions(load_history(spark, data_dir))
+
+
+def effort_to_publishable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model took to become publishable, and its upkeep since."""
+    h = load_history(spark, data_dir)
+    return publishing.effort_to_publishable(h.versions, _judged_versions(h).checkpoint(), h.changes)
+
+
+def release_snapshot(spark: SparkSession, data_dir: str, when: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The collection as it stood at a release date, written as one document per model."""
+    h = load_history(spark, data_dir)
+    standing = publishing.released(collection.standing_at(h.versions, when), h.changes, when)
+    return sinks.write_snapshot(publishing.canonical_documents(standing, h.triples_of(standing)), work_path(spark, "release"))
+
+
 # -- reports ------------------------------------------------------------------------------------------
 def edit_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.edit_pattern(load_history(spark, data_dir).curation_metrics)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editscope.functions.expressions import git_blob_oid
+from editscope.sources.document_files import read_documents, stored_ids
 
 BLOB_SCHEMA = "blob_oid string, content binary"
 
@@ -16,9 +17,7 @@ def read_blobs(spark: SparkSession, path: str) -> DataFrame:
 
 def read_blob_files(spark: SparkSession, root: str) -> DataFrame:
     """A store laid out as ``<2 chars>/<oid>.ttl`` files, read as (blob_oid, content)."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.ttl").load(root))
-    return files.select(F.regexp_extract("path", r"([0-9a-fA-F]+)\.ttl$", 1).alias("blob_oid"), "content")
+    return read_documents(stored_ids(spark, root), root)
 
 
 def distinct_blobs(blobs: DataFrame) -> DataFrame:

@@ -99,6 +99,20 @@ def export_metrics(history, root: str) -> DataFrame:
     return versions.sparkSession.read.parquet(os.path.join(root, "curation_metrics"))
 
 
+def write_snapshot(documents: DataFrame, root: str) -> DataFrame:
+    """Replace the snapshot under ``root``: the table ``index`` and a file per model in ``documents``; return the table.
+
+    ``documents`` has ``model_id`` and ``content``.  The text writer ends each file with a line feed, which is the
+    content's own last one; the file of an empty document holds nothing else.
+    """
+    index = os.path.join(root, "index")
+    documents.write.mode("overwrite").parquet(index)
+    written = documents.sparkSession.read.parquet(index)
+    written.select("model_id", F.regexp_replace("content", r"\n\z", "").alias("value")) \
+        .write.partitionBy("model_id").mode("overwrite").text(os.path.join(root, "documents"))
+    return written
+
+
 def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     return df.withColumns({name: change(F.col(name)) for name, kind in df.dtypes if kind == "string"})
 

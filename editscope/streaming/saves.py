@@ -1,6 +1,6 @@
 """Saves selected continuously from arriving commit records.
 
-Records are deduplicated by commit hash in streaming state, so a record repeated
+Records are deduplicated by their digest in streaming state, so a record repeated
 in a later batch is selected once; selection itself is per record and needs no
 state, so a record that arrives late is selected like any other.  The output is
 appended to a Parquet table with exactly-once commits from the checkpoint.
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editscope.operators import timeline
 from editscope.sources import commit_log as log_src
@@ -18,9 +19,9 @@ from editscope.streaming.sources import parquet_stream, run_until_caught_up
 
 
 def saves_from_records(records: DataFrame, since=timeline.SINCE) -> DataFrame:
-    """Streaming saves: parse records, keep one per commit, select native model files."""
-    commits = log_src.valid_commits(log_src.parse_commits(records, distinct=False)).dropDuplicates(["sha"])
-    return timeline.select_saves(commits, since=since)
+    """Streaming saves: keep one of equal records, parse them, select native model files."""
+    different = records.withColumn("digest", F.md5("record")).dropDuplicates(["digest"])
+    return timeline.select_saves(log_src.valid_commits(log_src.parse_commits(different, distinct=False)), since=since)
 
 
 def run_saves(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
