@@ -2,8 +2,9 @@
 
 Each shard of documents gets a word-level suffix array, and every suffix of the benchmark's
 items is binary-searched in it.  The matching range of the array lists all places where the
-item's words stand verbatim.  Comparing ``window`` words is enough to decide a match; longer
-ones show as a run of hits.
+item's words stand verbatim.  Comparing ``window`` words is enough to decide a match.  Matches that
+go on word by word in the same item make a longer one; :func:`longest_matches` says how long it is and
+where it stands.
 
 The benchmark side is indexed once per block of at most ``BLOCK_WORDS`` words and broadcast;
 a larger benchmark is searched block by block, so what is broadcast never grows with it.
@@ -27,6 +28,8 @@ from editscope.session import ensure_checkpoint_dir
 #: Most words of a benchmark that are indexed and broadcast together (about 60 MB).
 BLOCK_WORDS = 1 << 20
 
+#: Pairs of a document's and an item's place that are followed at once.
+_PAIRS = 1 << 21
 _BITS = 21
 _PER_KEY = 3
 _U64 = np.uint64
@@ -92,6 +95,9 @@ class TestSuffixes:
         distinct, place = np.unique(keys.T, axis=0, return_inverse=True) if len(starts) else (keys.T, starts)
         self.low = np.ascontiguousarray(distinct.T)
         by_window = np.argsort(place.ravel(), kind="stable")
+        # Places in the items, by number: neighbours in an item have neighbouring numbers.
+        self.places, self.place_windows, self.place_items = by_window, place.ravel(), item
+        self.place_starts = starts - bounds[:-1][item]
         self.items = item[by_window]
         self.item_bounds = np.searchsorted(place.ravel()[by_window], np.arange(len(distinct) + 1))
         self.lengths = sizes[self.items[self.item_bounds[:-1]]]
@@ -127,6 +133,48 @@ class TestSuffixes:
         return starts[order[np.arange(n.sum()) - (np.cumsum(n) - n)[which] + first[which]]], which
 
 
+    def longest(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Document, item, place in either and length of the longest match of every document with every item."""
+        at, which = self.search(hashes, bounds)
+        full = np.full(len(hashes) + 2, -1)  # the window that starts at each word, one place further on
+        whole = self.lengths[which] == self.window
+        full[at[whole] + 1] = which[whole]
+        document = np.searchsorted(bounds, at, side="right") - 1
+        item = np.r_[-1, self.place_items, -1]
+        windows = np.r_[-2, self.place_windows, -2]
+        n = np.diff(self.item_bounds)[which]
+        edges: list[list[np.ndarray]] = [[np.zeros((3, 0), dtype=np.int64)], [np.zeros((3, 0), dtype=np.int64)]]
+        for a, b in _slices(n, _PAIRS):
+            hit = np.repeat(np.arange(a, b), n[a:b])
+            place = self.places[np.arange(len(hit)) - np.repeat(np.cumsum(n[a:b]) - n[a:b], n[a:b]) + self.item_bounds[which[hit]]]
+            for found, step in zip(edges, (-1, 1)):
+                # A match begins, or ends, where the neighbouring words do not match in the same item.
+                beside = at[hit] + step
+                inside = (beside >= bounds[document[hit]]) & (beside < bounds[document[hit] + 1]) & (item[place + 1 + step] == item[place + 1])
+                goes_on = inside & (windows[place + 1 + step] == full[beside + 1])
+                found.append(np.stack([document[hit], place, at[hit]])[:, ~goes_on])
+        first, last = (np.concatenate(x, axis=1) for x in edges)
+        # In order of document, offset between both places, and place, every beginning stands beside its end.
+        first, last = (x[:, np.lexsort((x[2], x[2] - x[1], x[0]))] for x in (first, last))
+        length = last[2] - first[2] + self.lengths_of(first[1])
+        owner = self.place_items[first[1]]
+        order = np.lexsort((first[1], first[2], -length, owner, first[0]))
+        key = np.stack([first[0], owner])[:, order]
+        best = order[np.r_[True, (key[:, 1:] != key[:, :-1]).any(axis=0)]] if len(order) else order
+        return first[0][best], owner[best], first[2][best] - bounds[:-1][first[0][best]], self.place_starts[first[1][best]], length[best]
+
+    def lengths_of(self, places: np.ndarray) -> np.ndarray:
+        """Words of the windows at some places of the items."""
+        return self.lengths[self.place_windows[places]]
+
+
+def _slices(counts: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of ``counts`` that add up to about ``size``."""
+    part = (np.cumsum(counts) - counts) // size
+    cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(counts)]
+    return ((int(a), int(b)) for a, b in zip(cuts[:-1], cuts[1:]) if b > a)
+
+
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int, block_words: int) -> Iterator[TestSuffixes]:
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("name"), F.col(text_col).alias("text")) \
         .where(F.col("text").isNotNull())
@@ -163,6 +211,35 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     return out
 
 
+def longest_matches(documents: DataFrame, benchmark: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text",
+                    item_col: str = "item_id", benchmark_text_col: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The longest verbatim match of each document with each benchmark item that it shares a passage with.
+
+    Words and passages are those of :func:`benchmark_matches`.  Returns the document's id, ``item`` (a missing
+    id is ''), ``start`` and ``item_start`` (first word of the match in either, from 0) and ``length`` in words.
+    Of equally long matches, the first in the document counts, then the first in the item.  Repeated rows
+    of either table give rows of their own.
+    """
+    kind = documents.schema[id_col].dataType.simpleString()
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    out = None
+    for suffixes in _blocks(benchmark, item_col, benchmark_text_col, window, block_words):
+        shared = documents.sparkSession.sparkContext.broadcast(suffixes)
+        found = texts.mapInArrow(_longest(shared), f"id {kind}, item string, start long, item_start long, length long")
+        out = found if out is None else out.unionByName(found)
+    return out.withColumnRenamed("id", id_col)
+
+
+def _longest(shared: Broadcast[TestSuffixes]):
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            document, item, *numbers = shared.value.longest(*_scan(batch["text"]))
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(document)), pa.array(shared.value.names[item], pa.string()), *map(pa.array, numbers)],
+                                             ["id", "item", "start", "item_start", "length"])
+
+    return match
+
+
 def _matcher(shared: Broadcast[TestSuffixes], text_col: str, carried: list[str]):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes = shared.value

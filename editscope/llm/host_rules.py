@@ -18,6 +18,8 @@ from editscope.session import ensure_checkpoint_dir
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _WINDOW = 5
+#: Parts that a host's documents are spread over to meet its verdict.
+_PARTS = 32
 
 
 def _repeated_words(places: Column) -> Column:
@@ -95,9 +97,11 @@ def judge_hosts(documents: DataFrame, limit: float = 0.5, id_col: str = "doc_id"
     ensure_checkpoint_dir(documents.sparkSession)
     own = documents.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
     judged = text_statistics(own).withColumn("base_failed", fails_rules()).checkpoint()
-    failing = failing_hosts(judged, limit).select("host", F.lit(True).alias("host_failed"))
+    # A host can hold a large share of all documents, so its verdict goes to every part of them.
+    failing = failing_hosts(judged, limit).select("host", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"), F.lit(True).alias("host_failed"))
+    judged = judged.withColumn("part", F.pmod(F.xxhash64("id", "n_words", "word_chars"), F.lit(_PARTS)).cast("int"))
     kept = ~F.col("base_failed") & F.col("host_failed").isNull()
-    return judged.join(failing, "host", "left").select(
+    return judged.join(failing, ["host", "part"], "left").select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"))
 
 

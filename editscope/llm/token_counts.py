@@ -19,6 +19,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from editscope.session import ensure_checkpoint_dir
+
 #: Tokens that are searched at once.
 BLOCK_TOKENS = 1 << 20
 #: Bytes of token files that one task reads, block by block.
@@ -85,12 +87,14 @@ def document_token_counts(files: DataFrame, end_id: int, token_bytes: int = 2, b
                 yield pa.RecordBatch.from_arrays([*(batch[c].slice(k, 1) for c in ("path", "total", "last", "block")), pa.array([ends], pa.list_(pa.int64()))],
                                                  ["path", "total", "last", "block", "ends"])
 
-    found = blocks.mapInArrow(search, "path string, total long, last long, block long, ends array<long>")
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = found.withColumns({
-        "before": F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)),
-        "previous": F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1).cast("long")),
-    })
+    # The ends, a few bytes per document, are kept: the files are read once for the scan and the result.
+    ensure_checkpoint_dir(files.sparkSession)
+    found = blocks.mapInArrow(search, "path string, total long, last long, block long, ends array<long>").checkpoint()
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    numbers = found.select(F.col("path").alias("file"), F.col("block").alias("part"), F.size("ends").alias("n"), F.array_max("ends").alias("newest"))
+    offsets = numbers.select("file", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+                             F.coalesce(F.max("newest").over(earlier), F.lit(-1).cast("long")).alias("previous"))
+    scanned = found.join(offsets, F.col("path").eqNullSafe(F.col("file")) & (F.col("block") == F.col("part")))
     # The end of the file closes what is left.
     newest = F.coalesce(F.array_max("ends"), F.col("previous"))
     open_end = (F.col("block") == F.col("last")) & (newest < F.col("total") - 1)

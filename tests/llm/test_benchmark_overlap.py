@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from editscope.llm.benchmark_overlap import benchmark_matches
+from editscope.llm.benchmark_overlap import benchmark_matches, longest_matches
 
 
 def words(text):
@@ -54,8 +54,32 @@ def test_matches_the_rule(spark):
         assert found == expected(documents, items, window)
 
 
+def longest(document, item, window):
+    """The longest common run of words, if it is a whole window or a whole shorter item."""
+    d, t = words(document), words(item)
+    found = []
+    for a in range(len(d)):
+        for b in range(len(t)):
+            n = 0
+            while a + n < len(d) and b + n < len(t) and d[a + n] == t[b + n]:
+                n += 1
+            found += [(-n, a, b)] if n >= min(window, len(t)) else []
+    return min(found, default=None)
+
+
+def test_longest_matches(spark, monkeypatch):
+    monkeypatch.setattr("editscope.llm.benchmark_overlap._PAIRS", 7)
+    for seed, window, block_words in ((1, 4, 1 << 20), (2, 1, 20), (3, 3, 1 << 20)):
+        documents, items = made_up_tables(seed)
+        df = spark.createDataFrame(documents, "doc_id long, text string")
+        bench = spark.createDataFrame(items, "item_id string, text string")
+        got = [(str(r.doc_id), r.item, -r.length, r.start, r.item_start) for r in longest_matches(df, bench, window, block_words=block_words).collect()]
+        assert sorted(got) == sorted((str(i), item or "", *match) for i, text in documents for item, passage in items if (match := longest(text, passage, window)))
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     nothing = spark.createDataFrame([], "item_id string, text string")
     assert [(r.n_words, r.n_hit, r["items"]) for r in benchmark_matches(documents, nothing).collect()] == [(2, 0, [])]
     assert benchmark_matches(documents.limit(0), nothing).collect() == []
+    assert longest_matches(documents, nothing).collect() == longest_matches(documents.limit(0), nothing).collect() == []
