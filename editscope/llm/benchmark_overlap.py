@@ -47,9 +47,9 @@ def _scan(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keys(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
-    """The next ``window`` word ids of each start, three to a number; 0 past the given length."""
+    """The next ``window`` word ids of each start, three to a number; 0 past the given length and in at least one spare place."""
     padded = np.r_[ids, np.zeros(window, dtype=ids.dtype)]
-    out = np.zeros((-(-window // _PER_KEY), len(starts)), dtype=np.uint64)
+    out = np.zeros((window // _PER_KEY + 1, len(starts)), dtype=np.uint64)
     for k in range(window):
         word = np.where(k < lengths, padded[starts + k], 0).astype(np.uint64)
         out[k // _PER_KEY] |= word << _U64(_BITS * (_PER_KEY - 1 - k % _PER_KEY))
