@@ -134,7 +134,8 @@ def _pairs(used: DataFrame, langs: DataFrame, buckets: int) -> DataFrame:
     tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "lang", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "source", "term", "p")
     partial = tiles.groupBy("lang", "bucket", "low", "high").applyInArrow(_compare, "lang string, a string, b string, value long, unused long")
-    summed = partial.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"), F.first("unused").alias("unused")).join(langs, "lang")
+    # Which source a bucket names first follows the order of its rows.
+    summed = partial.groupBy("lang", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("value").alias("value"), F.first("unused").alias("unused")).join(langs, "lang")
     either = lambda one, other: F.struct(F.col(one).alias("source"), F.col(other).alias("item"))
     return summed.select("lang", F.inline(F.array(either("a", "b"), either("b", "a"))), (F.col("value") + F.col("unused") * F.col("n_terms")).alias("value"))
 

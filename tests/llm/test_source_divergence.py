@@ -61,3 +61,11 @@ def test_values_and_ranks(spark, monkeypatch, held, bucket, block):
 
 def test_empty_table(spark):
     assert sd.source_divergence(spark.createDataFrame([], "text string, lang string, source string")).collect() == []
+
+
+def test_pairs_do_not_depend_on_the_order_of_rows(spark):
+    rows = [("en", s, f"t{i}", 1000 * (i + 1) * (1 + (s == "b"))) for i in range(40) for s in ("ab" if i % 2 else "ba")] + [("en", "a", None, 1), ("en", "b", None, 1)]
+    used = spark.createDataFrame([(*r, 2) for r in rows], "lang string, source string, term string, p long, n_sources int").coalesce(1)
+    value = sum((1000 * i) ** 2 // (3000 * i) for i in range(1, 41))
+    langs = spark.createDataFrame([("en", 41)], "lang string, n_terms long")
+    assert sorted(map(tuple, sd._pairs(used, langs, 8).collect())) == [("en", "a", "b", value), ("en", "b", "a", value)]
