@@ -12,7 +12,9 @@ BLOB_SCHEMA = "blob_oid string, content binary"
 
 
 def read_blobs(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(BLOB_SCHEMA).parquet(path)
+    """The stored objects, each with its place in the files, ``stored_at``."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("stored_at")
+    return spark.read.schema(BLOB_SCHEMA).parquet(path).select("blob_oid", "content", place)
 
 
 def read_blob_files(spark: SparkSession, root: str) -> DataFrame:
@@ -20,9 +22,18 @@ def read_blob_files(spark: SparkSession, root: str) -> DataFrame:
     return read_documents(stored_ids(spark, root), root)
 
 
-def distinct_blobs(blobs: DataFrame) -> DataFrame:
-    """One row per object id; stored copies of an object are identical, so any one will do."""
-    return blobs.where(F.col("blob_oid").isNotNull()).dropDuplicates(["blob_oid"])
+def distinct_blobs(blobs: DataFrame, oids: DataFrame | None = None) -> DataFrame:
+    """One row per object id, or per id in ``oids``; stored copies of an object are identical, so any one will do.
+
+    Where objects have a place (``stored_at``), the copy to keep is chosen by ids and places alone.  Contents
+    then pass by a table of these and are never sorted, so a task needs no memory for them.
+    """
+    named = blobs.where(F.col("blob_oid").isNotNull())
+    wanted = lambda df: df if oids is None else df.join(oids.select("blob_oid").distinct(), "blob_oid", "left_semi")
+    if "stored_at" not in blobs.columns:
+        return wanted(named.dropDuplicates(["blob_oid"]))
+    first = wanted(named.groupBy("blob_oid").agg(F.min("stored_at").alias("stored_at")))
+    return named.join(first.hint("shuffle_hash"), ["blob_oid", "stored_at"], "left_semi").select("blob_oid", "content")
 
 
 def blob_scan(blobs: DataFrame) -> DataFrame:
@@ -34,10 +45,5 @@ def blob_scan(blobs: DataFrame) -> DataFrame:
 
 
 def documents_for(blobs: DataFrame, oids: DataFrame) -> DataFrame:
-    """Distinct stored documents whose id is among ``oids`` (each parsed once however many saves use it).
-
-    Copies are removed first: the partial aggregate keeps one copy per object in
-    each task before the exchange, so many copies of one object never pile up in one
-    task.  The semi-join then meets one row per object, already clustered on blob_oid.
-    """
-    return distinct_blobs(blobs).join(oids.select("blob_oid").distinct(), "blob_oid", "left_semi")
+    """Distinct stored documents whose id is among ``oids`` (each parsed once however many saves use it)."""
+    return distinct_blobs(blobs, oids)
