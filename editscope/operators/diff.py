@@ -9,7 +9,7 @@ number of versions, so a triple that a busy model never drops is spread like any
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TRIPLE = ["subject", "predicate", "object"]
@@ -97,6 +97,60 @@ def neighbour_counts(versions: DataFrame, sets: DataFrame, model: str = "model_i
     return counted.withColumn("n_removed", F.col("prev_set") - F.col("n_set") + F.col("n_added"))
 
 
+def changed_keys(versions: DataFrame, sets: DataFrame, model: str = "model_id", doc_key: str = "blob_oid") -> DataFrame:
+    """Per version: the hashes of the triples it ``added`` and ``removed``, from its document and the one before.
+
+    ``sets`` come from :func:`triple_sets`.  Versions that bring back the document before them are left out.
+    """
+    steps = versions.select(model, "ord", "version_id", F.col(doc_key).alias("doc"))
+    before = steps.select(model, (F.col("ord") + 1).alias("ord"), F.col("version_id").alias("prev_version_id"), F.col("doc").alias("prev_doc"))
+    pairs = steps.join(before, [model, "ord"], "left").where(~F.col("doc").eqNullSafe(F.col("prev_doc")))
+    keys = sets.select(F.col(doc_key).alias("doc"), "keys")
+    # First versions have no document before them: they meet their own hashes last, so that these don't gather in one task.
+    both = pairs.join(keys.toDF("prev_doc", "prev_keys"), "prev_doc", "left").join(keys, "doc", "left")
+    now, then = (F.coalesce(c, F.array().cast("array<bigint>")) for c in ("keys", "prev_keys"))
+    return both.select(model, "ord", "version_id", "prev_version_id", "doc", "prev_doc",
+                       F.array_except(now, then).alias("added"), F.array_except(then, now).alias("removed"))
+
+
+def key_steps(changed: DataFrame, model: str = "model_id") -> DataFrame:
+    """One row per triple that a version added or removed, as :func:`triple_steps` has them, with a hash for the triple."""
+    side = lambda name, here: F.transform(name, lambda k: F.struct(
+        k.alias("k1"), F.lit(here).cast("long").alias("copies"), F.lit(1 - here).cast("long").alias("prev_copies")))
+    return changed.select(model, "ord", F.inline_outer(F.concat(side("added", 1), side("removed", 0)))).where("k1 is not null")
+
+
+def changes_by_document(changed: DataFrame, model: str = "model_id") -> DataFrame:
+    """Per version and its document: which of its triples it ``added``, and which the next version ``removed``."""
+    none = F.lit(None).cast("array<bigint>")
+    sides = F.array(
+        F.struct(F.col("doc").alias("blob_oid"), F.col("version_id").alias("version_id"), F.col("ord").alias("ord"), F.col("added").alias("added"), none.alias("removed")),
+        F.struct(F.col("prev_doc").alias("blob_oid"), F.col("prev_version_id").alias("version_id"), (F.col("ord") - 1).alias("ord"), none.alias("added"), F.col("removed").alias("removed")))
+    held = changed.select(model, F.inline_outer(sides)).where("size(added) > 0 or size(removed) > 0")
+    return held.groupBy("blob_oid", model, "ord", "version_id").agg(
+        F.first("added", ignorenulls=True).alias("added"), F.first("removed", ignorenulls=True).alias("removed"))
+
+
+def changed_triples(triples: DataFrame, held: str, model: str = "model_id") -> DataFrame:
+    """The rows of :func:`triple_steps` for triples that a version added or removed.
+
+    ``triples`` are those of the documents of :func:`changes_by_document`, whose columns ``held`` has.
+    """
+    key, one, none = F.xxhash64(*TRIPLE), F.lit(1).cast("long"), F.lit(0).cast("long")
+    version, no_version = F.col(f"{held}.version_id"), F.lit(None).cast("long")
+
+    def step(keys: str, after: int, here: Column, before: Column, version_id: Column, prev_version_id: Column) -> Column:
+        return F.when(F.array_contains(f"{held}.{keys}", key), F.struct(
+            F.col(f"{held}.{model}").alias(model), (F.col(f"{held}.ord") + after).alias("ord"), here.alias("copies"), before.alias("prev_copies"),
+            version_id.alias("version_id"), prev_version_id.alias("prev_version_id")))
+
+    steps = F.array(step("added", 0, one, none, version, no_version), step("removed", 1, none, one, no_version, version))
+    rows = triples.select(*TRIPLE, "obj_is_literal", F.explode_outer(steps).alias("step")).where("step is not null")
+    # A document may state a triple more than once.
+    return rows.select(*TRIPLE, "obj_is_literal", "step.*").groupBy(model, *TRIPLE, "ord", "copies", "prev_copies", "version_id", "prev_version_id") \
+        .agg(F.max("obj_is_literal").alias("obj_is_literal"))
+
+
 _ADDED = "copies > 0 and prev_copies = 0"
 _REMOVED = "copies = 0 and prev_copies > 0"
 
@@ -153,11 +207,10 @@ def successor_rows(steps: DataFrame, versions: DataFrame, model: str = "model_id
 
 def triple_diff(steps: DataFrame, versions: DataFrame, model: str = "model_id") -> DataFrame:
     """Triples each version added and removed, one row per change."""
-    added = steps.where(_ADDED).select(
-        "version_id", model, "ord", F.lit("added").alias("change"), *TRIPLE, "obj_is_literal")
-    removed = successor_rows(steps, versions, model).select(
-        "version_id", model, "ord", F.lit("removed").alias("change"), *TRIPLE, "obj_is_literal")
-    return added.unionByName(removed)
+    change = F.when(F.expr(_ADDED), "added").when(F.expr(_REMOVED), "removed").alias("change")
+    changes = steps.where(f"({_ADDED}) or ({_REMOVED})").select(model, "ord", change, *TRIPLE, "obj_is_literal")
+    return changes.join(versions.select(model, "ord", "version_id"), [model, "ord"]).select(
+        "version_id", model, "ord", "change", *TRIPLE, "obj_is_literal")
 
 
 def predicate_churn(changes: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def stays(steps: DataFrame) -> DataFrame:
     """One row per triple and stay: ``from_ord``, and ``gone_ord``, the first ordinal without the triple.
 
     ``steps`` are those of :func:`editscope.operators.diff.triple_steps`, with full triples or with
-    fingerprints.  For a triple that the last version holds, ``gone_ord`` is past that version.
+    fingerprints; those that changed are enough.  For a triple that the last version holds, ``gone_ord``
+    is past that version or NULL.
     """
     names = [c for c in ("model_id", *TRIPLE, "k1", "k2") if c in steps.columns]
     rest = [c for c in ("obj_is_literal",) if c in steps.columns]
@@ -32,10 +33,11 @@ def triple_lifespans(steps: DataFrame, versions: DataFrame) -> DataFrame:
 
     ``valid_to`` is the time of the save that removed the triple, NULL while it is still there.
     """
-    came = versions.select("model_id", F.col("ord").alias("from_ord"), F.col("commit_time").alias("valid_from"))
+    last = versions.groupBy("model_id").agg(F.max("ord").alias("last_ord"))
+    came = versions.join(last, "model_id").select("model_id", F.col("ord").alias("from_ord"), F.col("commit_time").alias("valid_from"), "last_ord")
     went = versions.select("model_id", F.col("ord").alias("gone_ord"), F.col("commit_time").alias("valid_to"))
     return stays(steps).join(came, ["model_id", "from_ord"]).join(went, ["model_id", "gone_ord"], "left").select(
-        "model_id", *TRIPLE, "obj_is_literal", "from_ord", (F.col("gone_ord") - 1).alias("to_ord"), "valid_from", "valid_to")
+        "model_id", *TRIPLE, "obj_is_literal", "from_ord", F.coalesce(F.col("gone_ord") - 1, "last_ord").alias("to_ord"), "valid_from", "valid_to")
 
 
 def session_yield(steps: DataFrame, versions: DataFrame, gap_min: int = 60) -> DataFrame:

@@ -202,8 +202,19 @@ class EditHistory:
 
     @cached_property
     def steps(self) -> DataFrame:
-        """Which triples each save kept, added or removed."""
-        return diff.triple_steps(self.history)
+        """Which triples each save added or removed.
+
+        Versions are compared by hashes; only the triples that changed are then brought together as text.
+        """
+        held = diff.changes_by_document(self.changed_keys)
+        documents = self.parsed.join(held.hint("shuffle_hash"), "blob_oid")
+        # The triples of a document go with the version that holds it.
+        return diff.changed_triples(self._triples_in(documents.withColumn("blob_oid", F.struct(*held.columns))), "blob_oid")
+
+    @cached_property
+    def changed_keys(self) -> DataFrame:
+        """Hashes of the triples that each save added and removed."""
+        return diff.changed_keys(self.versions, diff.triple_sets(self.document_triples))
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -329,6 +340,10 @@ class StoredHistory(EditHistory):
         return self.triples.join(v, "version_id").select(
             "version_id", "model_id", "ord", "commit_time", "subject", "predicate", "object", "obj_is_literal")
 
+    @cached_property
+    def steps(self) -> DataFrame:
+        return diff.triple_steps(self.history)
+
     @cached_property
     def own_annotations(self) -> DataFrame:
         return ann.own_annotations(self.history)

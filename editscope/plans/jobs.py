@@ -316,7 +316,7 @@ def contributor_effort(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of what each work session added lasted, was corrected at once, or was undone later."""
     h = load_history(spark, data_dir)
-    return lifespans.session_yield(diff.triple_steps(h.history, fingerprint=True), h.versions)
+    return lifespans.session_yield(diff.key_steps(h.changed_keys), h.versions)
 
 
 def save_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
