@@ -32,14 +32,16 @@ class EditHistory:
 
     ``checkpoint_parse`` materializes the parsed documents with ``checkpoint()``
     (in the session's checkpoint folder), because both the version numbering and
-    the statement rows read them.
+    the statement rows read them.  ``placed_blobs`` are the same blobs with their places,
+    by which copies are told apart without sorting documents.
     """
 
     def __init__(self, commit_log: DataFrame, blobs: DataFrame, catalog_entries: DataFrame | None = None,
                  since=timeline.SINCE, tz: str = "UTC", checkpoint_parse: bool = True, catalog: DataFrame | None = None,
-                 until: str | None = None):
+                 until: str | None = None, placed_blobs: DataFrame | None = None):
         self.commit_log = commit_log
         self.blobs = blobs
+        self.placed_blobs = placed_blobs
         self.catalog_entries = catalog_entries
         self.since = since
         self.tz = tz
@@ -53,7 +55,7 @@ class EditHistory:
     def continued(self, known: DataFrame, first_version_id: int) -> EditHistory:
         """The same history without the saves in ``known`` (sha, model_id), numbered from the given id."""
         rest = EditHistory(self.commit_log, self.blobs, self.catalog_entries, self.since, self.tz, self.checkpoint_parse,
-                           self._catalog, self.until)
+                           self._catalog, self.until, self.placed_blobs)
         rest._known, rest._first_version_id = known, first_version_id
         return rest
 
@@ -90,7 +92,8 @@ class EditHistory:
     # -- documents ----------------------------------------------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
-        docs = blob_src.documents_for(self.blobs, self._kept_available)
+        stored = self.blobs if self.placed_blobs is None else self.placed_blobs
+        docs = blob_src.documents_for(stored, self._kept_available)
         parsed = turtle.parse_documents(docs)
         if not self.checkpoint_parse:
             return parsed

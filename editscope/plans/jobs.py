@@ -38,6 +38,7 @@ def load_history(spark: SparkSession, data_dir: str, **kwargs) -> EditHistory:
         log_src.read_commit_log(spark, table_path(data_dir, "commit_log")),
         blob_src.read_blobs(spark, table_path(data_dir, "blobs")),
         catalog_src.read_catalog_entries(spark, table_path(data_dir, "catalog_entries")),
+        placed_blobs=blob_src.read_blobs(spark, table_path(data_dir, "blobs"), placed=True),
         **kwargs,
     )
 
@@ -75,7 +76,7 @@ def commit_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blob_src.blob_scan(blob_src.read_blobs(spark, table_path(data_dir, "blobs")))
+    return blob_src.blob_scan(blob_src.read_blobs(spark, table_path(data_dir, "blobs"), placed=True))
 
 
 def missing_blobs(spark: SparkSession, data_dir: str) -> DataFrame:

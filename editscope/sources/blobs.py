@@ -11,10 +11,11 @@ from editscope.sources.document_files import read_documents, stored_ids
 BLOB_SCHEMA = "blob_oid string, content binary"
 
 
-def read_blobs(spark: SparkSession, path: str) -> DataFrame:
-    """The stored objects, each with its place in the files, ``stored_at``."""
+def read_blobs(spark: SparkSession, path: str, placed: bool = False) -> DataFrame:
+    """The stored objects; if ``placed``, each with its place in the files, ``stored_at``."""
+    blobs = spark.read.schema(BLOB_SCHEMA).parquet(path)
     place = F.struct("_metadata.file_path", "_metadata.row_index").alias("stored_at")
-    return spark.read.schema(BLOB_SCHEMA).parquet(path).select("blob_oid", "content", place)
+    return blobs.select("blob_oid", "content", place) if placed else blobs
 
 
 def read_blob_files(spark: SparkSession, root: str) -> DataFrame:
