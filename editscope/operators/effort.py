@@ -24,6 +24,7 @@ from editscope.functions.expressions import (
     whole_days_between,
 )
 from editscope.operators.ranking import dense_row_number, running_total
+from editscope.session import ensure_checkpoint_dir
 
 SESSION_GAPS_MIN = (30, 60)
 CAMPAIGN_GAPS_DAYS = (1, 7, 30)
@@ -160,6 +161,9 @@ def contributor_effort(steps: DataFrame, history: DataFrame) -> DataFrame:
     edited = steps.where("copies > 0 and prev_copies = 0").select("version_id", "subject").distinct()
     touched = named.join(edited, ["version_id", "subject"], "left_semi") \
         .select("contributor", "version_id", "model_id", "commit_time").distinct()
+    # Read twice below: without a copy, all versions would be compared twice.
+    ensure_checkpoint_dir(touched.sparkSession)
+    touched = touched.checkpoint()
     totals = touched.groupBy("contributor").agg(
         F.count_distinct("model_id").alias("n_models"), F.count("version_id").alias("n_saves"))
     ordered = dense_row_number(touched.drop("model_id"), ["commit_time", "version_id"], ["contributor"], name="ord")
