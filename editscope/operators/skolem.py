@@ -67,7 +67,8 @@ def skolemized_triples(statements: DataFrame, scattered: DataFrame, doc_key: str
 
     node = F.when(F.col("triples")[0]["subj_is_bnode"], skolem_id(*map(greatest, KEY_PREDICATES)))
     # No statement is without triples.  The outer form keeps Spark from testing for it, which would build the array once more for each use.
-    rows = statements.select(doc_key, node.alias("node"), F.inline_outer("triples"))
+    # Ids come in a step of their own: beside the generator, Spark would work them out for each of its rows.
+    rows = statements.select(doc_key, node.alias("node"), "triples").select(doc_key, "node", F.inline_outer("triples"))
     triple = [F.col("pred").alias("predicate"), F.col("obj").alias("object"), "obj_is_literal"]
     joined = Window.partitionBy(doc_key, "subj_is_bnode", "subj")
     shared = F.when(F.col("subj_is_bnode"), skolem_id(*[_key_part(p).over(joined) for p in KEY_PREDICATES]))

@@ -20,6 +20,8 @@ worker.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,15 @@ from editscope.functions.expressions import RDF_TYPE, XSD_STRING
 
 STATEMENT_TYPE = "struct<subj:string,subj_is_bnode:boolean,pred:string,obj:string,obj_is_literal:boolean>"
 
-# Java regular expressions for the terms of the subset.
-IRI = r'<[^<>"{}|^`\\\x00-\x20]*+>'
+# Java regular expressions for the terms of the subset.  Runs of a class are matched fastest when they are greedy
+# and the class names its characters one by one; no class holds what may follow it, so nothing is tried again at length.
+_CONTROL_AND_SPACE = "".join(f"\\x{code:02x}" for code in range(0x21))
+IRI = r'<[^<>"{}|^`\\' + _CONTROL_AND_SPACE + "]*>"
 BNODE = r"_:[\p{L}\p{N}_](?:[\p{L}\p{N}_.\-]*[\p{L}\p{N}_\-])?"
-LITERAL = r'"(?:[^"\\\r\n]++|\\.)*+"(?:\^\^' + IRI + r"|@[A-Za-z]++(?:-[A-Za-z0-9]++)*+)?"
+LITERAL = r'"[^"\\\r\n]*(?:\\.[^"\\\r\n]*)*+"(?:\^\^' + IRI + r"|@[A-Za-z]++(?:-[A-Za-z0-9]++)*+)?"
 KEYWORD_A = r'a(?=[\s<"_#])'
 FILLER = r"(?:\s++|#[^\r\n]*+)"
-_W = FILLER + "*+"
+_W = r"\s*+(?:#[^\r\n]*\s*)*+"
 _SUBJ = f"(?:{IRI}|{BNODE})"
 _VERB = f"(?:{IRI}|{KEYWORD_A})"
 _OBJ = f"(?:{IRI}|{BNODE}|{LITERAL})"
@@ -42,9 +46,9 @@ _POLIST = f"{_VERB}{_W}{_OBJLIST}(?:{_W};(?:{_W}{_VERB}{_W}{_OBJLIST})?+)*+"
 # A grammatical statement with the filler before it, or the filler that ends the document.
 STATEMENT = f"{_W}{_SUBJ}{_W}{_POLIST}{_W}\\.|{FILLER}++\\z"
 # One term or separator, with any comments before it (group 1 is the token).
-TOKEN = f"(?:#[^\\r\\n]*+\\s*+)*+({IRI}|{BNODE}|{LITERAL}|{KEYWORD_A}|[;,.])"
+TOKEN = f"(?:#[^\\r\\n]*\\s*)*+({IRI}|{BNODE}|{LITERAL}|{KEYWORD_A}|[;,.])"
 
-_XSD_STRING_SUFFIX = "\\^\\^<" + XSD_STRING.replace(".", "\\.") + ">$"
+_XSD_STRING_SUFFIX = f"^^<{XSD_STRING}>"
 
 
 def _subject(tok: Column) -> Column:
@@ -60,7 +64,8 @@ def _object(tok: Column) -> Column:
     return (
         F.when(tok.startswith("<"), F.substring(tok, 2, F.length(tok) - 2))
         .when(tok.startswith("_:"), F.substring(tok, 3, 1 << 30))
-        .otherwise(F.regexp_replace(tok, _XSD_STRING_SUFFIX, ""))
+        .when(tok.endswith(_XSD_STRING_SUFFIX), F.substring(tok, F.lit(1), F.length(tok) - len(_XSD_STRING_SUFFIX)))
+        .otherwise(tok)
     )
 
 
@@ -116,25 +121,28 @@ def parse_documents(docs: DataFrame, oid: str = "blob_oid", content: str = "cont
         F.when(~F.col("_utf8"), F.lit("invalid UTF-8"))
         .when(~covered, F.concat(F.lit("not in the long-form subset: "), F.substring(F.trim(residual), 1, 60)))
     )
-    # The last piece may be the trailing filler; it never ends in a statement's '.'.
-    statements = F.filter("_pieces", lambda p: ~p.rlike(f"^{FILLER}++$"))
-    nodes = F.filter(F.transform("statements", lambda s: F.regexp_extract(s, f"^{_W}({BNODE})", 1)), lambda n: n != "")
+    # Only the last piece may be the trailing filler.
+    n = F.size("_pieces")
+    statements = F.when(F.get("_pieces", n - 1).rlike(f"^{FILLER}++$"), F.slice("_pieces", F.lit(1), n - 1)).otherwise(F.col("_pieces"))
+    labelled = F.filter("statements", lambda s: s.contains("_:"))
+    nodes = F.filter(F.transform(labelled, lambda s: F.regexp_extract(s, f"^{_W}({BNODE})", 1)), lambda n: n != "")
     return checked.select(
         "blob_oid",
         reason.isNull().alias("accepted"),
         reason.alias("reason"),
         F.when(reason.isNull(), statements).alias("statements"),
-    ).withColumn("scattered", F.size(F.array_distinct(nodes)) < F.size(nodes))
+    ).withColumn("_nodes", nodes).withColumn("scattered", F.size(F.array_distinct("_nodes")) < F.size("_nodes")).drop("_nodes")
 
 
-def statement_triples(parsed: DataFrame, mentioning: list[str] | None = None) -> DataFrame:
+def statement_triples(parsed: DataFrame, mentioning: list[str] | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """One row per statement of each accepted document, with its ``triples`` as an array of STATEMENT_TYPE.
 
+    Columns of the document named in ``carried`` go with each of its statements.
     With ``mentioning``, only statements whose text contains one of those strings are
     tokenized: a cheap exact pre-filter when the caller wants rows with particular
     IRIs, which always appear in full inside their statement.
     """
-    stmts = parsed.where("accepted").select("blob_oid", F.explode("statements").alias("_s"))
+    stmts = parsed.where("accepted").select("blob_oid", *carried, F.explode("statements").alias("_s"))
     if mentioning:
         hit = F.lit(False)
         for text in mentioning:
@@ -143,10 +151,10 @@ def statement_triples(parsed: DataFrame, mentioning: list[str] | None = None) ->
     toks = F.regexp_extract_all(F.col("_s"), F.lit(TOKEN), 1)
     t = F.col("_t")
     is_simple = F.size(t) == 4
-    staged = stmts.select("blob_oid", toks.alias("_t")).select("blob_oid", "_t", F.when(~is_simple, _part_ends(t)).alias("_p"))
+    staged = stmts.select("blob_oid", *carried, toks.alias("_t")).select("blob_oid", *carried, "_t", F.when(~is_simple, _part_ends(t)).alias("_p"))
     simple = F.array(_triple(F.element_at(t, 1), F.element_at(t, 2), F.element_at(t, 3)))
     rows = F.when(is_simple, simple).otherwise(_list_rows(t, F.col("_p")))
-    return staged.select("blob_oid", rows.alias("triples"))
+    return staged.select("blob_oid", *carried, rows.alias("triples"))
 
 
 def statement_rows(parsed: DataFrame, mentioning: list[str] | None = None) -> DataFrame:

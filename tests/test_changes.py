@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from editscope.operators import diff
+from editscope.operators import diff, skolem
+from editscope.sources import turtle
 from tests.builders import DC, EX, OWL, History, annotated, triple
 
 M1, M2 = "00000000000000a1", "00000000000000b2"
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_node_ids_are_made_once_per_statement(spark):
+    kind = f"blob_oid string, triples array<{turtle.STATEMENT_TYPE}>"
+    rows = skolem.skolemized_triples(spark.createDataFrame([], kind), spark.createDataFrame([], f"blob_oid string, {turtle.STATEMENT_TYPE[7:-1]}"))
+    of_statements = _plan(rows).split("Window")[0]
+    assert of_statements.index("inline") < of_statements.index("md5")
+
+
 def test_steps_are_the_changes(spark):
     one, two, three = (triple(EX + "s", EX + "p", f"<{EX}o{n}>") for n in range(3))
     note = annotated("n", (EX + "s", EX + "p", EX + "o1"), contributor="Ann")
