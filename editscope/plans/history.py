@@ -171,6 +171,25 @@ class EditHistory:
     def _triples_in(parsed: DataFrame) -> DataFrame:
         return skolem.skolemized_triples(turtle.statement_triples(parsed.where("not scattered")), turtle.statement_rows(parsed.where("scattered")))
 
+    def keep_statements(self) -> None:
+        """Cut the documents into triples once, for builds that go through all of them several times.
+
+        Each document meets the versions that hold it while it is still a single row, so neither its
+        statements nor its triples are shuffled or sorted for that.
+        """
+        holders = self.versions.groupBy("blob_oid").agg(F.collect_list("version_id").alias("version_ids"))
+        documents = self.parsed.join(holders.hint("shuffle_hash"), "blob_oid")
+        kept = turtle.statement_triples(documents, carried=["scattered", "version_ids"]).checkpoint()
+
+        def triples(statements: DataFrame, key: str) -> DataFrame:
+            return skolem.skolemized_triples(
+                statements.where("not scattered"), statements.where("scattered").select(key, F.inline_outer("triples")), key)
+
+        by_version = kept.select(F.explode("version_ids").alias("version_id"), "scattered", "triples")
+        self.raw = by_version.select("version_id", F.inline_outer("triples"))
+        self.triples = triples(by_version, "version_id").select("version_id", "subject", "predicate", "object", "obj_is_literal")
+        self.document_triples = triples(kept, "blob_oid")
+
     def _documents_of(self, versions: DataFrame) -> DataFrame:
         return self.parsed.join(versions.select("blob_oid"), "blob_oid", "left_semi")
 

@@ -54,6 +54,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def write_tables(history, root: str) -> DataFrame:
     """Write the versions, triples and models tables under ``root``; return the versions read back."""
+    history.keep_statements()
     versions = history.write_versions(os.path.join(root, "versions"))
     write_counted(history.triples, os.path.join(root, "triples"), sort_by="version_id")
     history.model_rollup().write.mode("overwrite").parquet(os.path.join(root, "models"))
@@ -66,9 +67,10 @@ def build_store(history, root: str) -> DataFrame:
     Documents that cannot be parsed go to the table ``rejected_documents``.  Returns one row of
     ingest counts.  The written tables replace any earlier store at the same place.
     """
-    spark = history.raw.sparkSession
-    n_raw = write_raw(history.raw, os.path.join(root, "raw"))
     versions = write_tables(history, root)
+    spark = versions.sparkSession
+    # The statements of a version already lie together.
+    n_raw = write_counted(history.raw, os.path.join(root, "raw"), sort_by="version_id")
     history.rejected_documents.write.mode("overwrite").parquet(os.path.join(root, "rejected_documents"))
     k = F.lit(1).alias("k")
     n_saves = history.saves.agg(k, F.count(F.lit(1)).alias("n_saves"))

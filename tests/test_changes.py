@@ -13,6 +13,24 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_kept_statements_give_the_same_tables(spark):
+    note = annotated("n", (EX + "s", EX + "p", EX + "o1"), contributor="Ann")
+    scattered = f"_:x a <{OWL}Axiom> ; <{OWL}annotatedSource> <{EX}s> .\n_:x <{DC}date> \"2025\" .\n"
+    one = triple(EX + "s", EX + "p", f"<{EX}o1>")
+    h = History()
+    for model in (M1, M2):
+        for day, document in enumerate((one + one + note, "# nothing\n", scattered, one + one + note, "@prefix is refused"), 1):
+            h.save(model, f"2025-02-0{day}T10:00:00Z", document)
+    plain, kept = h.build(spark), h.build(spark)
+    kept.keep_statements()
+    for name in ("raw", "triples", "document_triples"):
+        before, now = getattr(plain, name), getattr(kept, name)
+        assert now.columns == before.columns
+        assert sorted(map(repr, now.collect())) == sorted(map(repr, before.collect())), name
+        # Documents are not cut into terms again.
+        assert "regexp_extract_all" in _plan(before) and "regexp_extract_all" not in _plan(now)
+
+
 def test_node_ids_are_made_once_per_statement(spark):
     kind = f"blob_oid string, triples array<{turtle.STATEMENT_TYPE}>"
     rows = skolem.skolemized_triples(spark.createDataFrame([], kind), spark.createDataFrame([], f"blob_oid string, {turtle.STATEMENT_TYPE[7:-1]}"))
