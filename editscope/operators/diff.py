@@ -71,7 +71,14 @@ def triple_sets(triples: DataFrame, doc_key: str = "blob_oid") -> DataFrame:
 
     Two triples of the compared documents share a 64-bit hash with negligible probability.
     """
-    return triples.groupBy(doc_key).agg(F.count(F.lit(1)).alias("n_rows"), F.collect_set(F.xxhash64(*TRIPLE)).alias("keys"))
+    return key_sets(triples.select(doc_key, F.xxhash64(*TRIPLE).alias("key")), doc_key)
+
+
+def key_sets(keys: DataFrame, doc_key: str = "blob_oid") -> DataFrame:
+    """The same from rows that have the hash of a triple as ``key``."""
+    # Copies go from the finished list, where numbers are compared as such.
+    listed = keys.groupBy(doc_key).agg(F.collect_list("key").alias("keys"))
+    return listed.select(doc_key, F.size("keys").cast("long").alias("n_rows"), F.array_distinct("keys").alias("keys"))
 
 
 def neighbour_counts(versions: DataFrame, sets: DataFrame, model: str = "model_id", doc_key: str = "blob_oid") -> DataFrame:

@@ -55,12 +55,22 @@ def skolem_rewrite(statements: DataFrame, doc_key: str = "blob_oid") -> DataFram
     )
 
 
+def _rest() -> list[Column]:
+    return [F.col("pred").alias("predicate"), F.col("obj").alias("object"), F.col("obj_is_literal")]
+
+
 def skolemized_triples(statements: DataFrame, scattered: DataFrame, doc_key: str = "blob_oid") -> DataFrame:
     """All triples of the documents with blank subjects replaced, kept as a bag.
 
-    ``statements`` has an array of ``triples`` per statement, from documents where no other statement
-    adds to a blank node: its id follows from the statement alone, and nothing is brought together.
-    ``scattered`` has the rows of the other documents.
+    ``statements`` are for :func:`whole_triples`, ``scattered`` for :func:`scattered_triples`.
+    """
+    return whole_triples(statements, doc_key).unionByName(scattered_triples(scattered, doc_key))
+
+
+def whole_triples(statements: DataFrame, doc_key: str = "blob_oid") -> DataFrame:
+    """Triples of documents where no other statement adds to a blank node, from an array of ``triples`` per statement.
+
+    A node's id then follows from the statement alone, and nothing is brought together.
     """
     def greatest(predicate: str) -> Column:
         return F.array_max(F.transform(F.filter("triples", lambda t: t["pred"] == predicate), lambda t: t["obj"]))
@@ -69,8 +79,11 @@ def skolemized_triples(statements: DataFrame, scattered: DataFrame, doc_key: str
     # No statement is without triples.  The outer form keeps Spark from testing for it, which would build the array once more for each use.
     # Ids come in a step of their own: beside the generator, Spark would work them out for each of its rows.
     rows = statements.select(doc_key, node.alias("node"), "triples").select(doc_key, "node", F.inline_outer("triples"))
-    triple = [F.col("pred").alias("predicate"), F.col("obj").alias("object"), "obj_is_literal"]
+    return rows.select(doc_key, F.coalesce("node", "subj").alias("subject"), *_rest())
+
+
+def scattered_triples(rows: DataFrame, doc_key: str = "blob_oid") -> DataFrame:
+    """Triples of the other documents, from a row per triple."""
     joined = Window.partitionBy(doc_key, "subj_is_bnode", "subj")
     shared = F.when(F.col("subj_is_bnode"), skolem_id(*[_key_part(p).over(joined) for p in KEY_PREDICATES]))
-    return rows.select(doc_key, F.coalesce("node", "subj").alias("subject"), *triple).unionByName(
-        scattered.select(doc_key, F.coalesce(shared, "subj").alias("subject"), *triple))
+    return rows.select(doc_key, F.coalesce(shared, "subj").alias("subject"), *_rest())

@@ -70,9 +70,13 @@ def current_rows(spark: SparkSession, root: str, name: str, last: int, buckets:
     return _latest_rows(stored_rows(spark, root, name, last, buckets)).drop("delivery", "bucket")
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    """Write rows by bucket; a bucket with many rows is split into several files."""
-    rows.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
+def _write(rows: DataFrame, path: str, together: bool = False) -> None:
+    """Write rows by bucket; a bucket with many rows is split into several files.
+
+    ``together`` says that the rows of a bucket already lie in few tasks.
+    """
+    placed = rows if together else rows.hint("rebalance", F.col("bucket"))
+    placed.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def _merge(spark: SparkSession, root: str, last: int) -> None:
@@ -100,10 +104,10 @@ def deliver(spark: SparkSession, root: str, delivery: int, history: EditHistory)
     came = new.version_ids.withColumn("came_with", F.lit(delivery)).checkpoint()
     touched = _buckets(came)
 
-    def write(name: str, rows: DataFrame) -> None:
-        _write(rows.withColumn("delivery", F.lit(delivery)), _part(root, name, delivery, delivery))
+    def write(name: str, rows: DataFrame, together: bool = False) -> None:
+        _write(rows.withColumn("delivery", F.lit(delivery)), _part(root, name, delivery, delivery), together)
 
-    write("triples", came.select("version_id", "blob_oid", model_bucket().alias("bucket")).join(new.document_triples, "blob_oid").drop("blob_oid"))
+    write("triples", new.triples_by_bucket(came.select("version_id", "blob_oid", model_bucket().alias("bucket"))), together=True)
 
     models = came.select("model_id").distinct()
     stored = known.join(models, "model_id", "left_semi")
@@ -121,7 +125,9 @@ def deliver(spark: SparkSession, root: str, delivery: int, history: EditHistory)
     place = ["model_id", "ord"]
     triples = stored_rows(spark, root, "triples", delivery, touched)
     near = ordered.join(around_new(-1, 0, 1), place, "left_semi")
-    sets = diff.triple_sets(triples.join(near.select("version_id"), "version_id", "left_semi"), "version_id")
+    # Triples meet the versions to compare as hashes.  An inner join, as Spark would move a semi join before the hashing.
+    keys = triples.select("version_id", F.xxhash64(*diff.TRIPLE).alias("key")).join(near.select("version_id"), "version_id")
+    sets = diff.key_sets(keys, "version_id").checkpoint()
     counts = diff.neighbour_counts(near, sets, doc_key="version_id")
     measures = ["n_triples", "triples_added", "triples_removed"]
     changed = diff.version_metrics(ordered.join(around_new(0, 1), place, "left_semi").drop(*measures), counts)

@@ -190,6 +190,21 @@ class EditHistory:
         self.triples = triples(by_version, "version_id").select("version_id", "subject", "predicate", "object", "obj_is_literal")
         self.document_triples = triples(kept, "blob_oid")
 
+    def triples_by_bucket(self, held: DataFrame) -> DataFrame:
+        """The triples of some versions with their ``bucket``, each bucket's brought together.
+
+        ``held`` has blob_oid, bucket and version_id.  Documents meet their versions and buckets as single rows and are
+        cut into triples where these are used.
+        """
+        versions = held.groupBy("blob_oid", "bucket").agg(F.collect_list("version_id").alias("version_ids"))
+        documents = self.parsed.join(versions.hint("shuffle_hash"), "blob_oid").withColumn("blob_oid", F.struct("bucket", "version_ids"))
+        bucket = F.col("blob_oid.bucket")
+        whole = skolem.whole_triples(turtle.statement_triples(documents.where("not scattered").hint("rebalance", bucket)))
+        # Blank nodes are brought together by themselves, which spreads the document again.
+        scattered = skolem.scattered_triples(turtle.statement_rows(documents.where("scattered"))).hint("rebalance", bucket)
+        return whole.unionByName(scattered).select(
+            bucket.alias("bucket"), F.explode("blob_oid.version_ids").alias("version_id"), "subject", "predicate", "object", "obj_is_literal")
+
     def _documents_of(self, versions: DataFrame) -> DataFrame:
         return self.parsed.join(versions.select("blob_oid"), "blob_oid", "left_semi")
 

@@ -31,6 +31,30 @@ def test_kept_statements_give_the_same_tables(spark):
         assert "regexp_extract_all" in _plan(before) and "regexp_extract_all" not in _plan(now)
 
 
+def test_documents_reach_their_bucket_before_they_are_cut(spark):
+    note = annotated("n", (EX + "s", EX + "p", EX + "o1"), contributor="Ann")
+    scattered = f"_:x a <{OWL}Axiom> ; <{OWL}annotatedSource> <{EX}s> .\n_:x <{DC}date> \"2025\" .\n"
+    one = triple(EX + "s", EX + "p", f"<{EX}o1>")
+    h = History()
+    for model in (M1, M2):
+        for day, document in enumerate((one + one + note, "# nothing\n", scattered, one + one + note, "@prefix is refused"), 1):
+            h.save(model, f"2025-02-0{day}T10:00:00Z", document)
+    b = h.build(spark)
+    found = b.triples_by_bucket(b.versions.selectExpr("version_id", "blob_oid", "if(model_id = '00000000000000a1', 3, 5) as bucket"))
+    expected = b.triples.join(b.versions, "version_id").selectExpr("if(model_id = '00000000000000a1', 3, 5) as bucket", *b.triples.columns)
+    assert found.columns == expected.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    whole = _plan(found).split("Window")[0]
+    assert whole.index("regexp_extract_all") < whole.index("RebalancePartitions")
+
+
+def test_hashes_of_a_document(spark):
+    rows = [("a", "s", "p", "o"), ("a", "s", "p", "o"), ("a", "s", "p", "o2"), ("b", "s", "p", "o")]
+    found = {r[0]: r[1:] for r in diff.triple_sets(spark.createDataFrame(rows, ["blob_oid", *diff.TRIPLE])).collect()}
+    assert found["a"][0] == 3 and len(found["a"][1]) == 2
+    assert found["b"][0] == 1 and set(found["b"][1]) < set(found["a"][1])
+
+
 def test_node_ids_are_made_once_per_statement(spark):
     kind = f"blob_oid string, triples array<{turtle.STATEMENT_TYPE}>"
     rows = skolem.skolemized_triples(spark.createDataFrame([], kind), spark.createDataFrame([], f"blob_oid string, {turtle.STATEMENT_TYPE[7:-1]}"))
