@@ -95,6 +95,18 @@ def _list_rows(toks: Column, ends: Column) -> Column:
     return F.flatten(F.transform(F.slice(ends, 1, F.size(ends) - 1), part))
 
 
+def _is_even(toks: Column) -> Column:
+    """Whether each predicate has one object and one ``;`` or the final ``.`` after it, so that they come every three tokens."""
+    n = F.size(toks)
+    return ~F.array_contains(toks, ",") & ((n - F.size(F.array_remove(toks, ";"))) * 3 == n - 4)
+
+
+def _even_rows(toks: Column) -> Column:
+    """Rows of a statement for which :func:`_is_even` holds, without looking for the ends of its parts."""
+    places = F.sequence(F.lit(2), F.size(toks) - 2, F.lit(3))
+    return F.transform(places, lambda i: _triple(F.element_at(toks, 1), F.element_at(toks, i), F.element_at(toks, i + 1)))
+
+
 def _part_ends(toks: Column) -> Column:
     """Positions of the subject, of each ``;`` and of the final ``.``."""
     n = F.size(toks)
@@ -115,7 +127,7 @@ def parse_documents(docs: DataFrame, oid: str = "blob_oid", content: str = "cont
     checked = base.select(
         "blob_oid", "_text", F.is_valid_utf8(text).alias("_utf8"),
     ).select("blob_oid", "_text", "_utf8", F.when(F.col("_utf8"), pieces).alias("_pieces"))
-    covered = F.length(F.array_join("_pieces", "")) == F.length(text)
+    covered = F.octet_length(F.array_join("_pieces", "")) == F.octet_length(text)
     residual = F.regexp_replace(text, STATEMENT, "")
     reason = (
         F.when(~F.col("_utf8"), F.lit("invalid UTF-8"))
@@ -151,9 +163,10 @@ def statement_triples(parsed: DataFrame, mentioning: list[str] | None = None, ca
     toks = F.regexp_extract_all(F.col("_s"), F.lit(TOKEN), 1)
     t = F.col("_t")
     is_simple = F.size(t) == 4
-    staged = stmts.select("blob_oid", *carried, toks.alias("_t")).select("blob_oid", *carried, "_t", F.when(~is_simple, _part_ends(t)).alias("_p"))
+    staged = stmts.select("blob_oid", *carried, toks.alias("_t")).select("blob_oid", *carried, "_t", (~is_simple & _is_even(t)).alias("_even")) \
+        .select("blob_oid", *carried, "_t", "_even", F.when(~is_simple & ~F.col("_even"), _part_ends(t)).alias("_p"))
     simple = F.array(_triple(F.element_at(t, 1), F.element_at(t, 2), F.element_at(t, 3)))
-    rows = F.when(is_simple, simple).otherwise(_list_rows(t, F.col("_p")))
+    rows = F.when(is_simple, simple).when(F.col("_even"), _even_rows(t)).otherwise(_list_rows(t, F.col("_p")))
     return staged.select("blob_oid", *carried, rows.alias("triples"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from editscope.operators import diff, skolem
 from editscope.sources import turtle
 from tests.builders import DC, EX, OWL, History, annotated, triple
@@ -55,6 +57,18 @@ def test_hashes_of_a_document(spark):
     assert found["b"][0] == 1 and set(found["b"][1]) < set(found["a"][1])
 
 
+def test_even_lists_are_cut_by_position(spark):
+    cases = [  # the statement after its subject, whether it is even, and its predicates and objects
+        ("<p> <a> ; <q> <b> .", True, "pa qb"), ('<p> <a> ; <q> <b> ; <r> <d> .', True, "pa qb rd"), ("<p> <a> , <b> .", False, "pa pb"),
+        ("<p> <a> ; <q> <b> ; .", False, "pa qb"), ("<p> <a> ; ; ; ; <q> <b> .", False, "pa qb"), ("<p> <a> ; <q> <b> , <c> ; <r> <d> .", False, "pa qb qc rd"),
+        ("<p> <a> , <b> , <c> , <d> .", False, "pa pb pc pd")]
+    for body, even, pairs in cases:
+        parsed = turtle.parse_documents(spark.createDataFrame([("d", f"<s> {body}")], "blob_oid string, content string"))
+        toks = F.regexp_extract_all(F.lit(f"<s> {body}"), F.lit(turtle.TOKEN), 1)
+        assert parsed.select(turtle._is_even(toks)).first()[0] == even, body
+        assert [r.subj + r.pred + r.obj for r in turtle.statement_rows(parsed).collect()] == ["s" + pair for pair in pairs.split()], body
+
+
 def test_node_ids_are_made_once_per_statement(spark):
     kind = f"blob_oid string, triples array<{turtle.STATEMENT_TYPE}>"
     rows = skolem.skolemized_triples(spark.createDataFrame([], kind), spark.createDataFrame([], f"blob_oid string, {turtle.STATEMENT_TYPE[7:-1]}"))
