@@ -93,7 +93,9 @@ class EditHistory:
     @cached_property
     def parsed(self) -> DataFrame:
         stored = self.blobs if self.placed_blobs is None else self.placed_blobs
-        docs = blob_src.documents_for(stored, self._kept_available)
+        # Parts of bounded size: what a later task gathers from its documents does not grow with the store.
+        # The hash deals the documents of each task out anew; without a column, Spark would sort them by content.
+        docs = blob_src.documents_for(stored, self._kept_available).withColumn("part", F.xxhash64("blob_oid")).hint("rebalance", F.col("part"))
         parsed = turtle.parse_documents(docs)
         if not self.checkpoint_parse:
             return parsed

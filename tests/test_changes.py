@@ -92,3 +92,26 @@ def test_steps_are_the_changes(spark):
     found = sorted(map(repr, removed(b.steps).collect()))
     assert found == sorted(map(repr, removed(here).collect()))
     assert b.steps.where("copies > 0 and prev_copies > 0").isEmpty()
+
+
+def _many_saves() -> History:
+    h = History()
+    for day in range(1, 29):
+        h.save(M1 if day % 2 else M2, f"2025-02-{day:02}T10:00:00Z", "".join(triple(EX + f"s{n * day}", EX + "p", f"<{EX}o{n}>") for n in range(40)))
+    return h
+
+
+def test_tasks_get_documents_of_bounded_size(spark):
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        b = _many_saves().build(spark)
+        # More parts than the session's number of partitions, as these would grow with the store.
+        assert b.parsed.rdd.getNumPartitions() > 2
+        assert b.parsed.count() == 28
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
