@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editscope.operators.diff import TRIPLE
 from editscope.operators.report import COHORTS, SUMMARY_METRICS, _cohort_labels
 from editscope.operators.stats import unpivot
 
@@ -34,9 +35,14 @@ def cohort_quantiles(metrics: DataFrame, metrics_list=SUMMARY_METRICS, cohorts=C
 
 
 def distinct_triples(history: DataFrame, versions: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
-    """Per model: exact version count and a HyperLogLog estimate of distinct triples ever held."""
+    """Per model: exact version count and a HyperLogLog estimate of distinct triples ever held.
+
+    ``history`` has a model's triples, or their hashes as ``key``.  Each triple has to be there once at least, so
+    those that its versions added are enough.
+    """
+    key = F.col("key") if "key" in history.columns else F.xxhash64(*TRIPLE)
     est = history.groupBy("model_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("subject", "predicate", "object"), F.lit(log_size))).alias("approx_distinct"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, F.lit(log_size))).alias("approx_distinct"))
     n = versions.groupBy("model_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_versions"))
     return n.join(est, "model_id", "left").select(
         "model_id", "n_versions", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"))

@@ -454,7 +454,7 @@ def approx_cohort_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     h = load_history(spark, data_dir)
-    return approx.distinct_triples(h.history, h.versions)
+    return approx.distinct_triples(h.changed_keys.select("model_id", F.explode("added").alias("key")), h.versions)
 
 
 def causal_graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:

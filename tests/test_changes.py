@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from editscope.operators import diff, skolem
+from editscope.operators import approx, diff, skolem
 from editscope.sources import turtle
 from tests.builders import DC, EX, OWL, History, annotated, triple
 
@@ -115,3 +115,12 @@ def test_tasks_get_documents_of_bounded_size(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_added_triples_are_all_that_a_model_ever_held(spark):
+    b = _many_saves().build(spark)
+    added = b.changed_keys.select("model_id", F.explode("added").alias("key"))
+    every = {(r.model_id, r.key) for r in b.history.select("model_id", F.xxhash64(*diff.TRIPLE).alias("key")).collect()}
+    assert {tuple(r) for r in added.collect()} == every
+    found = {r.model_id: r.approx_distinct for r in approx.distinct_triples(added, b.versions).collect()}
+    assert found == {r.model_id: r.approx_distinct for r in approx.distinct_triples(b.history, b.versions).collect()}
