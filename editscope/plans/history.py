@@ -246,7 +246,8 @@ class EditHistory:
         Versions are compared by hashes; only the triples that changed are then brought together as text.
         """
         held = diff.changes_by_document(self.changed_keys)
-        documents = self.parsed.join(held.hint("shuffle_hash"), "blob_oid")
+        # Changed triples are gathered per task, so documents are dealt out again in parts of bounded size.
+        documents = self.parsed.join(held.hint("shuffle_hash"), "blob_oid").hint("rebalance", F.col("version_id"))
         # The triples of a document go with the version that holds it.
         return diff.changed_triples(self._triples_in(documents.withColumn("blob_oid", F.struct(*held.columns))), "blob_oid")
 

@@ -117,6 +117,10 @@ def test_tasks_get_documents_of_bounded_size(spark):
             spark.conf.set(name, value)
 
 
+def test_changed_triples_are_gathered_from_documents_of_bounded_size(spark):
+    assert "RebalancePartitions" in _plan(_many_saves().build(spark).steps)
+
+
 def test_added_triples_are_all_that_a_model_ever_held(spark):
     b = _many_saves().build(spark)
     added = b.changed_keys.select("model_id", F.explode("added").alias("key"))
