@@ -134,7 +134,8 @@ def changes_by_document(changed: DataFrame, model: str = "model_id") -> DataFram
         F.struct(F.col("doc").alias("blob_oid"), F.col("version_id").alias("version_id"), F.col("ord").alias("ord"), F.col("added").alias("added"), none.alias("removed")),
         F.struct(F.col("prev_doc").alias("blob_oid"), F.col("prev_version_id").alias("version_id"), (F.col("ord") - 1).alias("ord"), none.alias("added"), F.col("removed").alias("removed")))
     held = changed.select(model, F.inline_outer(sides)).where("size(added) > 0 or size(removed) > 0")
-    return held.groupBy("blob_oid", model, "ord", "version_id").agg(
+    # Dealt out by document, as they meet the documents next.
+    return held.repartition("blob_oid").groupBy("blob_oid", model, "ord", "version_id").agg(
         F.first("added", ignorenulls=True).alias("added"), F.first("removed", ignorenulls=True).alias("removed"))
 
 
@@ -152,10 +153,11 @@ def changed_triples(triples: DataFrame, held: str, model: str = "model_id") -> D
             version_id.alias("version_id"), prev_version_id.alias("prev_version_id")))
 
     steps = F.array(step("added", 0, one, none, version, no_version), step("removed", 1, none, one, no_version, version))
-    rows = triples.select(*TRIPLE, "obj_is_literal", F.explode_outer(steps).alias("step")).where("step is not null")
+    rows = triples.select(*TRIPLE, "obj_is_literal", F.explode_outer(steps).alias("step")).where("step is not null").select(*TRIPLE, "obj_is_literal", "step.*")
+    # Tasks that cut documents pass on what changed and gather nothing.  All steps of a triple then come to one task, in order.
     # A document may state a triple more than once.
-    return rows.select(*TRIPLE, "obj_is_literal", "step.*").groupBy(model, *TRIPLE, "ord", "copies", "prev_copies", "version_id", "prev_version_id") \
-        .agg(F.max("obj_is_literal").alias("obj_is_literal"))
+    repeats = Window.partitionBy(model, *TRIPLE, "ord", "copies").orderBy(F.desc("obj_is_literal"))
+    return rows.hint("rebalance", model, *TRIPLE).withColumn("_nth", F.row_number().over(repeats)).where("_nth = 1").drop("_nth")
 
 
 _ADDED = "copies > 0 and prev_copies = 0"

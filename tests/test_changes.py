@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from editscope.operators import approx, diff, skolem
@@ -128,3 +129,16 @@ def test_added_triples_are_all_that_a_model_ever_held(spark):
     assert {tuple(r) for r in added.collect()} == every
     found = {r.model_id: r.approx_distinct for r in approx.distinct_triples(added, b.versions).collect()}
     assert found == {r.model_id: r.approx_distinct for r in approx.distinct_triples(b.history, b.versions).collect()}
+
+
+def test_changed_triples_meet_once(spark):
+    steps = _many_saves().build(spark).steps
+    plan = _plan(steps)
+    # Only rows of changed triples are dealt out after their documents were cut.
+    assert "RebalancePartitions" in plan[:plan.index("explode")] and "RebalancePartitions" not in plan[plan.index("explode"):]
+    together = Window.partitionBy("model_id", *diff.TRIPLE).orderBy("ord")
+    ranked = steps.withColumn("n", F.row_number().over(together))
+    executed = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    # All steps of a triple are in one task already, in order.
+    assert executed(ranked).count("Exchange") == executed(steps).count("Exchange")
+    assert executed(ranked).count("Sort ") == executed(steps).count("Sort ")
