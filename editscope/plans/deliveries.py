incremental_store_update: write buckets without sorting their triples

Symptom: incremental_store_update spills to disk when the tasks that write triples get large.
Evidence: Spark sorts all rows of a task by bucket before it writes them, so a task held its triples as whole rows. In the first delivery's write that was up to 42 MB in a task on 0.01 GB of input and 134 MB on 0.03 GB, the most of any step there.
Fix: a task keeps one file open for each of its buckets, at most 64, and writes its rows as they come. The setting for this holds during the write only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1928 -> 1569 s, shuffle 7.74 -> 7.74 GB, spill 0.20 -> 0.00 GB, read 1.82 -> 1.81 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 906 -> 170 MB; at 6 GB of input CPU 7408 -> 6512 s, shuffle 46.27 -> 46.27 GB, spill 0.98 -> 0.56 GB, read 17.80 -> 17.81 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 1585 -> 1636 s, shuffle 7.74 -> 7.74 GB, spill 0.20 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 906 -> 170 MB.

@@ -15,7 +15,8 @@ again replaces its own parts only.
 from __future__ import annotations
 
 import os
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,13 +71,26 @@ def current_rows(spark: SparkSession, root: str, name: str, last: int, buckets:
     return _latest_rows(stored_rows(spark, root, name, last, buckets)).drop("delivery", "bucket")
 
 
+@contextmanager
+def written_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let tasks keep a file open for each of their buckets, where Spark would first sort all rows of a task by bucket."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BUCKETS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _write(rows: DataFrame, path: str, together: bool = False) -> None:
     """Write rows by bucket; a bucket with many rows is split into several files.
 
     ``together`` says that the rows of a bucket already lie in few tasks.
     """
     placed = rows if together else rows.hint("rebalance", F.col("bucket"))
-    placed.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    with written_unsorted(rows.sparkSession):
+        placed.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def _merge(spark: SparkSession, root: str, last: int) -> None:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from editscope.operators import approx, diff, skolem
+from editscope.plans import deliveries
 from editscope.sources import turtle
 from tests.builders import DC, EX, OWL, History, annotated, triple
 
@@ -142,3 +145,21 @@ def test_changed_triples_meet_once(spark):
     # All steps of a triple are in one task already, in order.
     assert executed(ranked).count("Exchange") == executed(steps).count("Exchange")
     assert executed(ranked).count("Sort ") == executed(steps).count("Sort ")
+
+
+def test_buckets_are_written_without_sorting(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id", "cast(id % 7 as int) as bucket").coalesce(1)
+    spark.sql(f"create table bucketed_rows (id bigint, bucket int) using parquet partitioned by (bucket) location '{tmp_path}/table'")
+    try:
+        rows.createOrReplaceTempView("rows_to_write")
+        plan = lambda: spark.sql("explain insert into bucketed_rows select * from rows_to_write").first()[0]
+        with deliveries.written_unsorted(spark):
+            assert "Sort" not in plan()
+        assert "Sort" in plan()  # other writes are as they were
+    finally:
+        spark.sql("drop table bucketed_rows")
+    with mock.patch.object(deliveries, "written_unsorted", wraps=deliveries.written_unsorted) as used:
+        deliveries._write(rows, f"{tmp_path}/written", together=True)
+    assert used.called
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/written").collect())) == [(n, n % 7) for n in range(2000)]
+    assert all(len(list(tmp_path.glob(f"written/bucket={b}/*.parquet"))) == 1 for b in range(7))
