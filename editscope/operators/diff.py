triple_lifespans: carry the times of saves with the changed triples

Symptom: triple_lifespans shuffles many times what it reads.
Evidence: once the stays were known, all their rows were shuffled twice more as text, only to look up when a triple came and went: 58 MB in Spark's event log on 0.03 GB of input.
Fix: versions get their times while they are still small rows, and the changed triples bring these along. One exchange by triple now serves the whole table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1531 -> 1502 s, shuffle 6.40 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 274 -> 239 MB; at 6 GB of input CPU 6858 -> 6590 s, shuffle 42.10 -> 28.48 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 3.74 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 471 -> 239 MB; with hot keys, at 1 GB of input CPU 1397 -> 1450 s, shuffle 6.40 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 274 -> 239 MB.

@@ -104,19 +104,26 @@ def neighbour_counts(versions: DataFrame, sets: DataFrame, model: str = "model_i
     return counted.withColumn("n_removed", F.col("prev_set") - F.col("n_set") + F.col("n_added"))
 
 
+def with_times(rows: DataFrame, versions: DataFrame, model: str = "model_id") -> DataFrame:
+    """Rows that have the ``ord`` of a version, with its ``commit_time`` and the ordinal of its model's last version, ``last_ord``."""
+    last = versions.groupBy(model).agg(F.max("ord").alias("last_ord"))
+    return rows.join(versions.select(model, "ord", "commit_time").join(last, model), [model, "ord"])
+
+
 def changed_keys(versions: DataFrame, sets: DataFrame, model: str = "model_id", doc_key: str = "blob_oid") -> DataFrame:
     """Per version: the hashes of the triples it ``added`` and ``removed``, from its document and the one before.
 
+    Versions come with their times, see :func:`with_times`, while they are still small rows.
     ``sets`` come from :func:`triple_sets`.  Versions that bring back the document before them are left out.
     """
-    steps = versions.select(model, "ord", "version_id", F.col(doc_key).alias("doc"))
-    before = steps.select(model, (F.col("ord") + 1).alias("ord"), F.col("version_id").alias("prev_version_id"), F.col("doc").alias("prev_doc"))
+    steps = with_times(versions.select(model, "ord", "version_id", F.col(doc_key).alias("doc")), versions)
+    before = versions.select(model, (F.col("ord") + 1).alias("ord"), F.col("version_id").alias("prev_version_id"), F.col(doc_key).alias("prev_doc"))
     pairs = steps.join(before, [model, "ord"], "left").where(~F.col("doc").eqNullSafe(F.col("prev_doc")))
     keys = sets.select(F.col(doc_key).alias("doc"), "keys")
     # First versions have no document before them: they meet their own hashes last, so that these don't gather in one task.
     both = pairs.join(keys.toDF("prev_doc", "prev_keys"), "prev_doc", "left").join(keys, "doc", "left")
     now, then = (F.coalesce(c, F.array().cast("array<bigint>")) for c in ("keys", "prev_keys"))
-    return both.select(model, "ord", "version_id", "prev_version_id", "doc", "prev_doc",
+    return both.select(model, "ord", "version_id", "prev_version_id", "doc", "prev_doc", "commit_time", "last_ord",
                        F.array_except(now, then).alias("added"), F.array_except(then, now).alias("removed"))
 
 
@@ -128,19 +135,24 @@ def key_steps(changed: DataFrame, model: str = "model_id") -> DataFrame:
 
 
 def changes_by_document(changed: DataFrame, model: str = "model_id") -> DataFrame:
-    """Per version and its document: which of its triples it ``added``, and which the next version ``removed``."""
-    none = F.lit(None).cast("array<bigint>")
+    """Per version and its document: which of its triples it ``added``, and which the next version ``removed``.
+
+    ``added_at`` and ``removed_at`` are the times of these two versions.
+    """
+    none, never = F.lit(None).cast("array<bigint>"), F.lit(None).cast("timestamp")
     sides = F.array(
-        F.struct(F.col("doc").alias("blob_oid"), F.col("version_id").alias("version_id"), F.col("ord").alias("ord"), F.col("added").alias("added"), none.alias("removed")),
-        F.struct(F.col("prev_doc").alias("blob_oid"), F.col("prev_version_id").alias("version_id"), (F.col("ord") - 1).alias("ord"), none.alias("added"), F.col("removed").alias("removed")))
-    held = changed.select(model, F.inline_outer(sides)).where("size(added) > 0 or size(removed) > 0")
+        F.struct(F.col("doc").alias("blob_oid"), F.col("version_id").alias("version_id"), F.col("ord").alias("ord"), F.col("added").alias("added"), none.alias("removed"),
+                 F.col("commit_time").alias("added_at"), never.alias("removed_at")),
+        F.struct(F.col("prev_doc").alias("blob_oid"), F.col("prev_version_id").alias("version_id"), (F.col("ord") - 1).alias("ord"), none.alias("added"), F.col("removed").alias("removed"),
+                 never.alias("added_at"), F.col("commit_time").alias("removed_at")))
+    held = changed.select(model, "last_ord", F.inline_outer(sides)).where("size(added) > 0 or size(removed) > 0")
     # Dealt out by document, as they meet the documents next.
-    return held.repartition("blob_oid").groupBy("blob_oid", model, "ord", "version_id").agg(
-        F.first("added", ignorenulls=True).alias("added"), F.first("removed", ignorenulls=True).alias("removed"))
+    return held.repartition("blob_oid").groupBy("blob_oid", model, "ord", "version_id", "last_ord").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("added", "removed", "added_at", "removed_at")])
 
 
 def changed_triples(triples: DataFrame, held: str, model: str = "model_id") -> DataFrame:
-    """The rows of :func:`triple_steps` for triples that a version added or removed.
+    """The rows of :func:`triple_steps` for triples that a version added or removed, with times as in :func:`with_times`.
 
     ``triples`` are those of the documents of :func:`changes_by_document`, whose columns ``held`` has.
     """
@@ -150,7 +162,8 @@ def changed_triples(triples: DataFrame, held: str, model: str = "model_id") -> D
     def step(keys: str, after: int, here: Column, before: Column, version_id: Column, prev_version_id: Column) -> Column:
         return F.when(F.array_contains(f"{held}.{keys}", key), F.struct(
             F.col(f"{held}.{model}").alias(model), (F.col(f"{held}.ord") + after).alias("ord"), here.alias("copies"), before.alias("prev_copies"),
-            version_id.alias("version_id"), prev_version_id.alias("prev_version_id")))
+            version_id.alias("version_id"), prev_version_id.alias("prev_version_id"),
+            F.col(f"{held}.{keys}_at").alias("commit_time"), F.col(f"{held}.last_ord").alias("last_ord")))
 
     steps = F.array(step("added", 0, one, none, version, no_version), step("removed", 1, none, one, no_version, version))
     rows = triples.select(*TRIPLE, "obj_is_literal", F.explode_outer(steps).alias("step")).where("step is not null").select(*TRIPLE, "obj_is_literal", "step.*")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from editscope.operators.diff import TRIPLE
+from editscope.operators.diff import TRIPLE, with_times
 from editscope.operators.effort import session_numbers
 
 
@@ -18,13 +18,15 @@ def stays(steps: DataFrame) -> DataFrame:
 
     ``steps`` are those of :func:`editscope.operators.diff.triple_steps`, with full triples or with
     fingerprints; those that changed are enough.  For a triple that the last version holds, ``gone_ord``
-    is past that version or NULL.
+    is past that version or NULL.  Steps with times, see :func:`editscope.operators.diff.with_times`, also
+    give ``valid_from`` and ``valid_to``, the times of these two ordinals, and ``last_ord``.
     """
     names = [c for c in ("model_id", *TRIPLE, "k1", "k2") if c in steps.columns]
-    rest = [c for c in ("obj_is_literal",) if c in steps.columns]
+    rest = [c for c in ("obj_is_literal", "last_ord") if c in steps.columns]
     changes = steps.where("(copies > 0) != (prev_copies > 0)")
-    gone = F.lead("ord").over(Window.partitionBy(*names).orderBy("ord"))
-    return changes.select(*names, *rest, F.col("ord").alias("from_ord"), gone.alias("gone_ord"), "copies") \
+    later = Window.partitionBy(*names).orderBy("ord")
+    times = [F.col("commit_time").alias("valid_from"), F.lead("commit_time").over(later).alias("valid_to")] if "commit_time" in steps.columns else []
+    return changes.select(*names, *rest, F.col("ord").alias("from_ord"), F.lead("ord").over(later).alias("gone_ord"), *times, "copies") \
         .where("copies > 0").drop("copies")
 
 
@@ -33,10 +35,9 @@ def triple_lifespans(steps: DataFrame, versions: DataFrame) -> DataFrame:
 
     ``valid_to`` is the time of the save that removed the triple, NULL while it is still there.
     """
-    last = versions.groupBy("model_id").agg(F.max("ord").alias("last_ord"))
-    came = versions.join(last, "model_id").select("model_id", F.col("ord").alias("from_ord"), F.col("commit_time").alias("valid_from"), "last_ord")
-    went = versions.select("model_id", F.col("ord").alias("gone_ord"), F.col("commit_time").alias("valid_to"))
-    return stays(steps).join(came, ["model_id", "from_ord"]).join(went, ["model_id", "gone_ord"], "left").select(
+    # Steps that have their times already need not meet the versions once more.
+    timed = steps if "commit_time" in steps.columns else with_times(steps, versions)
+    return stays(timed).select(
         "model_id", *TRIPLE, "obj_is_literal", "from_ord", F.coalesce(F.col("gone_ord") - 1, "last_ord").alias("to_ord"), "valid_from", "valid_to")
 
 

@@ -7,7 +7,7 @@ from unittest import mock
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from editscope.operators import approx, diff, skolem
+from editscope.operators import approx, diff, lifespans, skolem
 from editscope.plans import deliveries
 from editscope.sources import turtle
 from tests.builders import DC, EX, OWL, History, annotated, triple
@@ -163,3 +163,13 @@ def test_buckets_are_written_without_sorting(spark, tmp_path):
     assert used.called
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/written").collect())) == [(n, n % 7) for n in range(2000)]
     assert all(len(list(tmp_path.glob(f"written/bucket={b}/*.parquet"))) == 1 for b in range(7))
+
+
+def test_lifespans_bring_each_triple_together_once(spark):
+    b = _many_saves().build(spark)
+    steps, plain = b.steps, diff.triple_steps(b.history)
+    executed = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    found = lifespans.triple_lifespans(steps, b.versions)
+    assert executed(found).count("Exchange") == executed(steps).count("Exchange")
+    # Steps without times get them from the versions.
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, lifespans.triple_lifespans(plain, b.versions).collect()))
